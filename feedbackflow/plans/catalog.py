@@ -199,3 +199,25 @@ def category_sample(spark: SparkSession, source_dir: str) -> DataFrame:
         "label", "product_rank", "sku", "name", "path_text",
         F.coalesce("review_rank", F.lit(0)).cast("int").alias("review_rank"),
         "review_title", "review_rating", "review_comment", "reviewer")
+
+
+__all__ = [
+    "parse_product_pages",
+    "parse_review_pages",
+    "valid_product_pages",
+    "valid_review_pages",
+    "capped_product_pages",
+    "label_products",
+    "first_products_per_category",
+    "first_reviews_per_product",
+    "reviewer_names",
+    "category_path_text",
+    "products_in_categories",
+    "reviewed_products",
+    "review_ingest_totals",
+    "product_ingest_totals",
+    "ingest_catalog_products",
+    "ingest_catalog_reviews",
+    "ingest_and_clean_catalog",
+    "category_sample",
+]

@@ -147,3 +147,40 @@ price_band_ratings = _over_cleaned(insights.price_band_ratings)
 review_length_by_rating = _over_cleaned(insights.review_length_by_rating)
 approx_reviewers_per_category = _over_cleaned(insights.approx_reviewers_per_category)
 review_length_quantiles = _over_cleaned(insights.review_length_quantiles)
+
+
+__all__ = [
+    "clean_reviews",
+    "enrich_reviews",
+    "dedupe_reviews",
+    "fill_review_defaults",
+    "review_duplicate_report",
+    "review_date_parts",
+    "normalized_reviewers",
+    "main_categories",
+    "distinct_skus",
+    "reviews_for_products",
+    "orphan_reviews",
+    "duplicate_products",
+    "conflicting_review_ids",
+    "products_without_reviews",
+    "products_null_counts",
+    "reviews_null_counts",
+    "cleaned_null_counts",
+    "review_rating_stats",
+    "product_numeric_stats",
+    "category_path_counts",
+    "review_rating_counts",
+    "raw_csv_roundtrip",
+    "export_cleaned_csv",
+    "top_reviewed_products",
+    "category_rating_summary",
+    "monthly_review_trend",
+    "weekday_review_profile",
+    "product_rating_gap",
+    "top_reviewers",
+    "price_band_ratings",
+    "review_length_by_rating",
+    "approx_reviewers_per_category",
+    "review_length_quantiles",
+]
