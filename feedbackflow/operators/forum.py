@@ -18,6 +18,8 @@ from feedbackflow.operators.joins import join_small
 from feedbackflow.session import ensure_checkpoint_dir
 
 POST_FIELDS = ["id", "title", "url", "score", "num_comments", "created_utc"]
+COMMENT_FIELDS = ["comment_id", "submission_id", "author", "body_raw", "body_cleaned_basic",
+                  "score", "created_utc", "subreddit"]
 
 
 def filter_communities(posts: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -57,7 +59,7 @@ def flatten_comments(comments: DataFrame, communities: DataFrame | None = None)
         *[c for c in ("subreddit",) if c in comments.columns])
     if communities is None:
         return out
-    return join_small(out, communities, "submission_id", "left")
+    return join_small(out, communities, "submission_id", "left").select(*COMMENT_FIELDS)
 
 
 def comments_for_posts(comments: DataFrame, posts: DataFrame) -> DataFrame:
