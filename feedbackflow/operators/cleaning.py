@@ -128,3 +128,10 @@ def upsert_cleaned(existing: DataFrame, updates: DataFrame, key: str = "review_i
     keyed = updates.select(F.col(key).alias("_k")).distinct()
     kept = existing.join(keyed, existing[key].eqNullSafe(keyed["_k"]), "left_anti")
     return kept.unionByName(updates.select(*existing.columns))
+
+
+def merge_review_batch(existing: DataFrame, new_reviews: DataFrame,
+                       products: DataFrame) -> DataFrame:
+    """Clean a new batch of raw reviews with the same rules and upsert it into an existing
+    cleaned table by review id: changed reviews are replaced, new ones added, others kept."""
+    return upsert_cleaned(existing, clean_reviews(new_reviews, products))
