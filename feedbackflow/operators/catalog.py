@@ -28,14 +28,16 @@ def parse_review_pages(responses: DataFrame) -> DataFrame:
     return parse_pages(responses, "reviews", REVIEW_ITEM)
 
 
+PAGE_METADATA = ["request_key", "page", "status", "is_valid", "total", "total_pages", "n_items"]
+
+
 def page_metadata(parsed: DataFrame) -> DataFrame:
-    return parsed.select("request_key", "page", "status", "is_valid", "total", "total_pages",
-                         "n_items")
+    return parsed.select(*PAGE_METADATA)
 
 
 def kept_pages(parsed: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Metadata of the pages kept by the crawler's stop rule and, optionally, the row cap."""
-    kept = valid_page_prefix(page_metadata(parsed))
+    kept = valid_page_prefix(parsed.select(*PAGE_METADATA, "stated_total"))
     if max_rows is not None:
         kept = cap_by_page(kept, max_rows)
     return kept

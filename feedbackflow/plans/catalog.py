@@ -115,7 +115,7 @@ def review_ingest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     per_request = kept.groupBy("request_key").agg(
         F.count(F.lit(1)).alias("pages_kept"),
         F.sum("n_items").cast("long").alias("rows_collected"),
-        F.max("total").cast("long").alias("reported_total"))
+        F.max("stated_total").cast("long").alias("reported_total"))
     requests = responses.select("request_key").distinct()
     out = requests.join(per_request, "request_key", "left")
     return out.select(cat.sku_of_request().alias("sku"),
@@ -132,7 +132,8 @@ def product_ingest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     per_request = kept.groupBy("request_key").agg(
         F.count(F.lit(1)).alias("pages_kept"),
         F.sum("n_items").cast("long").alias("rows_collected"),
-        F.max(F.when(F.col("page") == 1, F.col("total"))).cast("long").alias("reported_total"))
+        F.max(F.when(F.col("page") == 1, F.col("stated_total"))).cast("long")
+        .alias("reported_total"))
     requests = responses.select("request_key").distinct()
     out = requests.join(per_request, "request_key", "left")
     return out.select("request_key",

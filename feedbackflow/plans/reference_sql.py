@@ -404,3 +404,136 @@ QUERIES = {
     "comment_tree_order": COMMENT_TREE_ORDER,
     "stream_clean_reviews": CLEAN_REVIEWS,
 }
+
+
+def parsed_pages(table: str, key: str) -> str:
+    """Page metadata with the validity rule: status 200, a JSON object, an array under key."""
+    return f"""
+SELECT request_key, page, status, ok AS is_valid,
+       CASE WHEN ok THEN coalesce(TRY_CAST(body->>'$.total' AS BIGINT), 0) END AS total,
+       CASE WHEN ok THEN coalesce(TRY_CAST(body->>'$.totalPages' AS INTEGER), 1) END
+         AS total_pages,
+       CASE WHEN ok THEN CAST(json_array_length(body, '$.{key}') AS INTEGER) END AS n_items,
+       CASE WHEN ok THEN TRY_CAST(body->>'$.total' AS BIGINT) END AS stated_total,
+       CASE WHEN ok THEN body END AS body
+FROM (
+  SELECT request_key, page, status, CASE WHEN ok THEN body END AS body, ok FROM (
+    SELECT request_key, page, status, body,
+           coalesce(status = 200 AND json_type(body) = 'OBJECT'
+                    AND json_type(body, '$.{key}') = 'ARRAY', false) AS ok
+    FROM (SELECT request_key, page, status,
+                 CASE WHEN json_valid(body) THEN body END AS body FROM {table})))
+"""
+
+
+def kept_pages(table: str, key: str) -> str:
+    return f"""
+SELECT * EXCLUDE (ok, kept) FROM (
+  SELECT *, min(ok) OVER (PARTITION BY request_key ORDER BY page
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS kept
+  FROM (
+    SELECT *, CAST(coalesce(is_valid AND page = row_number() OVER w
+                   AND (page = 1 OR page <= lag(total_pages) OVER w), false) AS INTEGER) AS ok
+    FROM ({parsed_pages(table, key)}) p
+    WINDOW w AS (PARTITION BY request_key ORDER BY page)))
+WHERE kept = 1
+"""
+
+
+def capped_pages(table: str, key: str, max_rows: int = 1000) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT *, CAST(coalesce(sum(n_items) OVER (PARTITION BY request_key ORDER BY page
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS rows_before
+  FROM ({kept_pages(table, key)}) k)
+WHERE rows_before < {max_rows}
+"""
+
+
+def page_items(pages_sql: str, key: str) -> str:
+    """One row per item: request_key, page, item_pos (0-based), item (JSON)."""
+    return f"""
+SELECT request_key, page, CAST(i - 1 AS INTEGER) AS item_pos,
+       json_extract(body, '$.{key}[' || (i - 1) || ']') AS item
+FROM ({pages_sql}) p, range(1, coalesce(n_items, 0) + 1) r(i)
+"""
+
+
+PARSE_PRODUCT_PAGES = (f"SELECT * EXCLUDE (stated_total, body) FROM "
+                       f"({parsed_pages('product_responses', 'products')})")
+PARSE_REVIEW_PAGES = (f"SELECT * EXCLUDE (stated_total, body) FROM "
+                      f"({parsed_pages('review_responses', 'reviews')})")
+VALID_PRODUCT_PAGES = (f"SELECT request_key, page, n_items FROM "
+                       f"({kept_pages('product_responses', 'products')})")
+VALID_REVIEW_PAGES = (f"SELECT request_key, page, n_items FROM "
+                      f"({kept_pages('review_responses', 'reviews')})")
+CAPPED_PRODUCT_PAGES = (f"SELECT request_key, page, n_items, rows_before FROM "
+                        f"({capped_pages('product_responses', 'products')})")
+
+REVIEW_INGEST_TOTALS = f"""
+WITH k AS ({kept_pages('review_responses', 'reviews')}),
+a AS (SELECT request_key, count(*) AS pages_kept, sum(n_items) AS rows_collected,
+             max(stated_total) AS reported_total FROM k GROUP BY request_key),
+r AS (SELECT DISTINCT request_key FROM review_responses)
+SELECT CASE WHEN starts_with(r.request_key, 'reviews/sku=') THEN r.request_key[13:] END AS sku,
+       CAST(coalesce(pages_kept, 0) AS BIGINT) AS pages_kept,
+       CAST(coalesce(rows_collected, 0) AS BIGINT) AS rows_collected,
+       CAST(reported_total AS BIGINT) AS reported_total
+FROM r LEFT JOIN a USING (request_key)
+"""
+
+PRODUCT_INGEST_TOTALS = f"""
+WITH k AS ({capped_pages('product_responses', 'products')}),
+a AS (SELECT request_key, count(*) AS pages_kept, sum(n_items) AS rows_collected,
+             max(CASE WHEN page = 1 THEN stated_total END) AS reported_total
+      FROM k GROUP BY request_key),
+r AS (SELECT DISTINCT request_key FROM product_responses)
+SELECT r.request_key, CAST(coalesce(pages_kept, 0) AS BIGINT) AS pages_kept,
+       CAST(coalesce(rows_collected, 0) AS BIGINT) AS rows_collected,
+       CAST(reported_total AS BIGINT) AS reported_total
+FROM r LEFT JOIN a USING (request_key)
+"""
+
+_VALID_PRODUCT_ITEMS = page_items(
+    f"SELECT * FROM ({parsed_pages('product_responses', 'products')}) WHERE is_valid",
+    "products")
+_KEPT_REVIEW_ITEMS = page_items(kept_pages("review_responses", "reviews"), "reviews")
+
+REVIEWED_PRODUCTS = f"""
+SELECT request_key, page, item_pos, item->>'$.sku' AS sku,
+       TRY_CAST(item->>'$.customerReviewCount' AS INTEGER) AS customer_review_count
+FROM ({_VALID_PRODUCT_ITEMS}) WHERE TRY_CAST(item->>'$.customerReviewCount' AS INTEGER) > 0
+"""
+
+REVIEWER_NAMES = f"""
+SELECT request_key, page, item_pos,
+       CASE WHEN json_type(item, '$.reviewer') = 'OBJECT'
+                 AND json_exists(item, '$.reviewer.name')
+            THEN item->>'$.reviewer.name' ELSE 'N/A' END AS strict_name,
+       coalesce(CASE WHEN json_type(item, '$.reviewer') = 'OBJECT'
+                     THEN item->>'$.reviewer.name'
+                     WHEN json_type(item, '$.reviewer') = 'ARRAY'
+                          AND json_type(item, '$.reviewer[0]') = 'OBJECT'
+                     THEN item->>'$.reviewer[0].name' END, 'Anonymous') AS lenient_name
+FROM ({_KEPT_REVIEW_ITEMS})
+"""
+
+FIRST_REVIEWS_PER_PRODUCT = f"""
+SELECT request_key[13:] AS sku, CAST(rank AS INTEGER) AS rank, item->>'$.id' AS review_id,
+       item->>'$.title' AS title, TRY_CAST(item->>'$.rating' AS DOUBLE) AS rating
+FROM (SELECT *, row_number() OVER (PARTITION BY request_key ORDER BY page, item_pos) AS rank
+      FROM ({_KEPT_REVIEW_ITEMS})) WHERE rank <= 2
+"""
+
+QUERIES.update({
+    "parse_product_pages": PARSE_PRODUCT_PAGES,
+    "parse_review_pages": PARSE_REVIEW_PAGES,
+    "valid_product_pages": VALID_PRODUCT_PAGES,
+    "valid_review_pages": VALID_REVIEW_PAGES,
+    "capped_product_pages": CAPPED_PRODUCT_PAGES,
+    "review_ingest_totals": REVIEW_INGEST_TOTALS,
+    "product_ingest_totals": PRODUCT_INGEST_TOTALS,
+    "reviewed_products": REVIEWED_PRODUCTS,
+    "reviewer_names": REVIEWER_NAMES,
+    "first_reviews_per_product": FIRST_REVIEWS_PER_PRODUCT,
+})

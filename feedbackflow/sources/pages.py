@@ -18,12 +18,13 @@ def page_schema(item_key: str, item_schema: T.StructType) -> T.StructType:
 
 def parse_pages(responses: DataFrame, item_key: str, item_schema: T.StructType) -> DataFrame:
     """One row per landed page: ``request_key, page, status, is_valid, total, total_pages,
-    n_items, items``.
+    n_items, stated_total, items``.
 
     A page is valid when its status is 200 and its body is a JSON object holding an
     ``item_key`` array (an empty array counts). Truncated JSON, another status or a missing key
     make it invalid; the decode never raises. On a valid page an absent ``total`` is 0 and an
     absent ``totalPages`` is 1; on an invalid page all three numbers are null.
+    ``stated_total`` is the total exactly as the body states it (null when absent).
     """
     parsed = F.from_json(F.col("body"), page_schema(item_key, item_schema),
                          {"mode": "PERMISSIVE"})
@@ -41,5 +42,6 @@ def parse_pages(responses: DataFrame, item_key: str, item_schema: T.StructType)
         F.when(valid, F.coalesce(F.col("_p.total"), F.lit(0).cast("long"))).alias("total"),
         F.when(valid, F.coalesce(F.col("_p.totalPages"), F.lit(1))).alias("total_pages"),
         F.when(valid, F.size(items)).cast("int").alias("n_items"),
+        F.when(valid, F.col("_p.total")).alias("stated_total"),
         F.when(valid, items).alias("items"),
     )
