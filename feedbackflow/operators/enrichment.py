@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedbackflow.session import ensure_checkpoint_dir
+
 TOKEN_PATTERN = r"[^\p{L}\p{N}']+"
 
 
@@ -30,8 +32,8 @@ def sentiment_labels(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("label", F.when(r >= 4, 1.0).when(r <= 2, 0.0))
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.01,
-                       max_iter: int = 30) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.01,
+                       max_iter: int = 15) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN,
                        minTokenLength=2),
@@ -66,11 +68,20 @@ def apply_sentiment(cleaned: DataFrame, model: PipelineModel,
         p.alias("positive_probability"))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that training reads several times (fit passes, then scoring) to the
+    shared checkpoint folder, so its upstream plan runs once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def review_sentiment(cleaned: DataFrame, **params) -> DataFrame:
-    return apply_sentiment(cleaned, fit_sentiment(cleaned, **params))
+    lean = _materialized(cleaned.select("review_id", "product_sku", "review_rating",
+                                        "review_title", "review_comment"))
+    return apply_sentiment(lean, fit_sentiment(lean, **params))
 
 
-def topic_pipeline(k: int = 8, vocab_size: int = 4096, max_iter: int = 10,
+def topic_pipeline(k: int = 8, vocab_size: int = 2048, max_iter: int = 10,
                    seed: int = 7) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN,
@@ -86,7 +97,8 @@ def topic_pipeline(k: int = 8, vocab_size: int = 4096, max_iter: int = 10,
 def assign_topics(docs: DataFrame, k: int = 8, **params) -> tuple[DataFrame, DataFrame]:
     """Fit LDA on ``docs`` (``source, doc_id, text``) and return (per-document topic, topic
     terms). Each document gets its most probable topic and that topic's weight."""
-    prepared = docs.withColumn("_text", F.lower(F.coalesce("text", F.lit(""))))
+    prepared = _materialized(docs.withColumn("_text", F.lower(F.coalesce("text", F.lit(""))))
+                             .drop("text"))
     model = topic_pipeline(k=k, **params).fit(prepared)
     weights = vector_to_array("_topics")
     best = F.array_max(weights)

@@ -226,7 +226,7 @@ def approx_commenters_per_community(spark: SparkSession, source_dir: str) -> Dat
     attached = _attached_comments(spark, source_dir)
     return attached.groupBy("subreddit").agg(
         F.count_distinct("id").alias("comments"),
-        F.approx_count_distinct(author_name("author"), 0.01).alias("approx_authors"))
+        F.approx_count_distinct(author_name("author"), 0.02).alias("approx_authors"))
 
 
 __all__ = [
