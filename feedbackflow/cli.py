@@ -17,14 +17,13 @@ import argparse
 import json
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedbackflow import schemas
 from feedbackflow.operators import cards as cd
 from feedbackflow.operators import catalog as cat
 from feedbackflow.operators import cleaning
-from feedbackflow.operators import forum as fo
 from feedbackflow.operators.reviews import distinct_skus
 from feedbackflow.plans import catalog as catalog_jobs
 from feedbackflow.plans import forum as forum_jobs
@@ -41,25 +40,20 @@ from feedbackflow.sources import (
 
 def clean_reviews_job(spark: SparkSession, reviews: DataFrame, products: DataFrame,
                       out_dir: str) -> dict:
-    """Write the cleaned table as Parquet, then a CSV copy exported from that Parquet, and
-    return the deduplication report. The counts are observed while the Parquet is written,
-    so they cost no extra pass over the data."""
-    before, after = Observation("joined"), Observation("deduplicated")
-    joined = cleaning.enrich_reviews(reviews, products).observe(
-        before, F.count(F.lit(1)).alias("rows"))
-    order = [c for c in cleaning.ENRICHED_COLUMNS if c != "review_id"]
-    deduped = cleaning.dedupe_by_key(joined, ("review_id",), order).observe(
-        after, F.count(F.lit(1)).alias("rows"))
-    cleaned = cleaning.normalize_reviews(cleaning.fill_missing(deduped))
+    """Write the cleaned table as Parquet, then a CSV copy exported from that Parquet (not
+    recomputed), and return the deduplication report. The report reads only the join keys:
+    rows before is a count of the joined key columns, rows after the written row count."""
+    cleaned = cleaning.clean_reviews(reviews, products)
     parquet_path = os.path.join(out_dir, "reviews_cleaned.parquet")
     csv_path = os.path.join(out_dir, "reviews_cleaned_csv")
     write_parquet(cleaned, parquet_path)
     written = spark.read.schema(schemas.REVIEWS_CLEANED).parquet(parquet_path)
     write_cleaned_csv(written, csv_path)
-    rows_before, rows_after = before.get["rows"], after.get["rows"]
-    report = {"rows_before": rows_before, "rows_after": rows_after,
-              "rows_removed": rows_before - rows_after, "parquet": parquet_path, "csv": csv_path}
-    return report
+    keys = cleaning.enrich_reviews(reviews, products).select("review_id")
+    rows_before = keys.count()
+    rows_after = written.count()
+    return {"rows_before": rows_before, "rows_after": rows_after,
+            "rows_removed": rows_before - rows_after, "parquet": parquet_path, "csv": csv_path}
 
 
 def verify_cleaned_csv(spark: SparkSession, out_dir: str) -> bool:

@@ -50,9 +50,13 @@ def fit_sentiment(cleaned: DataFrame, text_cols: tuple[str, ...] = ("review_titl
     """Fit on labeled reviews. Classes are weighted inversely to their frequency, so the
     abundant positive reviews do not drown the negative ones."""
     labeled = _text(sentiment_labels(cleaned), text_cols).filter(F.col("label").isNotNull())
-    share = labeled.agg(F.avg("label")).scalar()
+    # One number (the positive share) is read back; MLlib's training closures must not hold
+    # query plans, so it enters the weights as a literal.
+    share = labeled.agg(F.avg("label")).first()[0] or 0.5
+    share = min(max(share, 1e-6), 1 - 1e-6)
     weighted = labeled.withColumn(
-        "_weight", F.when(F.col("label") == 1.0, 0.5 / share).otherwise(0.5 / (1 - share)))
+        "_weight", F.when(F.col("label") == 1.0, F.lit(0.5 / share))
+        .otherwise(F.lit(0.5 / (1 - share))))
     return sentiment_pipeline(**params).fit(weighted)
 
 
