@@ -537,3 +537,284 @@ QUERIES.update({
     "reviewer_names": REVIEWER_NAMES,
     "first_reviews_per_product": FIRST_REVIEWS_PER_PRODUCT,
 })
+
+
+def _tree(comments: str = "c") -> str:
+    """Breadth-first positions over the comment rows named ``comments``."""
+    return f"""t(submission_id, comment_id, parent_id, depth, path) AS (
+  SELECT submission_id, id, parent_id, 1, [sibling_pos] FROM {comments} WHERE parent_id IS NULL
+  UNION ALL
+  SELECT x.submission_id, x.id, x.parent_id, t.depth + 1, list_append(t.path, x.sibling_pos)
+  FROM {comments} x JOIN t ON x.parent_id = t.comment_id AND x.submission_id = t.submission_id
+  WHERE t.depth < 10
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY submission_id ORDER BY depth, path, comment_id)
+         AS position FROM t
+)"""
+
+
+FIRST_COMMENTS_PER_POST = f"""
+WITH RECURSIVE c AS (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub),
+{_tree()}
+SELECT submission_id, CAST(position AS INTEGER) AS position, comment_id FROM ordered
+WHERE position <= 10
+"""
+
+COMMENT_COVERAGE = f"""
+WITH RECURSIVE c AS (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub),
+{_tree()},
+p AS (SELECT id, arg_max(num_comments, listing_pos) AS reported
+      FROM (SELECT DISTINCT * FROM forum_posts) GROUP BY id),
+n AS (SELECT submission_id, count(DISTINCT CASE WHEN NOT is_stub THEN id END) AS landed,
+             count(DISTINCT CASE WHEN is_stub THEN id END) AS stubs
+      FROM forum_comments GROUP BY submission_id),
+d AS (SELECT submission_id, max(depth) AS max_depth FROM t GROUP BY submission_id)
+SELECT p.id, CAST(p.reported AS BIGINT) AS reported,
+       CAST(coalesce(n.landed, 0) AS BIGINT) AS landed,
+       CAST(coalesce(n.stubs, 0) AS BIGINT) AS stubs,
+       CAST(coalesce(d.max_depth, 0) AS INTEGER) AS max_depth
+FROM p LEFT JOIN n ON n.submission_id = p.id LEFT JOIN d ON d.submission_id = p.id
+"""
+
+TOP_FORUM_AUTHORS = """
+WITH p AS (SELECT DISTINCT * FROM forum_posts),
+pc AS (SELECT DISTINCT id, subreddit FROM forum_posts),
+c AS (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub),
+a AS (SELECT subreddit, author.name AS author, 1 AS p, 0 AS c FROM p
+      WHERE author.name IS NOT NULL
+      UNION ALL
+      SELECT pc.subreddit, c.author.name, 0, 1 FROM c JOIN pc ON pc.id = c.submission_id
+      WHERE c.author.name IS NOT NULL),
+g AS (SELECT subreddit, author, CAST(sum(p) AS BIGINT) AS posts,
+             CAST(sum(c) AS BIGINT) AS comments FROM a GROUP BY subreddit, author)
+SELECT subreddit, CAST(rank AS INTEGER) AS rank, author, posts, comments FROM (
+  SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY posts + comments DESC, author)
+         AS rank FROM g) WHERE rank <= 10
+"""
+
+COMMUNITY_ACTIVITY = """
+WITH p AS (SELECT DISTINCT * FROM forum_posts),
+pc AS (SELECT DISTINCT id, subreddit FROM forum_posts),
+c AS (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub),
+l AS (SELECT pc.subreddit, count(*) AS n FROM c JOIN pc ON pc.id = c.submission_id
+      GROUP BY pc.subreddit),
+s AS (SELECT subreddit, count(*) AS posts,
+             count_if(selftext IS NOT NULL AND selftext <> '') AS text_posts,
+             avg(score) AS avg_score,
+             sum(num_comments) AS reported_comments,
+             count_if(author IS NULL) AS deleted_authors
+      FROM p GROUP BY subreddit),
+m AS (SELECT subreddit, score AS median_score FROM (
+        SELECT subreddit, score, row_number() OVER (PARTITION BY subreddit ORDER BY score) AS k,
+               count(*) OVER (PARTITION BY subreddit) AS n FROM p)
+      WHERE k = (n + 1) // 2)
+SELECT s.subreddit, CAST(posts AS BIGINT) AS posts, CAST(text_posts AS BIGINT) AS text_posts,
+       avg_score, CAST(median_score AS BIGINT) AS median_score,
+       CAST(reported_comments AS BIGINT) AS reported_comments,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS landed_comments,
+       CAST(deleted_authors AS BIGINT) AS deleted_authors
+FROM s JOIN m USING (subreddit) LEFT JOIN l USING (subreddit)
+"""
+
+_TOP_POSTS_3 = """SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, id ASC) AS rank
+  FROM (SELECT DISTINCT * FROM forum_posts
+        WHERE subreddit IN ('DurableKit', 'GlowRoutine', 'RigBuilders'))) WHERE rank <= 5000"""
+
+INGEST_FORUM_TOP_COMMENTS = f"""
+WITH RECURSIVE kp AS (SELECT DISTINCT id, subreddit FROM ({_TOP_POSTS_3}) WHERE num_comments > 0),
+c AS (SELECT DISTINCT * FROM forum_comments
+      WHERE NOT is_stub AND submission_id IN (SELECT id FROM kp)),
+{_tree()}
+SELECT c.id AS comment_id, c.submission_id,
+       CASE WHEN c.author IS NULL THEN '[deleted]' ELSE c.author.name END AS author,
+       coalesce(c.body, '') AS body_raw, {strip_ws('c.body')} AS body_cleaned_basic,
+       c.score, c.created_utc, kp.subreddit
+FROM ordered o JOIN c ON c.id = o.comment_id AND c.submission_id = o.submission_id
+JOIN kp ON kp.id = c.submission_id
+WHERE o.position <= 10
+"""
+
+FORUM_INGEST_TOTALS = f"""
+WITH RECURSIVE tp AS ({_TOP_POSTS_3}),
+kp AS (SELECT DISTINCT id, subreddit FROM tp WHERE num_comments > 0),
+c AS (SELECT DISTINCT * FROM forum_comments
+      WHERE NOT is_stub AND submission_id IN (SELECT id FROM kp)),
+{_tree()},
+kc AS (SELECT kp.subreddit, count(*) AS n FROM ordered o
+       JOIN c ON c.id = o.comment_id AND c.submission_id = o.submission_id
+       JOIN kp ON kp.id = c.submission_id WHERE o.position <= 10 GROUP BY kp.subreddit),
+ps AS (SELECT subreddit, count(*) AS posts, sum(num_comments) AS reported FROM tp
+       GROUP BY subreddit),
+names(subreddit) AS (VALUES ('DurableKit'), ('GlowRoutine'), ('RigBuilders'))
+SELECT names.subreddit, CAST(coalesce(ps.posts, 0) AS BIGINT) AS posts,
+       CAST(coalesce(kc.n, 0) AS BIGINT) AS comments,
+       CAST(coalesce(ps.reported, 0) AS BIGINT) AS reported_comments
+FROM names LEFT JOIN ps USING (subreddit) LEFT JOIN kc USING (subreddit)
+"""
+
+FORUM_HOT_PREVIEW = f"""
+WITH RECURSIVE hp AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (ORDER BY listing_pos, id) AS post_rank
+    FROM (SELECT DISTINCT * FROM forum_posts WHERE subreddit = 'DurableKit'))
+  WHERE post_rank <= 5),
+c AS (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub
+      AND submission_id IN (SELECT id FROM hp WHERE num_comments > 0)),
+{_tree()},
+r AS (SELECT o.submission_id, o.position,
+             CASE WHEN c.author IS NULL THEN '[deleted]' ELSE c.author.name END || ': ' ||
+             substring(coalesce(c.body, ''), 1, 150) || '...' AS text
+      FROM ordered o JOIN c ON c.id = o.comment_id AND c.submission_id = o.submission_id
+      WHERE o.position <= 2),
+pv AS (SELECT submission_id, max(CASE WHEN position = 1 THEN text END) AS comment_1,
+              max(CASE WHEN position = 2 THEN text END) AS comment_2
+       FROM r GROUP BY submission_id)
+SELECT CAST(post_rank AS INTEGER) AS post_rank, id, score, num_comments,
+       substring(coalesce(title, ''), 1, 50) || '...' AS title_snippet,
+       CASE WHEN selftext IS NULL OR selftext = '' THEN '[No selftext]'
+            ELSE substring(selftext, 1, 200) END AS selftext_snippet,
+       comment_1, comment_2
+FROM hp LEFT JOIN pv ON pv.submission_id = hp.id
+"""
+
+_ITEM_IDS = "json_extract_string(item, '$.categoryPath[*].id')"
+_ITEM_NAMES = "json_extract_string(item, '$.categoryPath[*].name')"
+
+
+def _path_text(skip_empty: bool = True) -> str:
+    cond = "x IS NOT NULL AND x <> ''" if skip_empty else "x IS NOT NULL"
+    return f"coalesce(array_to_string(list_filter({_ITEM_NAMES}, lambda x: {cond}), ', '), '')"
+
+
+CATEGORY_PATH_TEXT = f"""
+SELECT request_key, page, item_pos, item->>'$.sku' AS sku, {_path_text()} AS path_text
+FROM ({_VALID_PRODUCT_ITEMS})
+"""
+
+LABEL_PRODUCTS = f"""
+SELECT l.label, l.category_id, i.request_key, i.page, i.item_pos, i.item->>'$.sku' AS sku
+FROM ({_VALID_PRODUCT_ITEMS}) i JOIN category_labels l
+  ON list_contains({_ITEM_IDS.replace('item', 'i.item')}, l.category_id)
+"""
+
+PRODUCTS_IN_CATEGORIES = f"""
+SELECT request_key, page, item_pos, item->>'$.sku' AS sku FROM ({_VALID_PRODUCT_ITEMS}) i
+WHERE EXISTS (SELECT 1 FROM category_labels l
+              WHERE list_contains({_ITEM_IDS.replace('item', 'i.item')}, l.category_id))
+"""
+
+FIRST_PRODUCTS_PER_CATEGORY = f"""
+SELECT label, CAST(rank AS INTEGER) AS rank, sku, name FROM (
+  SELECT l.label, i.item->>'$.sku' AS sku, i.item->>'$.name' AS name,
+         row_number() OVER (PARTITION BY l.label ORDER BY i.request_key, i.page, i.item_pos)
+           AS rank
+  FROM ({_VALID_PRODUCT_ITEMS}) i JOIN category_labels l
+    ON list_contains({_ITEM_IDS.replace('item', 'i.item')}, l.category_id)
+  WHERE TRY_CAST(i.item->>'$.customerReviewCount' AS INTEGER) > 0)
+WHERE rank <= 2
+"""
+
+_CAPPED_PRODUCT_ITEMS = page_items(capped_pages("product_responses", "products"), "products")
+
+INGEST_CATALOG_PRODUCTS = f"""
+SELECT item->>'$.sku' AS sku, item->>'$.name' AS name,
+       TRY_CAST(item->>'$.customerReviewAverage' AS DOUBLE) AS customer_review_average,
+       TRY_CAST(item->>'$.customerReviewCount' AS INTEGER) AS customer_review_count,
+       TRY_CAST(item->>'$.regularPrice' AS DOUBLE) AS regular_price,
+       {_path_text()} AS category_path, item->>'$.url' AS url
+FROM ({_CAPPED_PRODUCT_ITEMS})
+"""
+
+INGEST_CATALOG_REVIEWS = f"""
+WITH skus AS (SELECT DISTINCT sku FROM ({INGEST_CATALOG_PRODUCTS})
+              WHERE sku IS NOT NULL AND sku <> '' AND sku <> '0'),
+rr AS (SELECT * FROM review_responses
+       WHERE request_key IN (SELECT 'reviews/sku=' || sku FROM skus)),
+items AS ({page_items(kept_pages("rr", "reviews"), "reviews")})
+SELECT item->>'$.id' AS review_id, item->>'$.sku' AS product_sku,
+       item->>'$.title' AS review_title, item->>'$.comment' AS review_comment,
+       TRY_CAST(item->>'$.rating' AS DOUBLE) AS review_rating,
+       CASE WHEN json_type(item, '$.reviewer') = 'OBJECT'
+                 AND json_exists(item, '$.reviewer.name')
+            THEN item->>'$.reviewer.name' ELSE 'N/A' END AS reviewer_name,
+       item->>'$.submissionTime' AS submission_time
+FROM items
+"""
+
+QUERIES.update({
+    "first_comments_per_post": FIRST_COMMENTS_PER_POST,
+    "comment_coverage": COMMENT_COVERAGE,
+    "top_forum_authors": TOP_FORUM_AUTHORS,
+    "community_activity": COMMUNITY_ACTIVITY,
+    "ingest_forum_top_comments": INGEST_FORUM_TOP_COMMENTS,
+    "forum_ingest_totals": FORUM_INGEST_TOTALS,
+    "forum_hot_preview": FORUM_HOT_PREVIEW,
+    "category_path_text": CATEGORY_PATH_TEXT,
+    "label_products": LABEL_PRODUCTS,
+    "products_in_categories": PRODUCTS_IN_CATEGORIES,
+    "first_products_per_category": FIRST_PRODUCTS_PER_CATEGORY,
+    "ingest_catalog_products": INGEST_CATALOG_PRODUCTS,
+    "ingest_catalog_reviews": INGEST_CATALOG_REVIEWS,
+})
+
+
+STREAM_DAILY_REVIEW_COUNTS = f"""
+SELECT CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT review_id) AS BIGINT) AS distinct_reviews
+FROM (SELECT review_id, {parse_ts('submission_time')} AS ts FROM reviews)
+WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+STREAM_FORUM_COMMENT_COUNTS = """
+SELECT submission_id, CAST(count(DISTINCT CASE WHEN NOT is_stub THEN id END) AS BIGINT) AS comments,
+       CAST(count(DISTINCT CASE WHEN is_stub THEN id END) AS BIGINT) AS stubs,
+       max(CASE WHEN NOT is_stub THEN created_utc END) AS last_created_utc
+FROM forum_comments GROUP BY submission_id
+"""
+
+INGEST_FORUM_NEWEST = f"""
+WITH RECURSIVE np AS (
+  SELECT * FROM (SELECT *, row_number() OVER (ORDER BY created_utc DESC, id ASC) AS rank
+                 FROM (SELECT DISTINCT * FROM forum_posts WHERE subreddit = 'DurableKit'))
+  WHERE rank <= 1000),
+c AS (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub
+      AND submission_id IN (SELECT id FROM np WHERE num_comments > 0)),
+{_tree()},
+kc AS (SELECT o.position, c.* FROM ordered o
+       JOIN c ON c.id = o.comment_id AND c.submission_id = o.submission_id
+       WHERE o.position <= 5)
+SELECT np.id AS post_id, np.created_utc AS post_created_utc,
+       CASE WHEN np.author IS NULL THEN '[deleted]' ELSE np.author.name END AS post_author,
+       {strip_ws('np.selftext')} AS post_selftext_cleaned,
+       CAST(coalesce(kc.position, 0) AS INTEGER) AS comment_rank, kc.id AS comment_id,
+       CASE WHEN kc.id IS NULL THEN NULL WHEN kc.author IS NULL THEN '[deleted]'
+            ELSE kc.author.name END AS comment_author,
+       CASE WHEN kc.id IS NOT NULL THEN coalesce(kc.body, '') END AS body_raw,
+       CASE WHEN kc.id IS NOT NULL THEN {strip_ws('kc.body')} END AS body_cleaned_basic,
+       kc.score
+FROM np LEFT JOIN kc ON kc.submission_id = np.id
+"""
+
+INGEST_AND_CLEAN_CATALOG = f"""
+WITH products AS (
+  SELECT nullif(sku, '') AS sku, nullif(name, '') AS name, customer_review_average,
+         customer_review_count, regular_price, nullif(category_path, '') AS category_path,
+         nullif(url, '') AS url
+  FROM ({INGEST_CATALOG_PRODUCTS})),
+reviews AS (
+  SELECT nullif(review_id, '') AS review_id, nullif(product_sku, '') AS product_sku,
+         nullif(review_title, '') AS review_title, nullif(review_comment, '') AS review_comment,
+         review_rating, nullif(reviewer_name, '') AS reviewer_name,
+         nullif(submission_time, '') AS submission_time
+  FROM ({INGEST_CATALOG_REVIEWS}))
+SELECT * FROM ({CLEAN_REVIEWS})
+"""
+
+QUERIES.update({
+    "stream_daily_review_counts": STREAM_DAILY_REVIEW_COUNTS,
+    "stream_forum_comment_counts": STREAM_FORUM_COMMENT_COUNTS,
+    "ingest_forum_newest": INGEST_FORUM_NEWEST,
+    "ingest_and_clean_catalog": INGEST_AND_CLEAN_CATALOG,
+})
