@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedbackflow.functions import author_name, strip_text
+from feedbackflow.operators.catalog import first_per_group, rank_within_groups
 from feedbackflow.operators.joins import join_small
 from feedbackflow.session import ensure_checkpoint_dir
 
@@ -71,11 +72,9 @@ def comments_for_posts(comments: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def top_posts(posts: DataFrame, n: int = 5000, rank_col: str = "rank") -> DataFrame:
-    """All-time top ``n`` posts per community by score (ties by id). The rank filter sits
-    right above the window, so Spark keeps only the top ``n`` per task before the shuffle and
-    a dominant community never ships all its posts."""
-    w = Window.partitionBy("subreddit").orderBy(F.desc("score"), F.asc("id"))
-    return posts.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
+    """All-time top ``n`` posts per community by score (ties by id). A dominant community is
+    split into hash buckets first when ``n`` is large, so no task ranks all of its posts."""
+    return first_per_group(posts, ["subreddit"], [F.desc("score"), F.asc("id")], n, rank_col)
 
 
 def newest_posts(posts: DataFrame, community: str, n: int = 1000,
@@ -89,8 +88,8 @@ def newest_posts(posts: DataFrame, community: str, n: int = 1000,
 
 def listing_head(posts: DataFrame, n: int = 5, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` posts of each community's landed listing, by listing position."""
-    w = Window.partitionBy("subreddit").orderBy(F.asc("listing_pos"), F.asc("id"))
-    return posts.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
+    return first_per_group(posts, ["subreddit"], [F.asc("listing_pos"), F.asc("id")], n,
+                           rank_col)
 
 
 def comment_levels(comments: DataFrame, max_depth: int = 10,
@@ -127,16 +126,19 @@ def comment_levels(comments: DataFrame, max_depth: int = 10,
 def order_comment_tree(comments: DataFrame, max_depth: int = 10,
                        limit: int | None = None) -> DataFrame:
     """Breadth-first order of each post's comments: by depth, then by sibling path compared
-    element by element. Adds 1-based ``position``; with ``limit`` only the first ``limit``
-    comments per post are kept (the first n comments lie within n levels, so fewer joins run).
+    element by element. Adds 1-based ``position``.
+
+    With ``limit`` only the first ``limit`` comments per post are kept: the first n comments
+    lie within n levels, so fewer joins run, and the rank filter lets Spark cut each post to
+    ``limit`` rows per task before the shuffle. Without it every comment is ranked with a
+    range-partitioned rank, so a post holding most comments is spread over many tasks.
     """
     depth = max_depth if limit is None else min(max_depth, limit)
     tree = comment_levels(comments, depth)
-    w = Window.partitionBy("submission_id").orderBy("depth", "path", "comment_id")
-    ranked = tree.withColumn("position", F.row_number().over(w))
+    order = ["depth", "path", "comment_id"]
     if limit is not None:
-        ranked = ranked.filter(F.col("position") <= limit)
-    return ranked
+        return first_per_group(tree, ["submission_id"], order, limit, rank_col="position")
+    return rank_within_groups(tree, "submission_id", order, rank_col="position")
 
 
 def first_comments(comments: DataFrame, n: int = 10, max_depth: int = 10) -> DataFrame:

@@ -174,10 +174,8 @@ def top_forum_authors(spark: SparkSession, source_dir: str, n: int = 10) -> Data
                         F.lit(1).alias("c")))
     counts = posts.unionByName(comments).groupBy("subreddit", "author").agg(
         F.sum("p").cast("long").alias("posts"), F.sum("c").cast("long").alias("comments"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("subreddit").orderBy(F.desc(F.col("posts") + F.col("comments")),
-                                                F.asc("author"))
-    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    ranked = fo.first_per_group(counts, ["subreddit"],
+                                [F.desc(F.col("posts") + F.col("comments")), F.asc("author")], n)
     return ranked.select("subreddit", F.col("rank").cast("int"), "author", "posts", "comments")
 
 
@@ -209,7 +207,7 @@ def comment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = raw.groupBy("submission_id").agg(
         F.count_distinct(F.when(~F.col("is_stub"), F.col("id"))).alias("landed"),
         F.count_distinct(F.when(F.col("is_stub"), F.col("id"))).alias("stubs"))
-    depth = (fo.order_comment_tree(_comments(spark, source_dir))
+    depth = (fo.comment_levels(_comments(spark, source_dir))
              .groupBy("submission_id").agg(F.max("depth").alias("max_depth")))
     out = (latest.join(counts, latest["id"] == counts["submission_id"], "left")
            .drop("submission_id")
