@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedbackflow.functions import join_category_path, reviewer_name
 from feedbackflow.operators.joins import join_small, maybe_broadcast
 from feedbackflow.operators.paging import cap_by_page, valid_page_prefix
-from feedbackflow.session import ensure_checkpoint_dir
+from feedbackflow.session import pin
 from feedbackflow.schemas import PRODUCT_ITEM, REVIEW_ITEM
 from feedbackflow.sources.pages import parse_pages
 
@@ -38,7 +38,7 @@ def page_metadata(parsed: DataFrame) -> DataFrame:
 
 def kept_pages(parsed: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Metadata of the pages kept by the crawler's stop rule and, optionally, the row cap."""
-    kept = valid_page_prefix(parsed.select(*PAGE_METADATA, "stated_total"))
+    kept = valid_page_prefix(pin(parsed.select(*PAGE_METADATA, "stated_total")))
     if max_rows is not None:
         kept = cap_by_page(kept, max_rows)
     return kept
@@ -150,9 +150,8 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column | str],
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    ensure_checkpoint_dir(spark)
-    keyed = df.repartitionByRange(parts, F.col(group), *order).withColumn(
-        "_part", F.spark_partition_id()).checkpoint(eager=True)
+    keyed = pin(df.repartitionByRange(parts, F.col(group), *order).withColumn(
+        "_part", F.spark_partition_id()))
     local = keyed.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)))
     counts = keyed.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
@@ -179,8 +178,8 @@ def products_from_pages(product_responses: DataFrame, max_rows: int | None = 100
 def review_pages_for(review_responses: DataFrame, skus: DataFrame,
                      sku_col: str = "sku") -> DataFrame:
     """Landed review pages of the requested SKUs only (each SKU's request once)."""
-    keys = skus.select(F.concat(F.lit(REVIEW_REQUEST_PREFIX), F.col(sku_col))
-                       .alias("request_key")).distinct()
+    keys = pin(skus.select(F.concat(F.lit(REVIEW_REQUEST_PREFIX), F.col(sku_col))
+                           .alias("request_key")).distinct())
     return join_small(review_responses, keys, "request_key", "left_semi")
 
 

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedbackflow.session import ensure_checkpoint_dir
+from feedbackflow.session import pin
 
 TOKEN_PATTERN = r"[^\p{L}\p{N}']+"
 
@@ -73,10 +73,9 @@ def apply_sentiment(cleaned: DataFrame, model: PipelineModel,
 
 
 def _materialized(df: DataFrame) -> DataFrame:
-    """Checkpoint a table that training reads several times (fit passes, then scoring) to the
-    shared checkpoint folder, so its upstream plan runs once."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Pin a table that training reads several times (fit passes, then scoring), so its
+    upstream plan runs once."""
+    return pin(df)
 
 
 def review_sentiment(cleaned: DataFrame, **params) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedbackflow.functions import author_name, strip_text
 from feedbackflow.operators.catalog import first_per_group, rank_within_groups
 from feedbackflow.operators.joins import join_small
-from feedbackflow.session import ensure_checkpoint_dir
+from feedbackflow.session import pin
 
 POST_FIELDS = ["id", "title", "url", "score", "num_comments", "created_utc"]
 COMMENT_FIELDS = ["comment_id", "submission_id", "author", "body_raw", "body_cleaned_basic",
@@ -106,8 +106,7 @@ def comment_levels(comments: DataFrame, max_depth: int = 10,
     lean = comments.select(F.col("id").alias("comment_id"), "submission_id", "parent_id",
                            "sibling_pos")
     if materialize:
-        ensure_checkpoint_dir(lean.sparkSession)
-        lean = lean.checkpoint(eager=True)
+        lean = pin(lean)
     level = lean.filter(F.col("parent_id").isNull()).select(
         "submission_id", "comment_id", "parent_id", F.lit(1).alias("depth"),
         F.array("sibling_pos").alias("path"))

@@ -78,3 +78,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared checkpoint folder for one run of one job."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "feedbackflow", name, uuid.uuid4().hex)
+
+
+def pin(df):
+    """Materialize ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediates (page metadata, key lists, lean adjacency tables) that later
+    steps read several times: each reader scans the checkpoint instead of re-running the
+    upstream plan, and a lost executor re-reads files rather than recomputing them."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
