@@ -79,6 +79,11 @@ def sku_of_request(key: Column | str = "request_key") -> Column:
                   F.substring(k, len(REVIEW_REQUEST_PREFIX) + 1, 1 << 30))
 
 
+def keys_to_string(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Cast join keys to text; nulls stay null (no '12.0' or 'nan' spellings)."""
+    return df.withColumns({c: F.col(c).cast("string") for c in cols})
+
+
 def filter_reviewed(items: DataFrame) -> DataFrame:
     return items.filter(F.col("item.customerReviewCount") > 0)
 
@@ -187,3 +192,52 @@ def reviews_from_pages(review_responses: DataFrame) -> DataFrame:
     """The raw reviews table from landed review pages, honouring each request's stop rule."""
     parsed = parse_review_pages(review_responses)
     return flatten_reviews(items_of(parsed, kept_pages(parsed)))
+
+
+def ingest_catalog(product_responses: DataFrame, review_responses: DataFrame,
+                   max_rows: int | None = 1000) -> tuple[DataFrame, DataFrame]:
+    """Landed search and review pages to the raw ``products`` and ``reviews`` tables.
+
+    Products follow the crawler's stop rule and row cap; reviews are taken once for each
+    distinct collected SKU (null, '' and '0' left out), each request under its stop rule."""
+    from feedbackflow.operators.reviews import distinct_skus
+    products = keys_to_string(products_from_pages(product_responses, max_rows), ["sku"])
+    wanted = review_pages_for(review_responses, distinct_skus(products))
+    reviews = keys_to_string(reviews_from_pages(wanted), ["review_id", "product_sku"])
+    return products, reviews
+
+
+def category_sample(product_responses: DataFrame, review_responses: DataFrame,
+                    labels: DataFrame, n_products: int = 2, n_reviews: int = 2) -> DataFrame:
+    """Per category label, its first ``n_products`` reviewed products (crawl order, distinct
+    SKUs) with up to ``n_reviews`` reviews each; a product without reviews keeps one row with
+    ``review_rank`` 0. Only the chosen products' review pages are decoded."""
+    from feedbackflow.functions import reviewer_name_any
+    parsed = parse_product_pages(product_responses)
+    items = filter_reviewed(items_of(parsed, kept_pages(parsed)))
+    paired = label_categories(items, labels)
+    order_key = F.struct("request_key", "page", "item_pos")
+    first_seen = paired.groupBy("label", F.col("item.sku").alias("sku")).agg(
+        F.min(F.struct(order_key.alias("o"), F.col("item").alias("item"))).alias("_f"))
+    products = first_per_group(first_seen, ["label"], [F.col("_f.o")], n=n_products,
+                               rank_col="product_rank")
+    products = products.select(
+        "label", F.col("product_rank").cast("int"), "sku",
+        F.col("_f.item.name").alias("name"),
+        join_category_path("_f.item.categoryPath", skip_empty=False).alias("path_text"))
+    review_parsed = parse_review_pages(review_pages_for(review_responses,
+                                                        products.select("sku")))
+    review_items = items_of(review_parsed, kept_pages(review_parsed))
+    first_reviews = first_per_group(review_items, ["request_key"], ["page", "item_pos"],
+                                    n=n_reviews, rank_col="review_rank")
+    first_reviews = first_reviews.select(
+        sku_of_request().alias("_rsku"), F.col("review_rank").cast("int"),
+        F.col("item.title").alias("review_title"), F.col("item.rating").alias("review_rating"),
+        F.col("item.comment").alias("review_comment"),
+        reviewer_name_any("item.reviewer").alias("reviewer"))
+    joined = join_small(products, first_reviews, products["sku"] == first_reviews["_rsku"],
+                        "left")
+    return joined.select(
+        "label", "product_rank", "sku", "name", "path_text",
+        F.coalesce("review_rank", F.lit(0)).cast("int").alias("review_rank"),
+        "review_title", "review_rating", "review_comment", "reviewer")

@@ -148,3 +148,44 @@ def first_comments(comments: DataFrame, n: int = 10, max_depth: int = 10) -> Dat
 def clean_landed_comments(comments: DataFrame) -> DataFrame:
     """Landed comments without stubs and exact repeats."""
     return drop_comment_stubs(comments).distinct()
+
+
+def listing(posts: DataFrame, kind: str = "top", n: int = 5000,
+            community: str | None = None) -> DataFrame:
+    """One of the three listings a collector walks: ``top`` (all-time by score), ``new``
+    (newest, one community) or ``hot`` (landed listing order), ranked in ``rank``."""
+    if kind == "top":
+        return top_posts(posts, n)
+    if kind == "new":
+        return newest_posts(posts, community, n)
+    if kind == "hot":
+        return listing_head(posts, n)
+    raise ValueError(f"unknown listing {kind!r}")
+
+
+def first_comments_of(posts: DataFrame, comments: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` breadth-first comments (full landed rows plus ``position`` and the post's
+    ``subreddit``) of the posts whose counter reports comments."""
+    kept = posts.filter(F.col("num_comments") > 0).select(
+        F.col("id").alias("submission_id"), "subreddit").distinct()
+    theirs = comments.join(kept.select("submission_id"), "submission_id", "left_semi")
+    order = first_comments(theirs, n).select(
+        "submission_id", F.col("comment_id").alias("id"), "position")
+    full = theirs.join(order, ["submission_id", "id"], "inner")
+    return full.join(kept, "submission_id", "inner")
+
+
+def ingest_forum(posts: DataFrame, comments: DataFrame, communities: Sequence[str],
+                 kind: str = "top", n_posts: int = 5000, n_comments: int = 10,
+                 with_community: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Posts and comments records of the chosen communities' listing: exact repeats once,
+    stubs dropped, the first ``n_comments`` comments of each post in breadth-first order."""
+    chosen = filter_communities(posts.distinct(), communities)
+    community = communities[0] if kind == "new" else None
+    kept = listing(chosen, kind, n_posts, community)
+    first = first_comments_of(kept, clean_landed_comments(comments), n_comments)
+    post_records = flatten_posts(kept, with_community)
+    comment_records = flatten_comments(first)
+    if not with_community:
+        comment_records = comment_records.drop("subreddit")
+    return post_records, comment_records

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from feedbackflow.functions import join_category_path, reviewer_name, reviewer_name_any
 from feedbackflow.operators import catalog as cat
 from feedbackflow.operators import cleaning
-from feedbackflow.operators.joins import join_small
-from feedbackflow.operators.reviews import distinct_skus
 from feedbackflow.sources import read_table
 
 MAX_PRODUCT_ROWS = 1000
@@ -149,9 +147,10 @@ def ingest_catalog_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_catalog_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews of the SKUs collected by the product crawl, each SKU's request taken once."""
-    skus = distinct_skus(ingest_catalog_products(spark, source_dir))
-    responses = cat.review_pages_for(read_table(spark, source_dir, "review_responses"), skus)
-    return cat.reviews_from_pages(responses)
+    _, reviews = cat.ingest_catalog(read_table(spark, source_dir, "product_responses"),
+                                    read_table(spark, source_dir, "review_responses"),
+                                    MAX_PRODUCT_ROWS)
+    return reviews
 
 
 def _empty_to_null(df: DataFrame) -> DataFrame:
@@ -167,39 +166,10 @@ def ingest_and_clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per category label, its first two reviewed products (crawl order, distinct SKUs) with up
-    to two reviews each; a product without reviews keeps one row with review_rank 0."""
-    labels = read_table(spark, source_dir, "category_labels")
-    parsed = _product_pages(spark, source_dir)
-    items = cat.filter_reviewed(cat.items_of(parsed, cat.kept_pages(parsed)))
-    paired = cat.label_categories(items, labels)
-    order_key = F.struct("request_key", "page", "item_pos")
-    first_seen = paired.groupBy("label", F.col("item.sku").alias("sku")).agg(
-        F.min(F.struct(order_key.alias("o"), F.col("item").alias("item"))).alias("_f"))
-    products = cat.first_per_group(first_seen, ["label"], [F.col("_f.o")], n=2,
-                                   rank_col="product_rank")
-    products = products.select(
-        "label", F.col("product_rank").cast("int"), "sku",
-        F.col("_f.item.name").alias("name"),
-        join_category_path("_f.item.categoryPath", skip_empty=False).alias("path_text"))
-
-    wanted = products.select("sku").distinct()
-    review_responses = cat.review_pages_for(read_table(spark, source_dir, "review_responses"),
-                                            wanted)
-    review_parsed = cat.parse_review_pages(review_responses)
-    review_items = cat.items_of(review_parsed, cat.kept_pages(review_parsed))
-    first_reviews = cat.first_per_group(review_items, ["request_key"], ["page", "item_pos"], n=2,
-                                        rank_col="review_rank")
-    first_reviews = first_reviews.select(
-        cat.sku_of_request().alias("_rsku"), F.col("review_rank").cast("int"),
-        F.col("item.title").alias("review_title"), F.col("item.rating").alias("review_rating"),
-        F.col("item.comment").alias("review_comment"),
-        reviewer_name_any("item.reviewer").alias("reviewer"))
-    joined = join_small(products, first_reviews, products["sku"] == first_reviews["_rsku"], "left")
-    return joined.select(
-        "label", "product_rank", "sku", "name", "path_text",
-        F.coalesce("review_rank", F.lit(0)).cast("int").alias("review_rank"),
-        "review_title", "review_rating", "review_comment", "reviewer")
+    """Per category label, two reviewed products with up to two reviews each."""
+    return cat.category_sample(read_table(spark, source_dir, "product_responses"),
+                               read_table(spark, source_dir, "review_responses"),
+                               read_table(spark, source_dir, "category_labels"))
 
 
 __all__ = [

@@ -80,15 +80,7 @@ def ingest_forum_top_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     return fo.flatten_posts(_top_listing_posts(spark, source_dir))
 
 
-def _first_comments_of(posts: DataFrame, comments: DataFrame, n: int) -> DataFrame:
-    """First ``n`` breadth-first comments of the posts reporting comments, with full fields."""
-    kept = posts.filter(F.col("num_comments") > 0).select(
-        F.col("id").alias("submission_id"), "subreddit").distinct()
-    theirs = comments.join(kept.select("submission_id"), "submission_id", "left_semi")
-    order = fo.first_comments(theirs, n).select(
-        "submission_id", F.col("comment_id").alias("id"), "position")
-    full = theirs.join(order, ["submission_id", "id"], "inner")
-    return full.join(kept, "submission_id", "inner")
+_first_comments_of = fo.first_comments_of
 
 
 def ingest_forum_top_comments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -818,3 +818,43 @@ QUERIES.update({
     "ingest_forum_newest": INGEST_FORUM_NEWEST,
     "ingest_and_clean_catalog": INGEST_AND_CLEAN_CATALOG,
 })
+
+
+CATEGORY_SAMPLE = f"""
+WITH items AS ({page_items(kept_pages("product_responses", "products"), "products")}),
+paired AS (
+  SELECT l.label, i.request_key, i.page, i.item_pos, i.item, i.item->>'$.sku' AS sku
+  FROM items i JOIN category_labels l
+    ON list_contains({_ITEM_IDS.replace('item', 'i.item')}, l.category_id)
+  WHERE TRY_CAST(i.item->>'$.customerReviewCount' AS INTEGER) > 0),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY label, sku
+                                              ORDER BY request_key, page, item_pos) AS k
+                 FROM paired) WHERE k = 1),
+prods AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY label
+                                              ORDER BY request_key, page, item_pos)
+                           AS product_rank FROM firsts) WHERE product_rank <= 2),
+rr AS (SELECT * FROM review_responses
+       WHERE request_key IN (SELECT 'reviews/sku=' || sku FROM prods)),
+ritems AS ({page_items(kept_pages("rr", "reviews"), "reviews")}),
+rfirst AS (
+  SELECT * FROM (SELECT request_key[13:] AS rsku, item,
+                        row_number() OVER (PARTITION BY request_key ORDER BY page, item_pos)
+                          AS review_rank FROM ritems) WHERE review_rank <= 2)
+SELECT p.label, CAST(p.product_rank AS INTEGER) AS product_rank, p.sku,
+       p.item->>'$.name' AS name,
+       {_path_text(skip_empty=False).replace('item', 'p.item')} AS path_text,
+       CAST(coalesce(r.review_rank, 0) AS INTEGER) AS review_rank,
+       r.item->>'$.title' AS review_title, TRY_CAST(r.item->>'$.rating' AS DOUBLE) AS review_rating,
+       r.item->>'$.comment' AS review_comment,
+       CASE WHEN r.item IS NULL THEN NULL ELSE
+         coalesce(CASE WHEN json_type(r.item, '$.reviewer') = 'OBJECT'
+                       THEN r.item->>'$.reviewer.name'
+                       WHEN json_type(r.item, '$.reviewer') = 'ARRAY'
+                            AND json_type(r.item, '$.reviewer[0]') = 'OBJECT'
+                       THEN r.item->>'$.reviewer[0].name' END, 'Anonymous') END AS reviewer
+FROM prods p LEFT JOIN rfirst r ON r.rsku = p.sku
+"""
+
+QUERIES["category_sample"] = CATEGORY_SAMPLE

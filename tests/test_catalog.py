@@ -120,3 +120,16 @@ def test_category_filter_and_labels(spark):
     assert cat.filter_categories(items, labels.filter(F.col("label") == "Two")).count() == 2
     assert cat.filter_categories(items, ["ct3"]).count() == 2
     assert cat.label_categories(items, labels).count() == 4 + 2 + 2
+
+
+def test_ingest_catalog_takes_each_collected_sku_once(spark):
+    products = [("products/c", 1, 200, json.dumps({"totalPages": 1, "products": [
+        {"sku": 5, "name": "A"}, {"sku": 5, "name": "A again"}, {"sku": 0}, {"sku": 6}]}))]
+    reviews = [("reviews/sku=5", 1, 200, json.dumps({"reviews": [{"id": 1, "sku": 5}]})),
+               ("reviews/sku=6", 1, 200, json.dumps({"reviews": [{"id": 2, "sku": 6}]})),
+               ("reviews/sku=0", 1, 200, json.dumps({"reviews": [{"id": 3, "sku": 0}]})),
+               ("reviews/sku=9", 1, 200, json.dumps({"reviews": [{"id": 4, "sku": 9}]}))]
+    p, r = cat.ingest_catalog(spark.createDataFrame(products, schemas.RESPONSES),
+                              spark.createDataFrame(reviews, schemas.RESPONSES))
+    assert p.count() == 4
+    assert sorted(x.review_id for x in r.collect()) == ["1", "2"]

@@ -71,3 +71,15 @@ def test_top_posts_ties_by_id(spark):
     assert got == [("c", 1), ("a", 2), ("b", 3)]
     newest = [r.id for r in fo.newest_posts(posts, "C", 2).orderBy("rank").collect()]
     assert newest == ["a", "b"]
+
+
+def test_ingest_forum_newest_without_community(spark):
+    posts = spark.createDataFrame(
+        [("p", "C1", 1, "t", "u", 5, 3, 2.0, ("x",), None),
+         ("q", "C1", 2, "t", "u", 5, 0, 1.0, ("y",), None),
+         ("r", "C2", 3, "t", "u", 5, 1, 3.0, ("z",), None)], schemas.FORUM_POSTS)
+    post_rows, comment_rows = fo.ingest_forum(posts, _comments(spark), ["C1"], kind="new",
+                                              n_posts=10, n_comments=5, with_community=False)
+    assert sorted(r.id for r in post_rows.collect()) == ["p", "q"]
+    assert "subreddit" not in post_rows.columns and "subreddit" not in comment_rows.columns
+    assert comment_rows.count() == 5
