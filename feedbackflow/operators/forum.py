@@ -123,7 +123,7 @@ def comment_levels(comments: DataFrame, max_depth: int = 10,
 
 
 def order_comment_tree(comments: DataFrame, max_depth: int = 10,
-                       limit: int | None = None) -> DataFrame:
+                       limit: int | None = None, materialize: bool = True) -> DataFrame:
     """Breadth-first order of each post's comments: by depth, then by sibling path compared
     element by element. Adds 1-based ``position``.
 
@@ -133,16 +133,17 @@ def order_comment_tree(comments: DataFrame, max_depth: int = 10,
     range-partitioned rank, so a post holding most comments is spread over many tasks.
     """
     depth = max_depth if limit is None else min(max_depth, limit)
-    tree = comment_levels(comments, depth)
+    tree = comment_levels(comments, depth, materialize)
     order = ["depth", "path", "comment_id"]
     if limit is not None:
         return first_per_group(tree, ["submission_id"], order, limit, rank_col="position")
     return rank_within_groups(tree, "submission_id", order, rank_col="position")
 
 
-def first_comments(comments: DataFrame, n: int = 10, max_depth: int = 10) -> DataFrame:
+def first_comments(comments: DataFrame, n: int = 10, max_depth: int = 10,
+                   materialize: bool = True) -> DataFrame:
     """First ``n`` comments of each post in breadth-first order (not ranked by score)."""
-    return order_comment_tree(comments, max_depth, limit=n)
+    return order_comment_tree(comments, max_depth, limit=n, materialize=materialize)
 
 
 def clean_landed_comments(comments: DataFrame) -> DataFrame:
@@ -166,10 +167,12 @@ def listing(posts: DataFrame, kind: str = "top", n: int = 5000,
 def first_comments_of(posts: DataFrame, comments: DataFrame, n: int) -> DataFrame:
     """The first ``n`` breadth-first comments (full landed rows plus ``position`` and the post's
     ``subreddit``) of the posts whose counter reports comments."""
-    kept = posts.filter(F.col("num_comments") > 0).select(
-        F.col("id").alias("submission_id"), "subreddit").distinct()
-    theirs = comments.join(kept.select("submission_id"), "submission_id", "left_semi")
-    order = first_comments(theirs, n).select(
+    kept = pin(posts.filter(F.col("num_comments") > 0).select(
+        F.col("id").alias("submission_id"), "subreddit").distinct())
+    # The selected posts' comments are read by every tree level and by the final join, so
+    # they are pinned once; the tree then needs no second checkpoint.
+    theirs = pin(comments.join(kept.select("submission_id"), "submission_id", "left_semi"))
+    order = first_comments(theirs, n, materialize=False).select(
         "submission_id", F.col("comment_id").alias("id"), "position")
     full = theirs.join(order, ["submission_id", "id"], "inner")
     return full.join(kept, "submission_id", "inner")
