@@ -79,7 +79,7 @@ def ingest_catalog_job(spark: SparkSession, source_dir: str, out_dir: str,
     out = {"products_csv": write_raw_csv(products, os.path.join(out_dir, "products_raw_csv")),
            "reviews_csv": write_raw_csv(reviews, os.path.join(out_dir, "reviews_raw_csv"))}
     if clean:
-        nulls = catalog_jobs._empty_to_null
+        nulls = catalog_jobs.empty_to_null
         out["clean"] = clean_reviews_job(spark, nulls(reviews), nulls(products),
                                          os.path.join(out_dir, "cleaned"))
     return out

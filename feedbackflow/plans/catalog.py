@@ -153,15 +153,15 @@ def ingest_catalog_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews
 
 
-def _empty_to_null(df: DataFrame) -> DataFrame:
+def empty_to_null(df: DataFrame) -> DataFrame:
     """Turn '' into null in every string column, as a CSV hop between the jobs would."""
     strings = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in strings})
 
 
 def ingest_and_clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    products = _empty_to_null(ingest_catalog_products(spark, source_dir))
-    reviews = _empty_to_null(ingest_catalog_reviews(spark, source_dir))
+    products = empty_to_null(ingest_catalog_products(spark, source_dir))
+    reviews = empty_to_null(ingest_catalog_reviews(spark, source_dir))
     return cleaning.clean_reviews(reviews, products)
 
 
