@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedbackflow.functions import join_category_path, reviewer_name
-from feedbackflow.operators.joins import join_small, maybe_broadcast
+from feedbackflow.operators.joins import join_small
 from feedbackflow.operators.paging import cap_by_page, valid_page_prefix
 from feedbackflow.session import pin
 from feedbackflow.schemas import PRODUCT_ITEM, REVIEW_ITEM
@@ -99,7 +99,7 @@ def filter_categories(items: DataFrame, ids: Sequence[str] | DataFrame,
         return items.filter(F.arrays_overlap(path_ids, F.array(*[F.lit(x) for x in ids])))
     wanted = ids.select(F.col(id_col).alias("_cid")).distinct()
     hits = (items.select(*ITEM_KEYS, F.explode(F.array_distinct(path_ids)).alias("_cid"))
-            .join(maybe_broadcast(wanted), "_cid", "left_semi")
+            .join(wanted, "_cid", "left_semi")
             .select(*ITEM_KEYS).distinct())
     return join_small(items, hits, ITEM_KEYS, "left_semi")
 
@@ -109,8 +109,7 @@ def label_categories(items: DataFrame, labels: DataFrame) -> DataFrame:
     still pairs once per label."""
     exploded = items.select("*", F.explode(F.array_distinct(F.col("item.categoryPath.id")))
                             .alias("category_id"))
-    lookup = maybe_broadcast(labels.select("label", "category_id"))
-    return exploded.join(lookup, "category_id", "inner")
+    return join_small(exploded, labels.select("label", "category_id"), "category_id", "inner")
 
 
 # Largest n for which Spark limits each group per task before the shuffle by default

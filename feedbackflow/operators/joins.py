@@ -1,34 +1,12 @@
-"""Join helpers. A side is broadcast only behind a size check.
-
-Spark already performs that check: the planner broadcasts a side whose estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-checks with measured shuffle
-sizes. ``join_small`` therefore leaves the choice to Spark; ``maybe_broadcast`` adds an explicit
-hint for lookup tables whose plan is a plain scan, where the estimate is cheap and exact.
-"""
+"""Join helper. A side is broadcast only behind a size check, and Spark performs that check:
+the planner broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks with measured
+shuffle sizes. Explicit ``broadcast()`` hints are kept for tables whose size is bounded by
+construction (a fixed number of topics, a capped vocabulary)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup table we hint for broadcast ourselves.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate for ``df``, or None when it is unavailable."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def maybe_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df``."""
-    size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(df)
-    return df
 
 
 def join_small(left: DataFrame, right: DataFrame, on: Column | list[str] | str,

@@ -3,13 +3,19 @@ the HTML parse needs it, and results do not depend on partitioning."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from feedbackflow.plans import cards, catalog, forum, reviews
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 ALL = {**{n: getattr(reviews, n) for n in reviews.__all__},
