@@ -156,3 +156,20 @@ def test_upsert_replaces_changed_and_adds_new(spark):
     assert sorted(merged) == ["1", "2", "3", "4", "7"]
     assert merged["2"].review_title == "changed" and merged["2"].review_rating == 1
     assert merged["1"].review_title == "great"
+
+
+def test_ingest_totals_preview_and_batches(spark):
+    from feedbackflow.operators.catalog import append_batches
+    pages = spark.createDataFrame([("a", 1, 100, 120), ("a", 2, 20, 120), ("b", 1, 0, None)],
+                                  "request_key string, page int, n_items int, total long")
+    got = {r.request_key: (r.rows_collected, r.reported_total) for r in profiling.ingest_totals(
+        pages, ["request_key"], reported="total", weight="n_items").collect()}
+    assert got == {"a": (120, 120), "b": (0, None)}
+    overall = profiling.ingest_totals(pages).collect()[0]
+    assert overall.rows_collected == 3
+    both = append_batches(pages, pages)
+    assert both.count() == 6
+    head = profiling.preview(both, 2, ["request_key", "page"], [F.desc("page"), "request_key"])
+    assert [tuple(r) for r in head.collect()] == [("a", 2), ("a", 2)]
+    counts = {r.request_key: r["count"] for r in profiling.value_counts(both, "request_key").collect()}
+    assert counts == {"a": 4, "b": 2}
