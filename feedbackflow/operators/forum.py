@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedbackflow.functions import author_name, strip_text
@@ -79,11 +79,11 @@ def top_posts(posts: DataFrame, n: int = 5000, rank_col: str = "rank") -> DataFr
 
 def newest_posts(posts: DataFrame, community: str, n: int = 1000,
                  rank_col: str = "rank") -> DataFrame:
-    """Newest ``n`` posts of one community (ties by id), ranked 1..n. Spark runs this as a
-    per-task top-n followed by one bounded merge."""
-    order = [F.desc("created_utc"), F.asc("id")]
-    top = posts.filter(F.col("subreddit") == community).orderBy(*order).limit(n)
-    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    """Newest ``n`` posts of one community (ties by id), ranked 1..n. The rank is taken per
+    community, so Spark keeps at most ``n`` rows per task before the shuffle."""
+    chosen = posts.filter(F.col("subreddit") == community)
+    return first_per_group(chosen, ["subreddit"], [F.desc("created_utc"), F.asc("id")], n,
+                           rank_col)
 
 
 def listing_head(posts: DataFrame, n: int = 5, rank_col: str = "rank") -> DataFrame:
