@@ -36,6 +36,15 @@ def test_no_cartesian_and_python_only_for_html(spark, small_dir, name):
         assert not any(s in plan for s in python_stages), name
 
 
+@pytest.mark.parametrize("name", NO_FILE_SINKS)
+def test_every_window_has_a_partition_key(spark, small_dir, name):
+    lines = _plan(ALL[name](spark, small_dir)).splitlines()
+    for i, line in enumerate(lines):
+        if "Window [" in line or "WindowGroupLimit [" in line:
+            below = "\n".join(lines[i + 1:i + 4])
+            assert "Exchange SinglePartition" not in below, (name, line[:120])
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     df = reviews.main_categories(spark, small_dir)
     plan = _plan(df)
