@@ -103,6 +103,7 @@ def ingest_forum_job(spark: SparkSession, source_dir: str, out_dir: str) -> dict
 
 
 def extract_cards_job(spark: SparkSession, source_dir: str, out_dir: str) -> dict:
+    """Complete product cards of the saved listing pages as CSV (skipped when empty)."""
     found = cd.extract_cards(read_table(spark, source_dir, "listing_html"))
     return {"cards_csv": write_raw_csv(found.select("title", "price"),
                                        os.path.join(out_dir, "cards_csv"))}
@@ -118,6 +119,7 @@ def stream_clean_reviews_job(spark: SparkSession, source_dir: str, out_dir: str)
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, build a session and run one job."""
     parser = argparse.ArgumentParser(prog="feedbackflow")
     parser.add_argument("job", choices=["clean-reviews", "ingest-catalog", "ingest-forum",
                                         "extract-cards", "stream-clean-reviews"])

@@ -74,7 +74,8 @@ class CardScanner(HTMLParser):
         for card, _ in self.open_cards:
             if tag == "div" and card.title is None and _has_token(cls, TITLE_MARK):
                 card.title = el
-            if tag == "span" and card.span_price is None and attrs.get("data-testid") == PRICE_TESTID:
+            if (tag == "span" and card.span_price is None
+                    and attrs.get("data-testid") == PRICE_TESTID):
                 card.span_price = el
             if tag == "div" and card.div_price is None and _has_token(cls, PRICE_MARK):
                 card.div_price = el

@@ -22,10 +22,12 @@ REVIEW_REQUEST_PREFIX = "reviews/sku="
 
 
 def parse_product_pages(responses: DataFrame) -> DataFrame:
+    """Decode landed product search pages (items under ``products``)."""
     return parse_pages(responses, "products", PRODUCT_ITEM)
 
 
 def parse_review_pages(responses: DataFrame) -> DataFrame:
+    """Decode landed review pages (items under ``reviews``)."""
     return parse_pages(responses, "reviews", REVIEW_ITEM)
 
 
@@ -33,6 +35,7 @@ PAGE_METADATA = ["request_key", "page", "status", "is_valid", "total", "total_pa
 
 
 def page_metadata(parsed: DataFrame) -> DataFrame:
+    """Per page: key, status, validity, totals and item count, without the items."""
     return parsed.select(*PAGE_METADATA)
 
 
@@ -59,21 +62,25 @@ def flatten_products(items: DataFrame, keep_keys: bool = False) -> DataFrame:
             i.getField("customerReviewAverage").alias("customer_review_average"),
             i.getField("customerReviewCount").alias("customer_review_count"),
             i.getField("regularPrice").alias("regular_price"),
-            join_category_path(i.getField("categoryPath")).alias("category_path"), i.getField("url").alias("url")]
+            join_category_path(i.getField("categoryPath")).alias("category_path"),
+            i.getField("url").alias("url")]
     return items.select(*(ITEM_KEYS if keep_keys else []), *cols)
 
 
 def flatten_reviews(items: DataFrame, keep_keys: bool = False) -> DataFrame:
     """Seven review fields; ``product_sku`` is the item's own SKU, not the requested one."""
     i = F.col("item")
-    cols = [i.getField("id").alias("review_id"), i.getField("sku").alias("product_sku"), i.getField("title").alias("review_title"),
-            i.getField("comment").alias("review_comment"), i.getField("rating").alias("review_rating"),
+    cols = [i.getField("id").alias("review_id"), i.getField("sku").alias("product_sku"),
+            i.getField("title").alias("review_title"),
+            i.getField("comment").alias("review_comment"),
+            i.getField("rating").alias("review_rating"),
             reviewer_name(i.getField("reviewer")).alias("reviewer_name"),
             i.getField("submissionTime").alias("submission_time")]
     return items.select(*(ITEM_KEYS if keep_keys else []), *cols)
 
 
 def sku_of_request(key: Column | str = "request_key") -> Column:
+    """The SKU a review request was made for: the text after 'reviews/sku='."""
     k = F.col(key) if isinstance(key, str) else key
     return F.when(k.startswith(REVIEW_REQUEST_PREFIX),
                   F.substring(k, len(REVIEW_REQUEST_PREFIX) + 1, 1 << 30))
@@ -85,6 +92,7 @@ def keys_to_string(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def filter_reviewed(items: DataFrame) -> DataFrame:
+    """Items whose stated review count is above zero (null counts drop out)."""
     return items.filter(F.col("item.customerReviewCount") > 0)
 
 

@@ -51,6 +51,7 @@ def enrich_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, cols: Sequence[str] = ("sku",)) -> DataFrame:
+    """Drop columns such as the redundant join key."""
     return df.drop(*cols)
 
 
@@ -94,6 +95,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def arrange_columns(df: DataFrame, order: Sequence[str] = CLEANED_ORDER) -> DataFrame:
+    """Project the columns in the given order."""
     return df.select(*order)
 
 

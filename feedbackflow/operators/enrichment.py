@@ -34,6 +34,7 @@ def sentiment_labels(cleaned: DataFrame) -> DataFrame:
 
 def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.01,
                        max_iter: int = 15) -> Pipeline:
+    """Tokenize, hash term counts, weight by IDF and fit a weighted logistic regression."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN,
                        minTokenLength=2),
@@ -79,6 +80,7 @@ def _materialized(df: DataFrame) -> DataFrame:
 
 
 def review_sentiment(cleaned: DataFrame, **params) -> DataFrame:
+    """Fit the sentiment model on the labeled reviews and score every review."""
     lean = _materialized(cleaned.select("review_id", "product_sku", "review_rating",
                                         "review_title", "review_comment"))
     return apply_sentiment(lean, fit_sentiment(lean, **params))
@@ -86,6 +88,7 @@ def review_sentiment(cleaned: DataFrame, **params) -> DataFrame:
 
 def topic_pipeline(k: int = 8, vocab_size: int = 2048, max_iter: int = 10,
                    seed: int = 7) -> Pipeline:
+    """Tokenize, drop stop words, count a capped vocabulary and fit online LDA."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN,
                        minTokenLength=3),

@@ -25,6 +25,7 @@ def top_reviewed_products(cleaned: DataFrame, n: int = 20) -> DataFrame:
 
 
 def category_rating_summary(cleaned: DataFrame) -> DataFrame:
+    """Per main category: reviews, rated reviews, mean rating, products, mean price."""
     return cleaned.groupBy("main_category").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("review_rating").alias("rated"),
@@ -34,6 +35,7 @@ def category_rating_summary(cleaned: DataFrame) -> DataFrame:
 
 
 def monthly_review_trend(cleaned: DataFrame) -> DataFrame:
+    """Per (year, month): reviews, mean rating and the share of five-star ratings."""
     rated = F.count("review_rating")
     five = F.count_if(F.col("review_rating") == 5)
     return cleaned.groupBy("review_year", "review_month").agg(
@@ -42,6 +44,7 @@ def monthly_review_trend(cleaned: DataFrame) -> DataFrame:
 
 
 def weekday_review_profile(cleaned: DataFrame) -> DataFrame:
+    """Per day of week: reviews, mean rating and mean review length."""
     return cleaned.groupBy("review_day_of_week").agg(
         F.count(F.lit(1)).alias("reviews"), _mean_rating(),
         F.avg("review_length").alias("avg_length"))
@@ -58,6 +61,7 @@ def product_rating_gap(cleaned: DataFrame) -> DataFrame:
 
 
 def top_reviewers(cleaned: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` named reviewers with most reviews, their mean rating and products."""
     named = cleaned.filter(F.col("reviewer_name") != "anonymous")
     out = named.groupBy("reviewer_name").agg(
         F.count(F.lit(1)).alias("reviews"), _mean_rating(),
@@ -66,6 +70,7 @@ def top_reviewers(cleaned: DataFrame, n: int = 100) -> DataFrame:
 
 
 def price_band(price: str = "regular_price"):
+    """Price band label of a listed price; 0.0 (a filled missing price) is 'unknown'."""
     p = F.col(price)
     band = F.when(p == 0.0, F.lit("unknown"))
     for upper, label in PRICE_BANDS:
@@ -74,11 +79,13 @@ def price_band(price: str = "regular_price"):
 
 
 def price_band_ratings(cleaned: DataFrame) -> DataFrame:
+    """Reviews per (price band, rating)."""
     return (cleaned.select(price_band().alias("price_band"), "review_rating")
             .groupBy("price_band", "review_rating").agg(F.count(F.lit(1)).alias("reviews")))
 
 
 def review_length_by_rating(cleaned: DataFrame) -> DataFrame:
+    """Per rating: reviews, empty comments, mean and largest length."""
     return cleaned.groupBy("review_rating").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(F.col("review_length") == 0).alias("empty"),

@@ -32,6 +32,7 @@ def review_date_parts(reviews: DataFrame) -> DataFrame:
 
 
 def normalized_reviewer(col: str = "reviewer_name"):
+    """Reviewer name trimmed of spaces and lower-cased, placeholders as 'anonymous'."""
     return replace_sentinels(normalize_text(col))
 
 

@@ -10,11 +10,13 @@ from feedbackflow.sources import read_table
 
 
 def find_card_containers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every card container of every saved page, in document order."""
     pages = read_table(spark, source_dir, "listing_html")
     return cd.find_cards(pages).select("page_id", "card_pos", "class_attr")
 
 
 def extract_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Title and price text of every complete card."""
     return cd.extract_cards(read_table(spark, source_dir, "listing_html"))
 
 

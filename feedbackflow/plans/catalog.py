@@ -23,24 +23,29 @@ def _review_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_product_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity, totals and item count of every landed product page."""
     return cat.page_metadata(_product_pages(spark, source_dir))
 
 
 def parse_review_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity, totals and item count of every landed review page."""
     return cat.page_metadata(_review_pages(spark, source_dir))
 
 
 def valid_product_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pages kept by the crawler's stop rule."""
     return cat.kept_pages(_product_pages(spark, source_dir)).select("request_key", "page",
                                                                     "n_items")
 
 
 def valid_review_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review pages kept by the crawler's stop rule, per request."""
     return cat.kept_pages(_review_pages(spark, source_dir)).select("request_key", "page",
                                                                    "n_items")
 
 
 def capped_product_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept product pages under the row cap, with the items before each."""
     kept = cat.kept_pages(_product_pages(spark, source_dir), MAX_PRODUCT_ROWS)
     return kept.select("request_key", "page", "n_items", "rows_before")
 
@@ -54,12 +59,14 @@ def _sku_text():
 
 
 def label_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every (label, item) pair whose category path holds the label's id."""
     labels = read_table(spark, source_dir, "category_labels")
     paired = cat.label_categories(_valid_product_items(spark, source_dir), labels)
     return paired.select("label", "category_id", *cat.ITEM_KEYS, _sku_text())
 
 
 def first_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First two reviewed items per label, in crawl order."""
     labels = read_table(spark, source_dir, "category_labels")
     paired = cat.label_categories(cat.filter_reviewed(_valid_product_items(spark, source_dir)),
                                   labels)
@@ -74,6 +81,7 @@ def _kept_review_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def first_reviews_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First two reviews of every requested SKU, in page and array order."""
     first = cat.first_per_group(_kept_review_items(spark, source_dir), ["request_key"],
                                 ["page", "item_pos"], n=2)
     return first.select(cat.sku_of_request().alias("sku"), F.col("rank").cast("int"),
@@ -82,6 +90,7 @@ def first_reviews_per_product(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def reviewer_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewer name of every kept review item under the strict and lenient rules."""
     items = _kept_review_items(spark, source_dir)
     return items.select(*cat.ITEM_KEYS,
                         reviewer_name("item.reviewer").alias("strict_name"),
@@ -89,18 +98,21 @@ def reviewer_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_path_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category path of every valid item as comma-joined names."""
     items = _valid_product_items(spark, source_dir)
     return items.select(*cat.ITEM_KEYS, _sku_text(),
                         join_category_path("item.categoryPath").alias("path_text"))
 
 
 def products_in_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid items whose path holds any labelled category id."""
     labels = read_table(spark, source_dir, "category_labels")
     hits = cat.filter_categories(_valid_product_items(spark, source_dir), labels)
     return hits.select(*cat.ITEM_KEYS, _sku_text())
 
 
 def reviewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid items with at least one stated review."""
     hits = cat.filter_reviewed(_valid_product_items(spark, source_dir))
     return hits.select(*cat.ITEM_KEYS, _sku_text(),
                        F.col("item.customerReviewCount").alias("customer_review_count"))
@@ -141,6 +153,7 @@ def product_ingest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_catalog_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw products table from landed search pages."""
     return cat.products_from_pages(read_table(spark, source_dir, "product_responses"),
                                    MAX_PRODUCT_ROWS)
 
@@ -160,6 +173,7 @@ def empty_to_null(df: DataFrame) -> DataFrame:
 
 
 def ingest_and_clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed pages straight into the cleaned review table ('' read as null)."""
     products = empty_to_null(ingest_catalog_products(spark, source_dir))
     reviews = empty_to_null(ingest_catalog_reviews(spark, source_dir))
     return cleaning.clean_reviews(reviews, products)

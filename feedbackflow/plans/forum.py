@@ -31,41 +31,49 @@ def _comments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flatten_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed post (repeats once) as a posts record."""
     return fo.flatten_posts(_posts(spark, source_dir))
 
 
 def flatten_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed comment (stubs and repeats dropped) as a comments record."""
     communities = fo.post_communities(read_table(spark, source_dir, "forum_posts"))
     return fo.flatten_comments(_comments(spark, source_dir), communities)
 
 
 def top_posts_per_community(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top posts by score of every community."""
     top = fo.top_posts(_posts(spark, source_dir), TOP_POSTS_PER_COMMUNITY)
     return top.select("subreddit", F.col("rank").cast("int"), "id", "score")
 
 
 def newest_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest posts of the chosen community."""
     top = fo.newest_posts(_posts(spark, source_dir), NEWEST_COMMUNITY, NEWEST_POSTS)
     return top.select(F.col("rank").cast("int"), "id", "created_utc", "title")
 
 
 def listing_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First five posts of each community's landed listing."""
     head = fo.listing_head(_posts(spark, source_dir), PREVIEW_POSTS)
     return head.select("subreddit", F.col("rank").cast("int"), "id", "listing_pos", "title")
 
 
 def comment_tree_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breadth-first position and depth of every reachable comment."""
     tree = fo.order_comment_tree(_comments(spark, source_dir))
     return tree.select("submission_id", F.col("position").cast("int"), "comment_id",
                        "parent_id", F.col("depth").cast("int"))
 
 
 def first_comments_per_post(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First ten comments of every post in breadth-first order."""
     first = fo.first_comments(_comments(spark, source_dir), TOP_COMMENTS_PER_POST)
     return first.select("submission_id", F.col("position").cast("int"), "comment_id")
 
 
 def comments_for_kept_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments of posts that report comments, with the post's community."""
     joined = fo.comments_for_posts(_comments(spark, source_dir),
                                    read_table(spark, source_dir, "forum_posts"))
     return joined.select(F.col("id").alias("comment_id"), "submission_id", "subreddit")
@@ -77,6 +85,7 @@ def _top_listing_posts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_forum_top_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Posts records of the chosen communities' top listings."""
     return fo.flatten_posts(_top_listing_posts(spark, source_dir))
 
 
@@ -84,6 +93,7 @@ _first_comments_of = fo.first_comments_of
 
 
 def ingest_forum_top_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First ten comments of each post kept by the top listings."""
     first = _first_comments_of(_top_listing_posts(spark, source_dir),
                                _comments(spark, source_dir), TOP_COMMENTS_PER_POST)
     return fo.flatten_comments(first).select(
@@ -172,6 +182,7 @@ def top_forum_authors(spark: SparkSession, source_dir: str, n: int = 10) -> Data
 
 
 def community_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per community: posts, text posts, score mean and median, counters, comments."""
     posts = _posts(spark, source_dir)
     per_posts = posts.groupBy("subreddit").agg(
         F.count(F.lit(1)).alias("posts"),

@@ -18,6 +18,7 @@ END AT TIME ZONE 'UTC'"""
 
 
 def parse_ts(col: str) -> str:
+    """SQL for the strict ISO-8601 parse of ``col`` as a UTC timestamp."""
     return _PARSE_TS.format(c=col)
 
 
@@ -179,6 +180,7 @@ GROUP BY sku
 
 
 def null_counts(table: str, columns: list[str]) -> str:
+    """SQL counting nulls per column of ``table``."""
     parts = [f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_count "
              f"FROM {table}" for c in columns]
     return "\nUNION ALL\n".join(parts)
@@ -200,6 +202,7 @@ CLEANED_NULL_COUNTS = f"WITH c AS ({CLEAN_REVIEWS})\n" + null_counts("c", CLEANE
 
 
 def summary_stats(table: str, columns: list[str]) -> str:
+    """SQL of count, mean, sample deviation, min and max per column."""
     parts = [f"""SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n,
        avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS stddev,
        CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM {table}"""
@@ -296,6 +299,7 @@ _WS = ("chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||c
 
 
 def strip_ws(col: str) -> str:
+    """SQL stripping Python's whitespace set from both ends of ``col``."""
     return f"trim(coalesce({col}, ''), {_WS})"
 
 
@@ -427,6 +431,7 @@ FROM (
 
 
 def kept_pages(table: str, key: str) -> str:
+    """SQL of the pages kept by the crawler's stop rule."""
     return f"""
 SELECT * EXCLUDE (ok, kept) FROM (
   SELECT *, min(ok) OVER (PARTITION BY request_key ORDER BY page
@@ -441,6 +446,7 @@ WHERE kept = 1
 
 
 def capped_pages(table: str, key: str, max_rows: int = 1000) -> str:
+    """SQL of the kept pages under the row cap."""
     return f"""
 SELECT * FROM (
   SELECT *, CAST(coalesce(sum(n_items) OVER (PARTITION BY request_key ORDER BY page

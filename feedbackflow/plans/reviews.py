@@ -32,31 +32,38 @@ clean_reviews = cleaned_reviews
 
 
 def enrich_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw review joined to every product row of its SKU."""
     return cleaning.enrich_reviews(*_inputs(spark, source_dir))
 
 
 def dedupe_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One raw review per id, the first by the other columns."""
     reviews = read_table(spark, source_dir, "reviews")
     return cleaning.dedupe_by_key(reviews, ("review_id",))
 
 
 def fill_review_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The joined table with the cleaning defaults filled in."""
     return cleaning.fill_missing(enrich_reviews(spark, source_dir))
 
 
 def review_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows before, after and removed by deduplicating the joined table."""
     return profiling.duplicate_report(enrich_reviews(spark, source_dir), ("review_id",))
 
 
 def review_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed submission time and UTC calendar parts of every raw review."""
     return rv.review_date_parts(read_table(spark, source_dir, "reviews"))
 
 
 def normalized_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review rows per normalized reviewer name."""
     return rv.normalized_reviewers(read_table(spark, source_dir, "reviews"))
 
 
 def main_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Third category level of every raw product."""
     from feedbackflow.functions import main_category
     products = read_table(spark, source_dir, "products")
     return products.select("sku", "category_path",
@@ -64,54 +71,67 @@ def main_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct collectable SKUs of the raw products."""
     return rv.distinct_skus(read_table(spark, source_dir, "products"))
 
 
 def reviews_for_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw reviews of collected SKUs."""
     return rv.reviews_for_products(*_inputs(spark, source_dir))
 
 
 def orphan_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews of unknown products, per referenced SKU."""
     return rv.orphan_reviews(*_inputs(spark, source_dir))
 
 
 def duplicate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated SKUs with their distinct rows and prices."""
     return rv.duplicate_products(read_table(spark, source_dir, "products"))
 
 
 def conflicting_review_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ids landed with differing content."""
     return rv.conflicting_review_ids(read_table(spark, source_dir, "reviews"))
 
 
 def products_without_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that no review refers to."""
     return rv.products_without_reviews(*_inputs(spark, source_dir))
 
 
 def products_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls per column of the raw products."""
     return profiling.null_counts(read_table(spark, source_dir, "products"))
 
 
 def reviews_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls per column of the raw reviews."""
     return profiling.null_counts(read_table(spark, source_dir, "reviews"))
 
 
 def cleaned_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls per column of the cleaned table (filled columns show zero)."""
     return profiling.null_counts(cleaned_reviews(spark, source_dir))
 
 
 def review_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of raw ratings."""
     return profiling.summary_stats(read_table(spark, source_dir, "reviews"), ("review_rating",))
 
 
 def product_numeric_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary statistics of product average, review count and price."""
     return profiling.summary_stats(read_table(spark, source_dir, "products"), PRODUCT_NUMERIC)
 
 
 def category_path_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twenty most frequent raw category paths."""
     return profiling.most_frequent(read_table(spark, source_dir, "products"), "category_path")
 
 
 def review_rating_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twenty most frequent raw ratings."""
     return profiling.most_frequent(read_table(spark, source_dir, "reviews"), "review_rating")
 
 

@@ -29,6 +29,7 @@ def _stream_source(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1):
+    """A landed table as a file stream, ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(schemas.TABLES[name])
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(_stream_source(table_path(source_dir, name))))
@@ -36,6 +37,7 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch
 
 def stream_clean_reviews(spark: SparkSession, source_dir: str,
                          root: str | None = None) -> DataFrame:
+    """Stream the raw reviews into the cleaned table and return it."""
     table, ckpt = jobs.stream_paths(root or scratch_path(spark, "stream_clean_reviews"))
     products = read_table(spark, source_dir, "products")
     return jobs.clean_review_stream(spark, read_stream(spark, source_dir, "reviews"), products,
@@ -44,6 +46,7 @@ def stream_clean_reviews(spark: SparkSession, source_dir: str,
 
 def stream_daily_review_counts(spark: SparkSession, source_dir: str,
                                root: str | None = None) -> DataFrame:
+    """Stream the raw reviews into running counts per UTC day."""
     table, ckpt = jobs.stream_paths(root or scratch_path(spark, "stream_daily_review_counts"))
     updates = jobs.daily_review_updates(read_stream(spark, source_dir, "reviews"))
     run_to_changelog(updates, table, ckpt)
@@ -52,6 +55,7 @@ def stream_daily_review_counts(spark: SparkSession, source_dir: str,
 
 def stream_forum_comment_counts(spark: SparkSession, source_dir: str,
                                 root: str | None = None) -> DataFrame:
+    """Stream the landed comments into running counts per post."""
     table, ckpt = jobs.stream_paths(root or scratch_path(spark, "stream_forum_comment_counts"))
     updates = jobs.comment_count_updates(read_stream(spark, source_dir, "forum_comments"))
     run_to_changelog(updates, table, ckpt)

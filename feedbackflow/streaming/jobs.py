@@ -61,6 +61,7 @@ def daily_review_updates(review_stream: DataFrame) -> DataFrame:
 
 def current_daily_counts(spark: SparkSession, table_path: str,
                          updates_schema: T.StructType) -> DataFrame:
+    """Rows and distinct reviews per day as of the last committed batch."""
     log = read_changelog(spark, table_path, updates_schema)
     latest = log.groupBy("day", "review_id").agg(F.max("rows").alias("rows"))
     return latest.groupBy("day").agg(F.sum("rows").cast("long").alias("rows"),
@@ -75,6 +76,7 @@ def comment_count_updates(comment_stream: DataFrame) -> DataFrame:
 
 def current_comment_counts(spark: SparkSession, table_path: str,
                            updates_schema: T.StructType) -> DataFrame:
+    """Comments, stubs and latest comment time per post as of the last batch."""
     log = read_changelog(spark, table_path, updates_schema)
     latest = log.groupBy("submission_id", "is_stub", "id").agg(
         F.max("last_created_utc").alias("last_created_utc"))
