@@ -93,7 +93,7 @@ def listing_head(posts: DataFrame, n: int = 5, rank_col: str = "rank") -> DataFr
 
 
 def comment_levels(comments: DataFrame, max_depth: int = 10,
-                   materialize: bool = True) -> DataFrame:
+                   materialize: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Comments reachable from a top-level comment of the same post, with ``depth`` (top level
     is 1) and ``path``, the sibling positions from the top-level ancestor down.
 
@@ -103,13 +103,14 @@ def comment_levels(comments: DataFrame, max_depth: int = 10,
     once to the shared checkpoint folder, so the levels read it instead of re-running its
     lineage ``max_depth`` times.
     """
+    carry = list(carry)
     lean = comments.select(F.col("id").alias("comment_id"), "submission_id", "parent_id",
-                           "sibling_pos")
+                           "sibling_pos", *carry)
     if materialize:
         lean = pin(lean)
     level = lean.filter(F.col("parent_id").isNull()).select(
         "submission_id", "comment_id", "parent_id", F.lit(1).alias("depth"),
-        F.array("sibling_pos").alias("path"))
+        F.array("sibling_pos").alias("path"), *carry)
     replies = lean.filter(F.col("parent_id").isNotNull())
     levels = [level]
     for depth in range(2, max_depth + 1):
@@ -117,13 +118,14 @@ def comment_levels(comments: DataFrame, max_depth: int = 10,
                                F.col("path").alias("_parent_path"))
         level = replies.join(parents, ["submission_id", "parent_id"], "inner").select(
             "submission_id", "comment_id", "parent_id", F.lit(depth).alias("depth"),
-            F.concat("_parent_path", F.array("sibling_pos")).alias("path"))
+            F.concat("_parent_path", F.array("sibling_pos")).alias("path"), *carry)
         levels.append(level)
     return reduce(lambda a, b: a.unionByName(b), levels)
 
 
 def order_comment_tree(comments: DataFrame, max_depth: int = 10,
-                       limit: int | None = None, materialize: bool = True) -> DataFrame:
+                       limit: int | None = None, materialize: bool = True,
+                       carry: Sequence[str] = ()) -> DataFrame:
     """Breadth-first order of each post's comments: by depth, then by sibling path compared
     element by element. Adds 1-based ``position``.
 
@@ -133,17 +135,18 @@ def order_comment_tree(comments: DataFrame, max_depth: int = 10,
     range-partitioned rank, so a post holding most comments is spread over many tasks.
     """
     depth = max_depth if limit is None else min(max_depth, limit)
-    tree = comment_levels(comments, depth, materialize)
-    order = ["depth", "path", "comment_id"]
+    tree = comment_levels(comments, depth, materialize, carry)
+    order = ["depth", "path", "comment_id", *carry]
     if limit is not None:
         return first_per_group(tree, ["submission_id"], order, limit, rank_col="position")
     return rank_within_groups(tree, "submission_id", order, rank_col="position")
 
 
 def first_comments(comments: DataFrame, n: int = 10, max_depth: int = 10,
-                   materialize: bool = True) -> DataFrame:
+                   materialize: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """First ``n`` comments of each post in breadth-first order (not ranked by score)."""
-    return order_comment_tree(comments, max_depth, limit=n, materialize=materialize)
+    return order_comment_tree(comments, max_depth, limit=n, materialize=materialize,
+                              carry=carry)
 
 
 def clean_landed_comments(comments: DataFrame) -> DataFrame:
@@ -171,10 +174,16 @@ def first_comments_of(posts: DataFrame, comments: DataFrame, n: int) -> DataFram
         F.col("id").alias("submission_id"), "subreddit").distinct())
     # The selected posts' comments are read by every tree level and by the final join, so
     # they are pinned once; the tree then needs no second checkpoint.
-    theirs = pin(comments.join(kept.select("submission_id"), "submission_id", "left_semi"))
-    order = first_comments(theirs, n, materialize=False).select(
-        "submission_id", F.col("comment_id").alias("id"), "position")
-    full = theirs.join(order, ["submission_id", "id"], "inner")
+    # A row hash travels through the tree, so two landed versions of one comment id each keep
+    # their own position and content; such versions are ordered by body, then score.
+    theirs = comments.join(kept.select("submission_id"), "submission_id", "left_semi")
+    theirs = pin(theirs.withColumns({"_tie_body": F.col("body"), "_tie_score": F.col("score"),
+                                     "_row": F.xxhash64(*comments.columns)}))
+    carry = ["_tie_body", "_tie_score", "_row"]
+    order = first_comments(theirs, n, materialize=False, carry=carry).select(
+        "submission_id", F.col("comment_id").alias("id"), "_row", "position")
+    full = (theirs.join(order, ["submission_id", "id", "_row"], "inner")
+            .drop(*carry))
     return full.join(kept, "submission_id", "inner")
 
 

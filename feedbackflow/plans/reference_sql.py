@@ -560,6 +560,27 @@ ordered AS (
 )"""
 
 
+def _tree_rows(comments: str = "c") -> str:
+    """Breadth-first positions that keep each landed comment row's identity (``rid``); two
+    versions of one comment id are ordered by body, then score."""
+    return f"""cr AS (SELECT *, row_number() OVER () AS rid FROM {comments}),
+t(submission_id, comment_id, parent_id, depth, path, body, score, rid) AS (
+  SELECT submission_id, id, parent_id, 1, [sibling_pos], body, score, rid FROM cr
+  WHERE parent_id IS NULL
+  UNION ALL
+  SELECT x.submission_id, x.id, x.parent_id, t.depth + 1, list_append(t.path, x.sibling_pos),
+         x.body, x.score, x.rid
+  FROM cr x JOIN t ON x.parent_id = t.comment_id AND x.submission_id = t.submission_id
+  WHERE t.depth < 10
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY submission_id
+                               ORDER BY depth, path, comment_id, body ASC NULLS FIRST,
+                                        score ASC NULLS FIRST) AS position
+  FROM t
+)"""
+
+
 FIRST_COMMENTS_PER_POST = f"""
 WITH RECURSIVE c AS (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub),
 {_tree()}
@@ -632,12 +653,12 @@ INGEST_FORUM_TOP_COMMENTS = f"""
 WITH RECURSIVE kp AS (SELECT DISTINCT id, subreddit FROM ({_TOP_POSTS_3}) WHERE num_comments > 0),
 c AS (SELECT DISTINCT * FROM forum_comments
       WHERE NOT is_stub AND submission_id IN (SELECT id FROM kp)),
-{_tree()}
+{_tree_rows()}
 SELECT c.id AS comment_id, c.submission_id,
        CASE WHEN c.author IS NULL THEN '[deleted]' ELSE c.author.name END AS author,
        coalesce(c.body, '') AS body_raw, {strip_ws('c.body')} AS body_cleaned_basic,
        c.score, c.created_utc, kp.subreddit
-FROM ordered o JOIN c ON c.id = o.comment_id AND c.submission_id = o.submission_id
+FROM ordered o JOIN cr c ON c.rid = o.rid
 JOIN kp ON kp.id = c.submission_id
 WHERE o.position <= 10
 """
@@ -647,9 +668,9 @@ WITH RECURSIVE tp AS ({_TOP_POSTS_3}),
 kp AS (SELECT DISTINCT id, subreddit FROM tp WHERE num_comments > 0),
 c AS (SELECT DISTINCT * FROM forum_comments
       WHERE NOT is_stub AND submission_id IN (SELECT id FROM kp)),
-{_tree()},
+{_tree_rows()},
 kc AS (SELECT kp.subreddit, count(*) AS n FROM ordered o
-       JOIN c ON c.id = o.comment_id AND c.submission_id = o.submission_id
+       JOIN cr c ON c.rid = o.rid
        JOIN kp ON kp.id = c.submission_id WHERE o.position <= 10 GROUP BY kp.subreddit),
 ps AS (SELECT subreddit, count(*) AS posts, sum(num_comments) AS reported FROM tp
        GROUP BY subreddit),
@@ -668,11 +689,11 @@ WITH RECURSIVE hp AS (
   WHERE post_rank <= 5),
 c AS (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub
       AND submission_id IN (SELECT id FROM hp WHERE num_comments > 0)),
-{_tree()},
+{_tree_rows()},
 r AS (SELECT o.submission_id, o.position,
              CASE WHEN c.author IS NULL THEN '[deleted]' ELSE c.author.name END || ': ' ||
              substring(coalesce(c.body, ''), 1, 150) || '...' AS text
-      FROM ordered o JOIN c ON c.id = o.comment_id AND c.submission_id = o.submission_id
+      FROM ordered o JOIN cr c ON c.rid = o.rid
       WHERE o.position <= 2),
 pv AS (SELECT submission_id, max(CASE WHEN position = 1 THEN text END) AS comment_1,
               max(CASE WHEN position = 2 THEN text END) AS comment_2
@@ -787,9 +808,9 @@ WITH RECURSIVE np AS (
   WHERE rank <= 1000),
 c AS (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub
       AND submission_id IN (SELECT id FROM np WHERE num_comments > 0)),
-{_tree()},
+{_tree_rows()},
 kc AS (SELECT o.position, c.* FROM ordered o
-       JOIN c ON c.id = o.comment_id AND c.submission_id = o.submission_id
+       JOIN cr c ON c.rid = o.rid
        WHERE o.position <= 5)
 SELECT np.id AS post_id, np.created_utc AS post_created_utc,
        CASE WHEN np.author IS NULL THEN '[deleted]' ELSE np.author.name END AS post_author,
