@@ -35,3 +35,13 @@ def test_catalog_forum_and_cards_jobs(spark, small_dir):
     for name in ("posts_csv", "comments_csv", "newest_posts_csv", "newest_comments_csv"):
         assert os.path.isdir(os.path.join(out, name))
     cli.extract_cards_job(spark, small_dir, out)
+
+
+def test_stream_job_resumes_and_matches_batch(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="stream-job-")
+    cli.stream_clean_reviews_job(spark, small_dir, out)
+    cli.stream_clean_reviews_job(spark, small_dir, out)
+    written = spark.read.parquet(os.path.join(out, "reviews_cleaned.parquet"))
+    batch = reviews.clean_reviews(spark, small_dir)
+    assert sorted(map(tuple, written.collect()), key=str) == \
+        sorted(map(tuple, batch.select(*written.columns).collect()), key=str)
