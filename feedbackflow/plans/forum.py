@@ -89,12 +89,9 @@ def ingest_forum_top_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     return fo.flatten_posts(_top_listing_posts(spark, source_dir))
 
 
-_first_comments_of = fo.first_comments_of
-
-
 def ingest_forum_top_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     """First ten comments of each post kept by the top listings."""
-    first = _first_comments_of(_top_listing_posts(spark, source_dir),
+    first = fo.first_comments_of(_top_listing_posts(spark, source_dir),
                                _comments(spark, source_dir), TOP_COMMENTS_PER_POST)
     return fo.flatten_comments(first).select(
         "comment_id", "submission_id", "author", "body_raw", "body_cleaned_basic", "score",
@@ -121,7 +118,7 @@ def ingest_forum_newest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest posts of one community with their first five comments, without a community
     column; a post without kept comments gives one row with comment_rank 0."""
     posts = fo.newest_posts(_posts(spark, source_dir), NEWEST_COMMUNITY, NEWEST_POSTS)
-    first = _first_comments_of(posts, _comments(spark, source_dir), NEWEST_COMMENTS_PER_POST)
+    first = fo.first_comments_of(posts, _comments(spark, source_dir), NEWEST_COMMENTS_PER_POST)
     comment_cols = first.select(
         F.col("submission_id").alias("post_id"),
         F.col("position").cast("int").alias("comment_rank"),
@@ -144,7 +141,7 @@ def forum_hot_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     two comments rendered as 'author: body...'."""
     chosen = fo.filter_communities(_posts(spark, source_dir), (NEWEST_COMMUNITY,))
     head = fo.listing_head(chosen, PREVIEW_POSTS, rank_col="post_rank")
-    first = _first_comments_of(head, _comments(spark, source_dir), PREVIEW_COMMENTS)
+    first = fo.first_comments_of(head, _comments(spark, source_dir), PREVIEW_COMMENTS)
     rendered = first.select(
         "submission_id", "position",
         F.concat(author_name("author"), F.lit(": "),
