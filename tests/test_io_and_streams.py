@@ -127,3 +127,17 @@ def test_registered_streams_match_batch(spark, small_dir):
         F.count_distinct(F.when(F.col("is_stub"), F.col("id"))).alias("stubs"),
         F.max(F.when(~F.col("is_stub"), F.col("created_utc"))).alias("last_created_utc"))
     assert _sorted(counts.collect()) == _sorted(want.collect())
+
+
+def test_product_csv_with_quoted_commas_keeps_columns(spark):
+    from feedbackflow.sources import read_csv, write_csv
+    # Invented product rows; the name holds a comma and doubled quotes.
+    rows = [("101", ' Acme 55" TV, Black ', 4.5, 12, 499.99, "Store, Video, TVs, 4K", "u/101"),
+            ("007", "Plain", None, None, None, "", "u/7")]
+    df = spark.createDataFrame(rows, schemas.PRODUCTS)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "products")
+    write_csv(df, path)
+    back = read_csv(spark, path, schemas.PRODUCTS).collect()
+    got = {r.sku: r for r in back}
+    assert got["101"].name == ' Acme 55" TV, Black ' and got["101"].regular_price == 499.99
+    assert got["007"].category_path is None and got["007"].url == "u/7"
