@@ -173,10 +173,12 @@ def empty_to_null(df: DataFrame) -> DataFrame:
 
 
 def ingest_and_clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed pages straight into the cleaned review table ('' read as null)."""
-    products = empty_to_null(ingest_catalog_products(spark, source_dir))
-    reviews = empty_to_null(ingest_catalog_reviews(spark, source_dir))
-    return cleaning.clean_reviews(reviews, products)
+    """Landed pages straight into the cleaned review table ('' read as null). One ingestion
+    pass yields both raw tables, so the product pages are decoded once for both."""
+    products, reviews = cat.ingest_catalog(read_table(spark, source_dir, "product_responses"),
+                                           read_table(spark, source_dir, "review_responses"),
+                                           MAX_PRODUCT_ROWS)
+    return cleaning.clean_reviews(empty_to_null(reviews), empty_to_null(products))
 
 
 def category_sample(spark: SparkSession, source_dir: str) -> DataFrame:
