@@ -64,3 +64,10 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     many = sorted(map(tuple, reviews.clean_reviews(spark, small_dir).collect()), key=str)
     assert one == many
+
+
+def test_community_filters_reach_the_scan(spark, small_dir):
+    top = _plan(forum.ingest_forum_top_posts(spark, small_dir))
+    assert "PushedFilters: [In(subreddit," in top or "In(subreddit, [" in top
+    newest = _plan(forum.newest_posts(spark, small_dir))
+    assert "EqualTo(subreddit,DurableKit)" in newest
