@@ -63,12 +63,12 @@ def fit_sentiment(cleaned: DataFrame, text_cols: tuple[str, ...] = ("review_titl
 
 def apply_sentiment(cleaned: DataFrame, model: PipelineModel,
                     text_cols: tuple[str, ...] = ("review_title", "review_comment")) -> DataFrame:
-    """Every review with ``sentiment`` ('positive' or 'negative') and the positive
-    probability."""
+    """Every review, all its columns kept, with ``sentiment`` ('positive' or 'negative') and
+    the positive probability."""
     scored = model.transform(_text(cleaned, text_cols))
     p = vector_to_array("probability")[1]
     return scored.select(
-        "review_id", "product_sku", "review_rating",
+        *cleaned.columns,
         F.when(F.col("prediction") == 1.0, "positive").otherwise("negative").alias("sentiment"),
         p.alias("positive_probability"))
 
@@ -81,9 +81,8 @@ def _materialized(df: DataFrame) -> DataFrame:
 
 def review_sentiment(cleaned: DataFrame, **params) -> DataFrame:
     """Fit the sentiment model on the labeled reviews and score every review."""
-    lean = _materialized(cleaned.select("review_id", "product_sku", "review_rating",
-                                        "review_title", "review_comment"))
-    return apply_sentiment(lean, fit_sentiment(lean, **params))
+    pinned = _materialized(cleaned)
+    return apply_sentiment(pinned, fit_sentiment(pinned, **params))
 
 
 def topic_pipeline(k: int = 8, vocab_size: int = 2048, max_iter: int = 10,
