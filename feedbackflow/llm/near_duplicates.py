@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedbackflow.llm.components import connected_components
-from feedbackflow.llm.words import WordHashes, mix, odd_constants, shingle_hashes, texts_of
+from feedbackflow.llm.words import mix, odd_constants, shingle_hashes, texts_of
 from feedbackflow.session import pin
 
 COORDINATES = 200
@@ -72,11 +72,10 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cache = WordHashes()
     for batch in batches:
         sizes, keys, bits, bands = [], [], [], []
         for text in texts_of(batch):
-            shingles = shingle_hashes(text, cache)
+            shingles = shingle_hashes(text)
             sizes.append(len(shingles))
             if not len(shingles):
                 keys.append(None), bits.append(None), bands.append(None)
@@ -107,13 +106,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between each pivot and the members that follow it."""
-    open_up, cache = zstandard.ZstdDecompressor(), WordHashes()
+    open_up = zstandard.ZstdDecompressor()
     pivot, pivot_set = None, None
     for batch in batches:
         found = []
         for b, a, packed in zip(batch.column("pivot").to_pylist(), batch.column("member").to_pylist(),
                                 batch.column("packed"), strict=True):
-            own = shingle_hashes(open_up.decompress(packed.as_py()), cache)
+            own = shingle_hashes(open_up.decompress(packed.as_py()))
             if a is None:
                 pivot, pivot_set = b, own
                 continue
