@@ -10,7 +10,7 @@
 3. Candidates are confirmed on their full shingle sets, and links joined to components.
 
 A band's bucket can hold a great many sets, so its pairs aren't listed. Each set is first compared
-with the most alike of the ends of its buckets, which joins nearly all of a group. Only the sets
+with the most alike of two random members of each of its buckets, which joins nearly all of a group. Only the sets
 that are then outside their bucket's largest component are compared with the bucket's other
 components; no further pair can change the result.
 """
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedbackflow.llm.components import connected_components
@@ -32,13 +32,14 @@ from feedbackflow.session import pin
 COORDINATES = 200
 BANDS, BAND_ROWS = 40, 5
 LEAST_PERCENT = 75
-FIRST_PARTNERS = 3
+FIRST_PARTNERS = 4
 MEMBERS_A_TASK = 256
 VALUES_AT_ONCE = 2048
 
 # One bit of 192 coordinates. Sets that are 75 % alike differ in 24 bits on average, with a
-# standard deviation of 4.6; a difference above 56 (7 deviations) rules a pair out.
-SAMPLED_BITS, MOST_DIFFERENT_BITS = 192, 56
+# standard deviation of 4.6. A difference above 46, whose chance is one in a million, rules a pair
+# out.
+SAMPLED_BITS, MOST_DIFFERENT_BITS = 192, 46
 
 _ROUNDS = odd_constants(2 * COORDINATES, 11)
 _BAND_MULTIPLIERS = odd_constants(BAND_ROWS, 13)
@@ -155,9 +156,10 @@ def _differing_bits(x: str, y: str) -> Column:
 def _links(sets: DataFrame, documents: DataFrame) -> DataFrame:
     """Links between distinct sets that connect all sets that any chain of links connects."""
     bands = sets.select("rep", "bits", F.explode("bands").alias("bucket"))
-    ends = F.struct("rep", "bits")
-    shared = (bands.groupBy("bucket").agg(F.min(ends).alias("first"), F.max(ends).alias("last"))
-              .filter("first.rep < last.rep"))
+    # Two members of each bucket, other ones in each bucket that the same sets share.
+    drawn = F.struct(F.xxhash64("rep", "bucket").alias("draw"), "rep", "bits")
+    shared = (bands.groupBy("bucket").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last"))
+              .filter("first.rep <> last.rep"))
     crowded = pin(bands.join(shared, "bucket"))
     near = crowded.select("rep", "bits", F.explode(F.array("first", "last")).alias("end")).select(
         "rep", F.col("end.rep").alias("partner"), _differing_bits("bits", "end.bits").alias("far"))
@@ -170,28 +172,52 @@ def _links(sets: DataFrame, documents: DataFrame) -> DataFrame:
     involved = crowded.select(F.col("rep").alias("id")).distinct()
     texts = pin(packed.join(involved, "id", "left_semi"))
     links = _confirmed(first, texts)
-    return links.unionByName(_confirmed(_undecided(crowded, links), texts))
+    return links.unionByName(_confirmed(_undecided(crowded, links, texts), texts))
 
 
-def _undecided(crowded: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that share a bucket and may be alike, though no link connects them yet."""
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_up = zstandard.ZstdDecompressor()
+    for batch in batches:
+        found = [shingle_hashes(open_up.decompress(x.as_py())).view(np.int64)
+                 for x in batch.column("packed")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+
+
+def _undecided(crowded: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that share a bucket's sets and may be alike, though no link connects them yet.
+
+    If all sets order their shingles in one way, here the rarest first, a pair's first common
+    shingle tells how many more it can have at most. Pairs for which that is too few are left out,
+    which is exact and leaves little more than the true links.
+    """
     labels = connected_components(links)
-    members = pin(crowded.select("bucket", "rep", "bits")
-                  .join(labels, F.col("rep") == F.col("node"), "left")
-                  .select("bucket", "rep", "bits", F.coalesce("component", "rep").alias("component")))
+    members = pin(crowded.select("bucket", "rep").join(labels, F.col("rep") == F.col("node"), "left")
+                  .select("bucket", "rep", F.coalesce("component", "rep").alias("component")))
     largest = (members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"),
                                       F.count("*").alias("components"))
                .filter("components > 1").select("bucket", F.col("main.component").alias("main")))
-    open_members = members.join(largest, "bucket")
-    outside = open_members.filter("component <> main").select(
-        "bucket", F.col("rep").alias("b"), F.col("bits").alias("b_bits"),
-        F.col("component").alias("b_component"))
-    return (open_members.join(outside, "bucket")
-            .filter((F.col("component") != F.col("b_component"))
-                    & ((F.col("component") == F.col("main")) | (F.col("rep") < F.col("b")))
-                    & (_differing_bits("bits", "b_bits") <= MOST_DIFFERENT_BITS))
-            .select(F.col("rep").alias("a"), "b").distinct())
+    sets = members.join(largest, "bucket").groupBy(F.col("rep").alias("id")).agg(
+        F.first("component").alias("component"),
+        F.max(F.col("component") != F.col("main")).alias("outside"))
+    shingles = pin(texts.join(sets.select("id"), "id").mapInArrow(
+        _shingles, "id long, shingles array<long>").select(
+        "id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
+    shared = shingles.join(common, "shingle")
+    # A set's own shingles come first; ``place`` counts from 1.
+    own = shared.groupBy("id").agg((F.first("n") - F.count("*")).alias("own"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("sets", "shingle")) + F.col("own")
+    front = pin(shared.join(own, "id").withColumn("place", place)
+                .filter(f"100 * (n - place + 1) >= {LEAST_PERCENT} * n")
+                .join(sets, "id").select("shingle", "id", "component", "outside", "n", "place"))
+    x, y = front.alias("x"), front.filter("outside").alias("y")
+    most = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) + 1
+    return (x.join(y, F.expr("x.shingle = y.shingle AND x.component <> y.component "
+                             "AND (x.id < y.id OR NOT x.outside)")
+                   & (most * (100 + LEAST_PERCENT) >= F.expr("x.n + y.n") * LEAST_PERCENT))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id",
