@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedbackflow.llm.components import connected_components
+from feedbackflow.llm.packed import pack_texts, unpacked
 from feedbackflow.llm.words import mix, odd_constants, shingle_hashes, texts_of
 from feedbackflow.session import pin
 
@@ -96,24 +96,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_shingles", "set_key", "bits", "bands"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress texts before they are shuffled."""
-    press = zstandard.ZstdCompressor(level=1)
-    for batch in batches:
-        packed = [press.compress(t or b"") for t in texts_of(batch)]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())],
-                                         ["id", "packed"])
-
-
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between each pivot and the members that follow it."""
-    open_up = zstandard.ZstdDecompressor()
     pivot, pivot_set = None, None
     for batch in batches:
         found = []
-        for b, a, packed in zip(batch.column("pivot").to_pylist(), batch.column("member").to_pylist(),
-                                batch.column("packed"), strict=True):
-            own = shingle_hashes(open_up.decompress(packed.as_py()))
+        for b, a, text in zip(batch.column("pivot").to_pylist(), batch.column("member").to_pylist(),
+                              unpacked(batch), strict=True):
+            own = shingle_hashes(text)
             if a is None:
                 pivot, pivot_set = b, own
                 continue
@@ -168,18 +158,15 @@ def _links(sets: DataFrame, documents: DataFrame) -> DataFrame:
              .groupBy("rep").agg(F.array_sort(F.collect_set(F.struct("far", "partner"))).alias("all"))
              .select(F.col("rep").alias("a"),
                      F.explode(F.slice("all", 1, FIRST_PARTNERS)["partner"]).alias("b")))
-    packed = documents.mapInArrow(_pack, "id long, packed binary")
     involved = crowded.select(F.col("rep").alias("id")).distinct()
-    texts = pin(packed.join(involved, "id", "left_semi"))
+    texts = pin(pack_texts(documents).join(involved, "id", "left_semi"))
     links = _confirmed(first, texts)
     return links.unionByName(_confirmed(_undecided(crowded, links, texts), texts))
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    open_up = zstandard.ZstdDecompressor()
     for batch in batches:
-        found = [shingle_hashes(open_up.decompress(x.as_py())).view(np.int64)
-                 for x in batch.column("packed")]
+        found = [shingle_hashes(text).view(np.int64) for text in unpacked(batch)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 

@@ -39,7 +39,7 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
 @functools.lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     out = []
     for base in (_BASE, _BASE_INVERSE):
@@ -52,7 +52,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def _block_hashes(block: np.ndarray) -> np.ndarray:
     edges = np.flatnonzero(np.diff(_SPACES[block], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << max(16, int(len(block)).bit_length()))
+    power, inverse = powers(1 << max(16, int(len(block)).bit_length()))
     sums = np.zeros(len(block) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[block] * power[: len(block)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
