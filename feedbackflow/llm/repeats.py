@@ -18,9 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from feedbackflow.llm.packed import pack_texts, unpacked
 from feedbackflow.llm.words import mix, odd_constants, powers, texts_of
@@ -269,6 +271,12 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id",
     ).withColumnRenamed("id", id_column)
 
 
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Text of the bytes left, without characters that a cut went through."""
+    return kept.map(lambda b: b.decode("utf-8", "ignore"))
+
+
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document, as counts and a digest."""
     left = remove_repeats(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,7 +167,7 @@ def score_documents(documents: DataFrame, model: Model, text_column: str = "text
     parts, constant = model.parts, model.constant
 
     @F.pandas_udf("double")
-    def score(texts):
+    def score(texts: pd.Series) -> pd.Series:
         own = Model(parts, constant)
         return texts.map(lambda t: own.score(t.encode() if t else None))
 
