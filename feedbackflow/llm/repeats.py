@@ -190,8 +190,22 @@ def _repeated_spans(strings: list[bytes], ids: np.ndarray, starts: np.ndarray) -
         found_sizes.append(np.full(later.sum(), length))
     empty = [np.empty(0, np.int64)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(x or empty)) for x in (found_ids, found_starts, found_sizes)],
-        ["id", "start", "size"])
+        [pa.array(x) for x in _united(*(np.concatenate(x or empty) for x in (
+            found_ids, found_starts, found_sizes)))], ["id", "start", "size"])
+
+
+def _united(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same places with overlapping and touching spans of a document made one."""
+    if not len(ids):
+        return ids, starts, sizes
+    order = np.lexsort((starts, ids))
+    ids, starts, ends = ids[order], starts[order], (starts + sizes)[order]
+    # Documents laid end to end, so that one running maximum serves all.
+    shift = np.cumsum(np.diff(ids, prepend=ids[0]) != 0) * (ends.max() + 1)
+    reach = np.maximum.accumulate(ends + shift)
+    first = np.flatnonzero(np.concatenate([[True], (starts + shift)[1:] > reach[:-1]]))
+    last = np.append(first[1:], len(ids)) - 1
+    return ids[first], starts[first], (reach - shift)[last] - starts[first]
 
 
 def _scan_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
