@@ -1,7 +1,8 @@
 """Deal rows into shards that all carry the same mixture of sources.
 
 Rows of each source are put in a seeded random order. A row at place r of the n rows of its source
-gets the fraction (r + 1/2) / n, and all rows are sorted by it, which interleaves the sources in
+gets the fraction (r + u) / n, where u lies between 0 and 1 and differs by source, so that sources of
+one size don't all come at once. All rows are sorted by it, which interleaves the sources in
 proportion to their sizes. Cutting that order into equal parts gives shards whose row counts
 differ by one at most and whose shares of each source match the whole table's.
 """
@@ -56,10 +57,12 @@ def interleave(rows: DataFrame, id_column: str, source_column: str, shards: int
               / F.lit(float(2**53)))
     keyed = rows.withColumns({"_source": F.col(source_column), "_chance": chance})
     ranked = _place(keyed, ["_source"], "_chance", [id_column], slices)
-    sizes = (rows.groupBy(F.col(source_column).alias("_of")).agg(F.count("*").alias("_size")))
+    sizes = rows.groupBy(F.col(source_column).alias("_of")).agg(F.count("*").alias("_size"))
+    start = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_source")), 11)
+             / F.lit(float(2**53)))
     fractions = pin(
         ranked.join(sizes, F.col("_source").eqNullSafe(F.col("_of")))
-        .withColumn("_fraction", (F.col("_place") + 0.5) / F.col("_size"))
+        .withColumn("_fraction", (F.col("_place") + start) / F.col("_size"))
         .drop("_place", "_of", "_size"))
     ordered = _place(fractions.withColumn("_all", F.lit(0)), ["_all"], "_fraction",
                      ["_chance", id_column], slices)
