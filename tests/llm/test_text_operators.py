@@ -191,7 +191,8 @@ def test_shards_are_even_and_keep_the_mixture(spark, nothing):
     assert len(found) == len(sources) and sizes.max() - sizes.min() <= 1 and len(sizes) == 8
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in found.groupby("shard"))
     hot = found[found.source == "hot"].groupby("shard").size()
-    assert hot.max() - hot.min() <= 3  # of about 88
+    # Each of the 11 sources can move a cut by one row.
+    assert hot.max() - hot.min() <= 11
     again = interleave(rows.repartition(7), "doc_id", "source", shards=8, slices=3).toPandas()
     assert dict(zip(found.doc_id, found.shard)) == dict(zip(again.doc_id, again.shard))
     assert interleave(nothing, "doc_id", "text").count() == 0
