@@ -49,8 +49,7 @@ def clean_reviews_job(spark: SparkSession, reviews: DataFrame, products: DataFra
     write_parquet(cleaned, parquet_path)
     written = spark.read.schema(schemas.REVIEWS_CLEANED).parquet(parquet_path)
     write_cleaned_csv(written, csv_path)
-    keys = cleaning.enrich_reviews(reviews, products).select("review_id")
-    rows_before = keys.count()
+    rows_before = cleaning.duplicate_report(reviews, products).first()["rows_before"]
     rows_after = written.count()
     return {"rows_before": rows_before, "rows_after": rows_after,
             "rows_removed": rows_before - rows_after, "parquet": parquet_path, "csv": csv_path}

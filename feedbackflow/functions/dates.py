@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
-_TIME = r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+_TIME = r"\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}:\d{2})"
 
 
@@ -17,9 +17,9 @@ def parse_timestamp(c: Column | str) -> Column:
     """
     s = F.col(c) if isinstance(c, str) else c
     with_zone = (
-        F.when(s.rlike(f"^{_DATE}$"), F.concat(s, F.lit("T00:00:00Z")))
-        .when(s.rlike(f"^{_DATE}T{_TIME}$"), F.concat(s, F.lit("Z")))
-        .when(s.rlike(f"^{_DATE}T{_TIME}{_ZONE}$"), s)
+        F.when(s.rlike(rf"^{_DATE}\z"), F.concat(s, F.lit("T00:00:00Z")))
+        .when(s.rlike(rf"^{_DATE}T{_TIME}\z"), F.concat(s, F.lit("Z")))
+        .when(s.rlike(rf"^{_DATE}T{_TIME}{_ZONE}\z"), s)
     )
     return F.try_to_timestamp(with_zone)
 

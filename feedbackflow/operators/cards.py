@@ -62,11 +62,13 @@ class CardScanner(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.pending: list[str] = []
         self.stack: list[_Element] = []
         self.cards: list[_Card] = []
         self.open_cards: list[tuple[_Card, _Element]] = []
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         attrs = dict(attrs)
         cls = attrs.get("class")
         el = _Element(tag)
@@ -95,6 +97,7 @@ class CardScanner(HTMLParser):
             self._close(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
+        self._end_text()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 self._close(i)
@@ -107,7 +110,20 @@ class CardScanner(HTMLParser):
         self.open_cards = [(c, e) for c, e in self.open_cards if id(e) not in ids]
 
     def handle_data(self, data):
-        s = data.strip()
+        # The parser can deliver one text in pieces, such as around a literal "<".
+        self.pending.append(data)
+
+    def handle_comment(self, data):
+        self._end_text()
+
+    def parse_marked_section(self, i, report=1):
+        """Skip a declaration such as ``<![if x]>``, which the parser would fail on."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
+    def _end_text(self):
+        s = "".join(self.pending).strip()
+        self.pending.clear()
         if not s:
             return
         for el in self.stack:
@@ -125,11 +141,9 @@ def scan_page(html: str | None) -> list[tuple]:
     if not html:
         return []
     scanner = CardScanner()
-    try:
-        scanner.feed(html)
-        scanner.close()
-    except Exception:
-        pass
+    scanner.feed(html)
+    scanner.close()
+    scanner._end_text()
     return [(c.pos, c.class_attr, _text(c.title), _text(c.span_price), _text(c.div_price),
              c.title is not None, c.span_price is not None, c.div_price is not None)
             for c in scanner.cards]

@@ -116,12 +116,34 @@ def normalize_reviews(filled: DataFrame) -> DataFrame:
 
 
 def clean_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Flagship cleaning job as one plan: join, deduplicate by review id (ordered by the joined
-    columns), fill, normalize text, derive category, length and UTC date parts."""
-    joined = enrich_reviews(reviews, products)
-    deduped = dedupe_by_key(joined, ("review_id",), [c for c in ENRICHED_COLUMNS
-                                                     if c != "review_id"])
-    return normalize_reviews(fill_missing(deduped))
+    """Flagship cleaning job as one plan: deduplicate reviews by review id and products by SKU,
+    join, fill, normalize text, derive category, length and UTC date parts.
+
+    The joined columns rank review columns first, so this keeps the same rows as deduplicating the
+    joined table, without building a row for each pair of a repeated SKU."""
+    return normalize_reviews(fill_missing(enrich_reviews(
+        dedupe_by_key(reviews, ("review_id",), _ranked(reviews)),
+        dedupe_by_key(products, ("sku",), _ranked(products)))))
+
+
+def _ranked(df: DataFrame) -> list[str]:
+    """Columns of one side in the order in which the joined table ranks repeated rows."""
+    return [c for c in ENRICHED_COLUMNS if c in df.columns]
+
+
+def duplicate_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """``rows_before, rows_after, rows_removed`` of deduplicating the joined table by review id,
+    counted per SKU without building its rows."""
+    matches = products.groupBy("sku").agg(F.count(F.lit(1)).alias("matches"))
+    per_sku = reviews.groupBy("product_sku").agg(F.count(F.lit(1)).alias("reviews"))
+    before = per_sku.join(matches, per_sku["product_sku"] == matches["sku"], "left").agg(
+        F.coalesce(F.sum(F.col("reviews") * F.coalesce("matches", F.lit(1))), F.lit(0))
+        .cast("long").alias("rows_before"), F.lit(0).cast("long").alias("rows_after"))
+    after = reviews.select("review_id").distinct().agg(
+        F.lit(0).cast("long").alias("rows_before"), F.count(F.lit(1)).alias("rows_after"))
+    return before.unionByName(after).agg(
+        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after")
+    ).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
 def upsert_cleaned(existing: DataFrame, updates: DataFrame, key: str = "review_id") -> DataFrame:

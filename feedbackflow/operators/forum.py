@@ -45,8 +45,10 @@ def flatten_posts(posts: DataFrame, with_community: bool = True) -> DataFrame:
 
 
 def post_communities(posts: DataFrame) -> DataFrame:
-    """Distinct ``(submission_id, subreddit)`` pairs to tag comments with their community."""
-    return posts.select(F.col("id").alias("submission_id"), "subreddit").distinct()
+    """``submission_id`` and ``subreddit`` of every post id, to tag comments with their community.
+    A post id found in several communities gets the smallest name, so no comment is repeated."""
+    return posts.groupBy(F.col("id").alias("submission_id")).agg(
+        F.min("subreddit").alias("subreddit"))
 
 
 def flatten_comments(comments: DataFrame, communities: DataFrame | None = None) -> DataFrame:
@@ -114,8 +116,9 @@ def comment_levels(comments: DataFrame, max_depth: int = 10,
     replies = lean.filter(F.col("parent_id").isNotNull())
     levels = [level]
     for depth in range(2, max_depth + 1):
-        parents = level.select("submission_id", F.col("comment_id").alias("parent_id"),
-                               F.col("path").alias("_parent_path"))
+        # A parent landed in several versions lends its replies one path, the smallest.
+        parents = level.groupBy("submission_id", F.col("comment_id").alias("parent_id")).agg(
+            F.min("path").alias("_parent_path"))
         level = replies.join(parents, ["submission_id", "parent_id"], "inner").select(
             "submission_id", "comment_id", "parent_id", F.lit(depth).alias("depth"),
             F.concat("_parent_path", F.array("sibling_pos")).alias("path"), *carry)
@@ -134,7 +137,7 @@ def order_comment_tree(comments: DataFrame, max_depth: int = 10,
     ``limit`` rows per task before the shuffle. Without it every comment is ranked with a
     range-partitioned rank, so a post holding most comments is spread over many tasks.
     """
-    depth = max_depth if limit is None else min(max_depth, limit)
+    depth = max_depth if limit is None else limit
     tree = comment_levels(comments, depth, materialize, carry)
     order = ["depth", "path", "comment_id", *carry]
     if limit is not None:

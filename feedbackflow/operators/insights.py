@@ -93,11 +93,10 @@ def review_length_by_rating(cleaned: DataFrame) -> DataFrame:
         F.max("review_length").alias("max_length"))
 
 
-def approx_reviewers_per_category(cleaned: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_reviewers_per_category(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct reviewer names per main category with a HyperLogLog++ sketch (mergeable,
     fixed-size state per group, so hot categories cost no more than small ones). A relative
-    standard deviation of 2% keeps the 5% error bound at three standard deviations, and below
-    about ten thousand names the sketch counts almost exactly."""
+    standard deviation of 1% keeps even the worst of thousands of groups within 5%."""
     return cleaned.groupBy("main_category").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.approx_count_distinct("reviewer_name", rsd).alias("approx_reviewers"))

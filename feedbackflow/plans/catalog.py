@@ -144,12 +144,7 @@ def product_ingest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("n_items").cast("long").alias("rows_collected"),
         F.max(F.when(F.col("page") == 1, F.col("stated_total"))).cast("long")
         .alias("reported_total"))
-    requests = responses.select("request_key").distinct()
-    out = requests.join(per_request, "request_key", "left")
-    return out.select("request_key",
-                      F.coalesce("pages_kept", F.lit(0)).cast("long").alias("pages_kept"),
-                      F.coalesce("rows_collected", F.lit(0)).cast("long").alias("rows_collected"),
-                      "reported_total")
+    return per_request.select("request_key", "pages_kept", "rows_collected", "reported_total")
 
 
 def ingest_catalog_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ top-listing and newest-posts collections, previews and community reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedbackflow.functions import author_name, snippet, strip_text
@@ -178,15 +178,26 @@ def top_forum_authors(spark: SparkSession, source_dir: str, n: int = 10) -> Data
     return ranked.select("subreddit", F.col("rank").cast("int"), "author", "posts", "comments")
 
 
+def median_scores(posts: DataFrame) -> DataFrame:
+    """Lower median score per community, from counts per score instead of all scores; null where
+    no post has a score."""
+    counts = posts.groupBy("subreddit", "score").agg(F.count("score").alias("n"))
+    by_community = Window.partitionBy("subreddit")
+    ranked = counts.withColumns({
+        "upto": F.sum("n").over(by_community.orderBy("score")),
+        "all": F.sum("n").over(by_community)})
+    half = F.when((F.col("n") > 0) & (2 * F.col("upto") >= F.col("all")), F.col("score"))
+    return ranked.groupBy("subreddit").agg(F.min(half).cast("long").alias("median_score"))
+
+
 def community_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per community: posts, text posts, score mean and median, counters, comments."""
     posts = _posts(spark, source_dir)
-    per_posts = posts.groupBy("subreddit").agg(
+    per_posts = posts.join(median_scores(posts), "subreddit").groupBy("subreddit").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(F.col("selftext").isNotNull() & (F.col("selftext") != "")).alias("text_posts"),
         F.avg("score").alias("avg_score"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY score)").cast("long")
-        .alias("median_score"),
+        F.first("median_score").alias("median_score"),
         F.sum("num_comments").cast("long").alias("reported_comments"),
         F.count_if(F.col("author").isNull()).alias("deleted_authors"))
     landed = _attached_comments(spark, source_dir).groupBy("subreddit").agg(
@@ -224,7 +235,7 @@ def approx_commenters_per_community(spark: SparkSession, source_dir: str) -> Dat
     attached = _attached_comments(spark, source_dir)
     return attached.groupBy("subreddit").agg(
         F.count_distinct("id").alias("comments"),
-        F.approx_count_distinct(author_name("author"), 0.02).alias("approx_authors"))
+        F.approx_count_distinct(author_name("author"), 0.01).alias("approx_authors"))
 
 
 __all__ = [

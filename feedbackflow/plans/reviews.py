@@ -49,7 +49,7 @@ def fill_review_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows before, after and removed by deduplicating the joined table."""
-    return profiling.duplicate_report(enrich_reviews(spark, source_dir), ("review_id",))
+    return cleaning.duplicate_report(*_inputs(spark, source_dir))
 
 
 def review_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:

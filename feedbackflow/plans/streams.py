@@ -28,11 +28,12 @@ def _stream_source(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1):
-    """A landed table as a file stream, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schemas.TABLES[name])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(_stream_source(table_path(source_dir, name))))
+def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None):
+    """A landed table as a file stream; a micro-batch takes all new files, or ``files_per_batch``."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return (reader.parquet(_stream_source(table_path(source_dir, name))))
 
 
 def stream_clean_reviews(spark: SparkSession, source_dir: str,
