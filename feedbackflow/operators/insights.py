@@ -43,6 +43,25 @@ def monthly_review_trend(cleaned: DataFrame) -> DataFrame:
         F.when(rated > 0, five / rated).alias("share_5_star"))
 
 
+def category_price_trend(cleaned: DataFrame) -> DataFrame:
+    """Per main category and month: reviews, those with a listed price, and its mean over them. A
+    price of 0.0 stands for a missing one."""
+    priced = F.col("regular_price") != 0.0
+    return cleaned.groupBy("main_category", "review_year", "review_month").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(priced).alias("priced"),
+        F.avg(F.when(priced, F.col("regular_price"))).alias("avg_price"))
+
+
+def review_language_mix(cleaned: DataFrame) -> DataFrame:
+    """Per main category: comments that aren't empty, and how many hold non-ASCII characters."""
+    comment = F.col("review_comment")
+    out = cleaned.groupBy("main_category").agg(
+        F.count_if(comment != "").alias("comments"),
+        F.count_if(F.octet_length(comment) > F.length(comment)).alias("non_ascii"))
+    return out.withColumn("non_ascii_share", F.when(
+        F.col("comments") > 0, F.col("non_ascii") / F.col("comments")))
+
+
 def weekday_review_profile(cleaned: DataFrame) -> DataFrame:
     """Per day of week: reviews, mean rating and mean review length."""
     return cleaned.groupBy("review_day_of_week").agg(

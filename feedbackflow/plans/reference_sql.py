@@ -261,6 +261,21 @@ SELECT review_day_of_week, CAST(count(*) AS BIGINT) AS reviews,
 FROM c GROUP BY review_day_of_week
 """
 
+CATEGORY_PRICE_TREND = _OVER_CLEANED + """
+SELECT main_category, review_year, review_month, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(*) FILTER (regular_price <> 0.0) AS BIGINT) AS priced,
+       avg(regular_price) FILTER (regular_price <> 0.0) AS avg_price
+FROM c GROUP BY main_category, review_year, review_month
+"""
+
+REVIEW_LANGUAGE_MIX = _OVER_CLEANED + """
+SELECT main_category, CAST(count(*) FILTER (review_comment <> '') AS BIGINT) AS comments,
+       CAST(count(*) FILTER (strlen(review_comment) > length(review_comment)) AS BIGINT) AS non_ascii,
+       count(*) FILTER (strlen(review_comment) > length(review_comment))
+           / nullif(count(*) FILTER (review_comment <> ''), 0) AS non_ascii_share
+FROM c GROUP BY main_category
+"""
+
 PRODUCT_RATING_GAP = _OVER_CLEANED + """
 SELECT product_sku, max(customer_review_average) AS stated_average,
        max(customer_review_count) AS stated_count, CAST(count(*) AS BIGINT) AS collected,
@@ -393,6 +408,8 @@ QUERIES = {
     "top_reviewed_products": TOP_REVIEWED_PRODUCTS,
     "category_rating_summary": CATEGORY_RATING_SUMMARY,
     "monthly_review_trend": MONTHLY_REVIEW_TREND,
+    "category_price_trend": CATEGORY_PRICE_TREND,
+    "review_language_mix": REVIEW_LANGUAGE_MIX,
     "weekday_review_profile": WEEKDAY_REVIEW_PROFILE,
     "product_rating_gap": PRODUCT_RATING_GAP,
     "top_reviewers": TOP_REVIEWERS,

@@ -159,6 +159,8 @@ def _over_cleaned(fn):
 
 top_reviewed_products = _over_cleaned(insights.top_reviewed_products)
 category_rating_summary = _over_cleaned(insights.category_rating_summary)
+category_price_trend = _over_cleaned(insights.category_price_trend)
+review_language_mix = _over_cleaned(insights.review_language_mix)
 monthly_review_trend = _over_cleaned(insights.monthly_review_trend)
 weekday_review_profile = _over_cleaned(insights.weekday_review_profile)
 product_rating_gap = _over_cleaned(insights.product_rating_gap)
@@ -195,6 +197,8 @@ __all__ = [
     "export_cleaned_csv",
     "top_reviewed_products",
     "category_rating_summary",
+    "category_price_trend",
+    "review_language_mix",
     "monthly_review_trend",
     "weekday_review_profile",
     "product_rating_gap",
