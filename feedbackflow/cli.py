@@ -5,6 +5,8 @@
     python -m feedbackflow.cli ingest-forum    --source DIR --out DIR
     python -m feedbackflow.cli extract-cards   --source DIR --out DIR
     python -m feedbackflow.cli stream-clean-reviews --source DIR --out DIR
+    python -m feedbackflow.cli refresh-reviews --source DIR --out DIR
+    python -m feedbackflow.cli build-dashboard --source DIR --out DIR
 
 ``--source`` holds the landed tables (``<name>.parquet``); outputs are overwritten, so a rerun
 after a stop rebuilds the same files. Set ``spark.checkpoint.dir`` to shared storage on a
@@ -26,7 +28,9 @@ from feedbackflow.operators import catalog as cat
 from feedbackflow.operators import cleaning
 from feedbackflow.operators.reviews import distinct_skus
 from feedbackflow.plans import catalog as catalog_jobs
+from feedbackflow.plans import enrichment as enrichment_jobs
 from feedbackflow.plans import forum as forum_jobs
+from feedbackflow.plans.reviews import refresh_cleaned_reviews
 from feedbackflow.session import build_session
 from feedbackflow.sources import (
     read_cleaned_csv,
@@ -91,13 +95,10 @@ def ingest_forum_job(spark: SparkSession, source_dir: str, out_dir: str) -> dict
               os.path.join(out_dir, "posts_csv"))
     write_csv(forum_jobs.ingest_forum_top_comments(spark, source_dir),
               os.path.join(out_dir, "comments_csv"))
-    newest = forum_jobs.ingest_forum_newest(spark, source_dir)
-    write_csv(newest.select("post_id", "post_created_utc", "post_author",
-                            "post_selftext_cleaned").distinct(),
+    write_csv(forum_jobs.ingest_forum_newest_posts(spark, source_dir),
               os.path.join(out_dir, "newest_posts_csv"))
-    write_csv(newest.filter(F.col("comment_rank") > 0).drop(
-        "post_created_utc", "post_author", "post_selftext_cleaned"),
-        os.path.join(out_dir, "newest_comments_csv"))
+    write_csv(forum_jobs.ingest_forum_newest_comments(spark, source_dir),
+              os.path.join(out_dir, "newest_comments_csv"))
     return {"out": out_dir}
 
 
@@ -117,11 +118,41 @@ def stream_clean_reviews_job(spark: SparkSession, source_dir: str, out_dir: str)
     return {"out": out_dir}
 
 
+def refresh_reviews_job(spark: SparkSession, source_dir: str, out_dir: str) -> dict:
+    """Write the cleaned table with all landed changes in place of the stored one, and changes that
+    name no review to a quarantine table. Both come from landed tables alone, so a rerun after a
+    stop gives the same result."""
+    write_parquet(cleaning.unusable_changes(read_table(spark, source_dir, "review_changes")),
+                  os.path.join(out_dir, "review_changes_quarantine.parquet"))
+    write_parquet(refresh_cleaned_reviews(spark, source_dir),
+                  os.path.join(out_dir, "reviews_cleaned.parquet"))
+    return {"out": out_dir}
+
+
+def dashboard_job(spark: SparkSession, source_dir: str, out_dir: str) -> dict:
+    """Write the feedback, products and calendar tables, and check that every SKU and day of the
+    feedback is found in the other two."""
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(out_dir, f"{name}.parquet")
+        write_parquet(df, path)
+        return spark.read.parquet(path)
+
+    feedback = stored("feedback", enrichment_jobs.build_feedback_dashboard(spark, source_dir))
+    products = stored("products", enrichment_jobs.dashboard_products(spark, source_dir))
+    days = stored("calendar", enrichment_jobs.calendar(feedback))
+    lost = {"product_sku": products.select(F.col("sku").alias("product_sku")), "day": days}
+    for key, table in lost.items():
+        if not feedback.filter(F.col(key).isNotNull()).join(table, key, "left_anti").isEmpty():
+            raise ValueError(f"feedback holds a {key} that its table lacks")
+    return {"out": out_dir}
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, build a session and run one job."""
     parser = argparse.ArgumentParser(prog="feedbackflow")
     parser.add_argument("job", choices=["clean-reviews", "ingest-catalog", "ingest-forum",
-                                        "extract-cards", "stream-clean-reviews"])
+                                        "extract-cards", "stream-clean-reviews", "refresh-reviews",
+                                        "build-dashboard"])
     parser.add_argument("--source", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--clean", action="store_true")
@@ -139,6 +170,10 @@ def main(argv: list[str] | None = None) -> None:
         result = ingest_forum_job(spark, args.source, args.out)
     elif args.job == "extract-cards":
         result = extract_cards_job(spark, args.source, args.out)
+    elif args.job == "refresh-reviews":
+        result = refresh_reviews_job(spark, args.source, args.out)
+    elif args.job == "build-dashboard":
+        result = dashboard_job(spark, args.source, args.out)
     else:
         result = stream_clean_reviews_job(spark, args.source, args.out)
     print(json.dumps(result, default=str))

@@ -6,12 +6,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedbackflow.functions import join_category_path, reviewer_name
 from feedbackflow.operators.joins import join_small
 from feedbackflow.operators.paging import cap_by_page, valid_page_prefix
+from feedbackflow.operators.ranking import first_per_group
 from feedbackflow.session import pin
 from feedbackflow.schemas import PRODUCT_ITEM, REVIEW_ITEM
 from feedbackflow.sources.pages import parse_pages
@@ -120,61 +121,6 @@ def label_categories(items: DataFrame, labels: DataFrame) -> DataFrame:
     return join_small(exploded, labels.select("label", "category_id"), "category_id", "inner")
 
 
-# Largest n for which Spark limits each group per task before the shuffle by default
-# (spark.sql.optimizer.windowGroupLimitThreshold).
-GROUP_LIMIT_THRESHOLD = 1000
-SALT_BUCKETS = 64
-
-
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                    n: int = 2, rank_col: str = "rank", salt_buckets: int | None = None
-                    ) -> DataFrame:
-    """First ``n`` rows per group in ``order`` with their 1-based rank.
-
-    For ``n`` up to Spark's group-limit threshold the rank filter sits right above the window
-    and Spark keeps at most ``n`` rows per group in each task before the shuffle. Above it (or
-    with ``salt_buckets``) a hot group is split first: the top ``n`` of each of
-    ``salt_buckets`` hash buckets are kept, then the final top ``n`` is taken from those, so
-    no task ever sorts a whole hot group."""
-    order = list(order)
-    buckets = salt_buckets or (SALT_BUCKETS if n > GROUP_LIMIT_THRESHOLD else None)
-    if buckets:
-        salt = (F.abs(F.xxhash64(*df.columns)) % buckets).alias("_salt")
-        salted = df.withColumn("_salt", salt)
-        w1 = Window.partitionBy(*keys, "_salt").orderBy(*order)
-        df = (salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= n)
-              .drop("_salt", "_r"))
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn(rank_col, F.row_number().over(w))
-            .filter(F.col(rank_col) <= n))
-
-
-def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column | str],
-                       rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """1-based rank of every row within its group, without putting a group in one task.
-
-    Rows are range-partitioned on (group, order), which spreads a hot group over contiguous
-    partitions; each partition ranks its slice, and a small table of per-partition counts
-    gives each slice its offset (a prefix sum over at most ``num_partitions`` rows per group).
-    ``order`` must be a total order within the group. Range bounds are sampled at run time, so
-    the slice of every row is pinned once with a reliable checkpoint; both the ranks and the
-    counts then read the same slices, also after a lost executor."""
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c) if isinstance(c, str) else c for c in order]
-    keyed = pin(df.repartitionByRange(parts, F.col(group), *order).withColumn(
-        "_part", F.spark_partition_id()))
-    local = keyed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)))
-    counts = keyed.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", group,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = local.join(offsets, ["_part", group], "inner")
-    return ranked.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int")).drop(
-        "_part", "_local", "_offset")
-
-
 def append_batches(*dfs: DataFrame) -> DataFrame:
     """Concatenate batches by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
@@ -221,7 +167,7 @@ def category_sample(product_responses: DataFrame, review_responses: DataFrame,
     ``review_rank`` 0. Only the chosen products' review pages are decoded."""
     from feedbackflow.functions import reviewer_name_any
     parsed = parse_product_pages(product_responses)
-    items = filter_reviewed(items_of(parsed, kept_pages(parsed)))
+    items = filter_reviewed(items_of(parsed))
     paired = label_categories(items, labels)
     order_key = F.struct("request_key", "page", "item_pos")
     first_seen = paired.groupBy("label", F.col("item.sku").alias("sku")).agg(
@@ -234,7 +180,7 @@ def category_sample(product_responses: DataFrame, review_responses: DataFrame,
         join_category_path("_f.item.categoryPath", skip_empty=False).alias("path_text"))
     review_parsed = parse_review_pages(review_pages_for(review_responses,
                                                         products.select("sku")))
-    review_items = items_of(review_parsed, kept_pages(review_parsed))
+    review_items = items_of(review_parsed)
     first_reviews = first_per_group(review_items, ["request_key"], ["page", "item_pos"],
                                     n=n_reviews, rank_col="review_rank")
     first_reviews = first_reviews.select(

@@ -159,3 +159,20 @@ def merge_review_batch(existing: DataFrame, new_reviews: DataFrame,
     """Clean a new batch of raw reviews with the same rules and upsert it into an existing
     cleaned table by review id: changed reviews are replaced, new ones added, others kept."""
     return upsert_cleaned(existing, clean_reviews(new_reviews, products))
+
+
+def apply_changes(reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    """Raw reviews after landed changes: of each review id's changes only the one with the largest
+    ``change_id`` counts. It replaces all rows of that id, or removes them if the review is
+    withdrawn. Changes without a review id are left out (see ``unusable_changes``)."""
+    columns = [c for c in REVIEW_COLUMNS if c != "review_id"]
+    latest = changes.filter(F.col("review_id").isNotNull()).groupBy("review_id").agg(
+        F.max_by(F.struct("is_withdrawn", *columns), "change_id").alias("_c"))
+    return reviews.select(*REVIEW_COLUMNS).join(latest, "review_id", "left_anti").unionByName(
+        latest.filter(~F.col("_c.is_withdrawn")).select("review_id",
+                                                        *[f"_c.{c}" for c in columns]))
+
+
+def unusable_changes(changes: DataFrame) -> DataFrame:
+    """Changes that name no review."""
+    return changes.filter(F.col("review_id").isNull())

@@ -2,23 +2,25 @@
 
 Sentiment: a logistic regression over hashed TF-IDF features of title and comment, trained on
 reviews whose star rating states the sentiment (4-5 positive, 1-2 negative) and applied to
-every review. Topics: an online LDA over word counts of review comments and forum comment
-bodies. Both fit with distributed aggregations; the driver only holds model coefficients.
+every review. Topics: bisecting k-means over the weighted words of all texts. Both fit with distributed
+aggregations; the driver only holds model coefficients.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedbackflow.operators.ranking import first_per_group
 from feedbackflow.session import pin
 
-TOKEN_PATTERN = r"[^\p{L}\p{N}']+"
+TOKEN_PATTERN = r"[^\p{L}\p{M}\p{N}']+"
+NOT_BLANK = r"[^\s\x1C-\x1F\x85\p{Z}]"
 
 
 def _text(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
@@ -85,40 +87,53 @@ def review_sentiment(cleaned: DataFrame, **params) -> DataFrame:
     return apply_sentiment(pinned, fit_sentiment(pinned, **params))
 
 
-def topic_pipeline(k: int = 8, vocab_size: int = 2048, max_iter: int = 10,
+def topic_pipeline(k: int = 8, num_features: int = 1 << 15, max_iter: int = 20,
                    seed: int = 7) -> Pipeline:
-    """Tokenize, drop stop words, count a capped vocabulary and fit online LDA."""
+    """Group texts by their words: hashed counts weighted by rarity and scaled to length 1, then
+    bisecting k-means, whose groups stay large. Every iteration reads all texts, and no word is left out for being rare or short."""
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN,
-                       minTokenLength=3),
+        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN),
         StopWordsRemover(inputCol="_tokens", outputCol="_words"),
-        CountVectorizer(inputCol="_words", outputCol="features", vocabSize=vocab_size,
-                        minDF=3),
-        LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed,
-            topicDistributionCol="_topics"),
-    ])
-
-
-def assign_topics(docs: DataFrame, k: int = 8, **params) -> tuple[DataFrame, DataFrame]:
-    """Fit LDA on ``docs`` (``source, doc_id, text``) and return (per-document topic, topic
-    terms). Each document gets its most probable topic and that topic's weight."""
-    prepared = _materialized(docs.withColumn("_text", F.lower(F.coalesce("text", F.lit(""))))
-                             .drop("text"))
-    model = topic_pipeline(k=k, **params).fit(prepared)
-    weights = vector_to_array("_topics")
-    best = F.array_max(weights)
-    assigned = model.transform(prepared).select(
-        "source", "doc_id",
-        (F.array_position(weights, best) - 1).cast("int").alias("topic"),
-        best.alias("topic_weight"))
-    lda = model.stages[-1]
-    spark = docs.sparkSession
-    vocab = spark.createDataFrame(list(enumerate(model.stages[-2].vocabulary)),
-                                  "term_index int, term string")
-    picked = lda.describeTopics(8).select(
-        F.col("topic").cast("int"), F.posexplode("termIndices").alias("rank", "term_index"))
-    terms = (picked.join(F.broadcast(vocab), "term_index")
-             .groupBy("topic")
-             .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
-             .select("topic", F.col("_t.term").alias("terms")))
-    return assigned, terms
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=num_features),
+        IDF(inputCol="_counts", outputCol="_weighted"),
+        Normalizer(inputCol="_weighted", outputCol="_scaled"),
+        BisectingKMeans(featuresCol="_scaled", predictionCol="_topic", k=k,
+                        maxIter=max_iter, seed=seed)])
+
+
+def with_topics(docs: DataFrame, text_col: str = "text", **params) -> DataFrame:
+    """``docs`` with the ``topic`` of each text and its ``_words``. Equal texts get equal topics; a
+    text without a letter or number has none."""
+    prepared = pin(docs.withColumn("_text", F.lower(F.coalesce(text_col, F.lit("")))))
+    has_words = F.col("_text").rlike(r"[\p{L}\p{N}]")
+    worded = prepared.filter(has_words).select("_text")
+    if worded.isEmpty():
+        return docs.withColumns({"topic": F.lit(None).cast("int"),
+                                 "_words": F.array().cast("array<string>")})
+    return topic_pipeline(**params).fit(worded).transform(prepared).select(
+        *docs.columns, F.when(has_words, F.col("_topic")).alias("topic"), "_words")
+
+
+def assign_topics(docs: DataFrame, n_terms: int = 8, **params) -> tuple[DataFrame, DataFrame]:
+    """Learn topics from all of ``docs`` (``source, doc_id, text``) and return (topic of each
+    document, each topic's most frequent words)."""
+    scored = with_topics(docs, **params).drop("text")
+    counts = scored.filter("topic IS NOT NULL").select("topic", F.explode("_words").alias("term")
+                                                       ).groupBy("topic", "term").count()
+    top = first_per_group(counts, ["topic"], [F.desc("count"), F.asc("term")], n_terms)
+    terms = top.groupBy("topic").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t")).select(
+        "topic", F.col("_t.term").alias("terms"))
+    return scored.drop("_words"), terms
+
+
+def enrich_feedback(feedback: DataFrame) -> DataFrame:
+    """Add ``sentiment``, learned from the rated reviews among the rows, and ``topic``, learned
+    from all texts. Rows whose title and text are both blank have no sentiment."""
+    rows = pin(feedback)
+    cols = ("title", "text")
+    rated = rows.filter("source = 'review'").withColumn("review_rating", F.col("rating"))
+    scored = apply_sentiment(rows, fit_sentiment(rated, cols), cols)
+    shown = F.concat(*[F.coalesce(F.col(c), F.lit("")) for c in cols]).rlike(NOT_BLANK)
+    return with_topics(scored.withColumn("sentiment", F.when(shown, F.col("sentiment")))).select(
+        *feedback.columns, "sentiment", "topic")

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedbackflow.functions import author_name, strip_text
-from feedbackflow.operators.catalog import first_per_group, rank_within_groups
+from feedbackflow.operators.ranking import first_per_group, rank_within_groups
 from feedbackflow.operators.joins import join_small
 from feedbackflow.session import pin
 
@@ -94,6 +94,14 @@ def listing_head(posts: DataFrame, n: int = 5, rank_col: str = "rank") -> DataFr
                            rank_col)
 
 
+def latest_listed(posts: DataFrame) -> DataFrame:
+    """Of rows with one post id in a community, the one listed last."""
+    best = posts.groupBy("subreddit", "id").agg(
+        F.max_by(F.struct(*[c for c in posts.columns if c not in ("subreddit", "id")]),
+                 "listing_pos").alias("_p"))
+    return best.select("subreddit", "id", "_p.*").select(*posts.columns)
+
+
 def comment_levels(comments: DataFrame, max_depth: int = 10,
                    materialize: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Comments reachable from a top-level comment of the same post, with ``depth`` (top level
@@ -177,15 +185,17 @@ def first_comments_of(posts: DataFrame, comments: DataFrame, n: int) -> DataFram
         F.col("id").alias("submission_id"), "subreddit").distinct())
     # The selected posts' comments are read by every tree level and by the final join, so
     # they are pinned once; the tree then needs no second checkpoint.
-    # A row hash travels through the tree, so two landed versions of one comment id each keep
-    # their own position and content; such versions are ordered by body, then score.
+    # A small version number travels through the tree in place of the content, so two landed
+    # versions of one comment id each keep their own position.
     theirs = comments.join(kept.select("submission_id"), "submission_id", "left_semi")
-    theirs = pin(theirs.withColumns({"_tie_body": F.col("body"), "_tie_score": F.col("score"),
-                                     "_row": F.xxhash64(*comments.columns)}))
-    carry = ["_tie_body", "_tie_score", "_row"]
+    versions = Window.partitionBy("submission_id", "id").orderBy(
+        F.coalesce("body", F.lit("")), F.asc_nulls_last("score"), F.asc_nulls_last("created_utc"),
+        author_name("author").asc_nulls_last(), F.xxhash64(*comments.columns))
+    theirs = pin(theirs.withColumn("_version", F.row_number().over(versions)))
+    carry = ["_version"]
     order = first_comments(theirs, n, materialize=False, carry=carry).select(
-        "submission_id", F.col("comment_id").alias("id"), "_row", "position")
-    full = (theirs.join(order, ["submission_id", "id", "_row"], "inner")
+        "submission_id", F.col("comment_id").alias("id"), "_version", "position")
+    full = (theirs.join(order, ["submission_id", "id", "_version"], "inner")
             .drop(*carry))
     return full.join(kept, "submission_id", "inner")
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedbackflow.operators.ranking import first_per_group
+
 QUANTILES = (0.25, 0.5, 0.75, 0.95)
 PRICE_BANDS = ((50.0, "<50"), (200.0, "50-199.99"), (500.0, "200-499.99"),
                (1000.0, "500-999.99"))
 
 
+WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+
+
 def _mean_rating():
     return F.avg("review_rating").alias("avg_rating")
 
@@ -130,3 +135,30 @@ def review_length_quantiles(cleaned: DataFrame, accuracy: int = 10_000) -> DataF
     names = ("p25", "p50", "p75", "p95")
     return out.select("main_category", "reviews",
                       *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(names)])
+
+
+def complaint_terms(cleaned: DataFrame, n: int = 20) -> DataFrame:
+    """Per main category, the ``n`` words whose share among low-rated reviews (2 stars or less)
+    exceeds their share among high-rated ones (4 or more) the most. A word counts once a review.
+
+    Each review also counts under a null word, which gives the category's totals in the same
+    aggregation."""
+    stars = F.col("review_rating")
+    words = F.array_distinct(F.regexp_extract_all("review_comment", F.lit(WORD_PATTERN), F.lit(0)))
+    counts = cleaned.filter((stars <= 2) | (stars >= 4)).select(
+        "main_category", stars, F.explode(F.array_append(words, F.lit(None).cast("string")))
+        .alias("word")).groupBy("main_category", "word").agg(
+        F.count_if(stars <= 2).alias("low"), F.count_if(stars >= 4).alias("high"))
+    totals = counts.filter("word IS NULL AND low > 0 AND high > 0").select(
+        F.col("main_category").alias("_category"), F.col("low").alias("_low"),
+        F.col("high").alias("_high"))
+    shares = counts.filter("word IS NOT NULL").join(
+        totals, F.col("main_category").eqNullSafe(F.col("_category"))).filter(
+        F.col("low") * F.col("_high") > F.col("high") * F.col("_low")).select(
+        "main_category", "word", F.col("low").alias("low_reviews"),
+        (F.col("low") / F.col("_low")).alias("low_share"),
+        (F.col("high") / F.col("_high")).alias("high_share"))
+    gap = F.round(F.col("low_share") - F.col("high_share"), 9)
+    return first_per_group(shares, ["main_category"], [gap.desc(), F.asc("word")], n).select(
+        "main_category", F.col("rank").cast("int"), "word", "low_reviews", "low_share",
+        "high_share")

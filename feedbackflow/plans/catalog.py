@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from feedbackflow.functions import join_category_path, reviewer_name, reviewer_name_any
 from feedbackflow.operators import catalog as cat
 from feedbackflow.operators import cleaning
+from feedbackflow.operators.paging import refetch_runs
+from feedbackflow.session import pin
 from feedbackflow.sources import read_table
 
 MAX_PRODUCT_ROWS = 1000
@@ -136,7 +138,7 @@ def review_ingest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_ingest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product crawl: pages and items kept after the stop rule and the row cap, and the
-    total stated on page 1."""
+    total stated on page 1; a crawl without kept pages has zeros."""
     responses = read_table(spark, source_dir, "product_responses")
     kept = cat.kept_pages(cat.parse_product_pages(responses), MAX_PRODUCT_ROWS)
     per_request = kept.groupBy("request_key").agg(
@@ -144,7 +146,24 @@ def product_ingest_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("n_items").cast("long").alias("rows_collected"),
         F.max(F.when(F.col("page") == 1, F.col("stated_total"))).cast("long")
         .alias("reported_total"))
-    return per_request.select("request_key", "pages_kept", "rows_collected", "reported_total")
+    out = responses.select("request_key").distinct().join(per_request, "request_key", "left")
+    return out.select("request_key",
+                      F.coalesce("pages_kept", F.lit(0)).cast("long").alias("pages_kept"),
+                      F.coalesce("rows_collected", F.lit(0)).cast("long").alias("rows_collected"),
+                      "reported_total")
+
+
+def pages_to_refetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of API pages that are missing, failed, unreadable or empty, for product searches and
+    for the reviews of every product found."""
+    products = _product_pages(spark, source_dir)
+    pages = parse_product_pages(spark, source_dir).withColumn("source", F.lit("products")).unionByName(
+        parse_review_pages(spark, source_dir).withColumn("source", F.lit("reviews")))
+    sku = F.col("item.sku")
+    requests = cat.items_of(products).filter(sku.isNotNull() & (sku != "0")).select(
+        F.lit("reviews").alias("source"),
+        F.concat(F.lit(cat.REVIEW_REQUEST_PREFIX), sku).alias("request_key"))
+    return refetch_runs(pin(pages), requests)
 
 
 def ingest_catalog_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,6 +217,7 @@ __all__ = [
     "reviewed_products",
     "review_ingest_totals",
     "product_ingest_totals",
+    "pages_to_refetch",
     "ingest_catalog_products",
     "ingest_catalog_reviews",
     "ingest_and_clean_catalog",

@@ -136,6 +136,23 @@ def ingest_forum_newest(spark: SparkSession, source_dir: str) -> DataFrame:
                       "comment_id", "comment_author", "body_raw", "body_cleaned_basic", "score")
 
 
+def _latest_newest_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    chosen = fo.filter_communities(_posts(spark, source_dir), (NEWEST_COMMUNITY,))
+    return fo.newest_posts(fo.latest_listed(chosen), NEWEST_COMMUNITY, NEWEST_POSTS)
+
+
+def ingest_forum_newest_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full posts records of one community's newest posts, each post id once."""
+    return fo.flatten_posts(_latest_newest_posts(spark, source_dir), with_community=False)
+
+
+def ingest_forum_newest_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full comments records: the first five comments of each of those posts."""
+    first = fo.first_comments_of(_latest_newest_posts(spark, source_dir),
+                                 _comments(spark, source_dir), NEWEST_COMMENTS_PER_POST)
+    return fo.flatten_comments(first).drop("subreddit")
+
+
 def forum_hot_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first five posts of a community's landed listing with snippets and their first
     two comments rendered as 'author: body...'."""
@@ -251,6 +268,8 @@ __all__ = [
     "ingest_forum_top_comments",
     "forum_ingest_totals",
     "ingest_forum_newest",
+    "ingest_forum_newest_posts",
+    "ingest_forum_newest_comments",
     "forum_hot_preview",
     "top_forum_authors",
     "community_activity",

@@ -902,3 +902,65 @@ FROM prods p LEFT JOIN rfirst r ON r.rsku = p.sku
 """
 
 QUERIES["category_sample"] = CATEGORY_SAMPLE
+
+_CHANGED = """
+WITH latest AS (
+  SELECT * FROM review_changes WHERE review_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY change_id DESC) = 1),
+changed AS (
+  SELECT * FROM reviews WHERE review_id IS NULL OR review_id NOT IN (SELECT review_id FROM latest)
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (change_id, is_withdrawn) FROM latest WHERE NOT is_withdrawn)
+"""
+REFRESH_CLEANED_REVIEWS = (_CHANGED + "SELECT * FROM ("
+                           + CLEAN_REVIEWS.replace("FROM reviews r", "FROM changed r") + ")")
+
+COMPLAINT_TERMS = _OVER_CLEANED + r""",
+r AS (SELECT main_category, review_rating <= 2 AS low,
+             list_distinct(regexp_extract_all(review_comment, '[\pL\pM\pN]+')) AS words
+      FROM c WHERE review_rating <= 2 OR review_rating >= 4),
+t AS (SELECT main_category, count(*) FILTER (low) AS lows, count(*) FILTER (NOT low) AS highs
+      FROM r GROUP BY ALL),
+w AS (SELECT main_category, word, count(*) FILTER (low) AS l, count(*) FILTER (NOT low) AS h
+      FROM (SELECT main_category, low, unnest(words) AS word FROM r) GROUP BY ALL),
+s AS (SELECT w.main_category, word, l AS low_reviews, l / lows AS low_share, h / highs AS high_share
+      FROM w JOIN t ON w.main_category IS NOT DISTINCT FROM t.main_category
+      WHERE lows > 0 AND highs > 0 AND l * highs > h * lows)
+SELECT main_category, CAST(row_number() OVER (PARTITION BY main_category
+         ORDER BY round(low_share - high_share, 9) DESC, word) AS INTEGER) AS rank,
+       word, low_reviews, low_share, high_share
+FROM s QUALIFY rank <= 20
+"""
+
+PAGES_TO_REFETCH = f"""
+WITH p AS (SELECT 'products' AS source, * FROM ({parsed_pages('product_responses', 'products')})
+           UNION ALL SELECT 'reviews', * FROM ({parsed_pages('review_responses', 'reviews')})),
+k AS (SELECT source, request_key, max(total_pages) AS n FROM p GROUP BY ALL
+      UNION ALL SELECT DISTINCT 'reviews', 'reviews/sku=' || (item->>'$.sku'), 1
+      FROM ({_VALID_PRODUCT_ITEMS}) WHERE item->>'$.sku' <> '0'),
+e AS (SELECT source, request_key, unnest(range(1, greatest(max(n), 1) + 1)) AS page
+      FROM k GROUP BY source, request_key),
+b AS (SELECT e.*, CASE WHEN p.page IS NULL THEN 'missing' WHEN status <> 200 THEN 'failed'
+                       WHEN NOT is_valid THEN 'unreadable'
+                       WHEN n_items = 0 AND total > 0 THEN 'empty' END AS reason
+      FROM e LEFT JOIN p USING (source, request_key, page)),
+g AS (SELECT *, page - row_number() OVER (PARTITION BY source, request_key, reason ORDER BY page)
+                AS run FROM b WHERE reason IS NOT NULL)
+SELECT source, request_key, CAST(min(page) AS INTEGER) AS first_page,
+       CAST(max(page) AS INTEGER) AS last_page, reason
+FROM g GROUP BY source, request_key, reason, run
+"""
+
+INGEST_FORUM_NEWEST_POSTS = f"""
+SELECT * EXCLUDE (subreddit) FROM (SELECT {_POST_RECORD} FROM (
+  SELECT * FROM (SELECT DISTINCT * FROM forum_posts WHERE subreddit = 'DurableKit')
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY listing_pos DESC) = 1)
+  ORDER BY created_utc DESC NULLS LAST, id LIMIT 1000)
+"""
+
+QUERIES |= {
+    "refresh_cleaned_reviews": REFRESH_CLEANED_REVIEWS,
+    "complaint_terms": COMPLAINT_TERMS,
+    "pages_to_refetch": PAGES_TO_REFETCH,
+    "ingest_forum_newest_posts": INGEST_FORUM_NEWEST_POSTS,
+}

@@ -149,6 +149,13 @@ def export_cleaned_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_cleaned_csv(spark, path, schemas.REVIEWS_CLEANED)
 
 
+def refresh_cleaned_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned table with all landed changes applied: new, edited and withdrawn reviews."""
+    reviews, products = _inputs(spark, source_dir)
+    changes = read_table(spark, source_dir, "review_changes")
+    return cleaning.clean_reviews(cleaning.apply_changes(reviews, changes), products)
+
+
 def _over_cleaned(fn):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return fn(cleaned_reviews(spark, source_dir))
@@ -161,6 +168,7 @@ top_reviewed_products = _over_cleaned(insights.top_reviewed_products)
 category_rating_summary = _over_cleaned(insights.category_rating_summary)
 category_price_trend = _over_cleaned(insights.category_price_trend)
 review_language_mix = _over_cleaned(insights.review_language_mix)
+complaint_terms = _over_cleaned(insights.complaint_terms)
 monthly_review_trend = _over_cleaned(insights.monthly_review_trend)
 weekday_review_profile = _over_cleaned(insights.weekday_review_profile)
 product_rating_gap = _over_cleaned(insights.product_rating_gap)
@@ -207,4 +215,6 @@ __all__ = [
     "review_length_by_rating",
     "approx_reviewers_per_category",
     "review_length_quantiles",
+    "complaint_terms",
+    "refresh_cleaned_reviews",
 ]

@@ -19,6 +19,9 @@ REVIEWS = _struct(("review_id", S), ("product_sku", S), ("review_title", S),
                   ("review_comment", S), ("review_rating", D), ("reviewer_name", S),
                   ("submission_time", S))
 
+REVIEW_CHANGES = T.StructType(
+    [T.StructField("change_id", L), T.StructField("is_withdrawn", B), *REVIEWS.fields])
+
 CATEGORY_LABELS = _struct(("label", S), ("category_id", S))
 
 RESPONSES = _struct(("request_key", S), ("page", I), ("status", I), ("body", S))
@@ -67,6 +70,7 @@ CARDS = _struct(("title", S), ("price", S))
 TABLES = {
     "products": PRODUCTS,
     "reviews": REVIEWS,
+    "review_changes": REVIEW_CHANGES,
     "category_labels": CATEGORY_LABELS,
     "product_responses": RESPONSES,
     "review_responses": RESPONSES,

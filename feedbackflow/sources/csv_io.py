@@ -8,9 +8,11 @@ null). The cleaned-table export adds a null marker so that '' and null stay dist
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
+MARKER_LIKE = r"\A\\+N\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -52,14 +54,19 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_cleaned_csv(df: DataFrame, path: str) -> None:
-    """Export with a null marker distinct from '' and full-precision timestamps."""
-    (df.write.mode("overwrite").option("header", "true").option("escape", '"')
+    """Export with a null marker distinct from '' and full-precision timestamps. A text that
+    looks like the marker gets one more backslash, which reading takes off again."""
+    marked = {c: F.when(F.col(c).rlike(MARKER_LIKE), F.concat(F.lit("\\"), F.col(c)))
+              .otherwise(F.col(c)) for c, kind in df.dtypes if kind == "string"}
+    (df.withColumns(marked).write.mode("overwrite").option("header", "true").option("escape", '"')
      .option("nullValue", NULL_MARKER).option("timestampFormat", TIMESTAMP_FORMAT)
      .options(**_KEEP_SPACES).csv(path))
 
 
 def read_cleaned_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a ``write_cleaned_csv`` export with its declared schema."""
-    return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').option("nullValue", NULL_MARKER)
-            .option("timestampFormat", TIMESTAMP_FORMAT).options(**_KEEP_SPACES).csv(path))
+    df = (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
+          .option("escape", '"').option("nullValue", NULL_MARKER)
+          .option("timestampFormat", TIMESTAMP_FORMAT).options(**_KEEP_SPACES).csv(path))
+    return df.withColumns({c: F.when(F.col(c).rlike(MARKER_LIKE), F.substring(c, 2, 1 << 30))
+                           .otherwise(F.col(c)) for c, kind in df.dtypes if kind == "string"})

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["products", "reviews", "category_labels", "product_responses", "review_responses",
-          "forum_posts", "forum_comments", "listing_html"]
+          "forum_posts", "forum_comments", "listing_html", "review_changes"]
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -6,6 +6,7 @@ from feedbackflow import schemas
 from feedbackflow.functions.dates import parse_timestamp
 from feedbackflow.operators import cards, cleaning, forum, paging
 from feedbackflow.plans.forum import median_scores
+from feedbackflow.sources import read_cleaned_csv, write_cleaned_csv
 
 
 def test_replies_to_a_parent_with_two_versions_appear_once(spark):
@@ -66,3 +67,29 @@ def test_median_for_odd_and_even_counts(spark):
     posts = spark.createDataFrame(rows, "subreddit string, score long")
     found = {r["subreddit"]: r["median_score"] for r in median_scores(posts).collect()}
     assert found == {"odd": 1, "even": 4, "none": None}
+
+
+def test_older_changes_and_withdrawals(spark):
+    review = ("1", "7", "t", "c", 5.0, "n", "2024-01-01T00:00:00")
+    reviews = spark.createDataFrame([review, review, ("2", *review[1:]), (None, *review[1:])],
+                                    schemas.REVIEWS)
+    gone = (None,) * 6
+    changes = spark.createDataFrame(
+        [(5, False, "1", "7", "new", None, 1.0, "n", None), (3, False, "1", "7", "old", *gone[:4]),
+         (4, True, "2", *gone), (2, False, "2", *review[1:]), (1, False, "3", *review[1:]),
+         (6, True, None, *gone)], schemas.REVIEW_CHANGES)
+    left = cleaning.apply_changes(reviews, changes)
+    expected = [("1", "new"), ("3", "t"), (None, "t")]
+    assert sorted(((r[0], r[2]) for r in left.collect()), key=str) == sorted(expected, key=str)
+    again = cleaning.apply_changes(left, changes)
+    assert again.exceptAll(left).isEmpty() and left.exceptAll(again).isEmpty()
+    assert cleaning.unusable_changes(changes).count() == 1
+
+
+def test_csv_copy_keeps_text_that_looks_like_the_null_marker(spark, tmp_path):
+    rows = [("\\N",), ("\\\\N",), (None,), ("",), ("N",)]
+    write_cleaned_csv(spark.createDataFrame(rows, "a string").selectExpr("a", "1 AS b"),
+                      str(tmp_path / "copy"))
+    schema = spark.createDataFrame([], "a string, b int").schema
+    found = read_cleaned_csv(spark, str(tmp_path / "copy"), schema).collect()
+    assert sorted((r["a"] for r in found), key=str) == sorted((r[0] for r in rows), key=str)

@@ -46,20 +46,19 @@ def test_approx_commenters_within_five_percent(spark, mid_dir):
 
 
 def test_sentiment_generalizes_to_held_out_reviews(spark):
-    # Invented review texts whose words carry the sentiment.
-    good = ["great sound love it", "excellent value works perfectly", "love the battery great",
-            "perfect fit excellent build", "works great happy buyer", "amazing picture love"]
-    bad = ["broke after a week awful", "terrible sound returned it", "awful battery broke fast",
-           "poor build terrible value", "returned broken poor quality", "awful awful broke"]
-    rows = []
-    for i in range(240):
-        positive = i % 2 == 0
-        text = (good if positive else bad)[i % 6]
-        rows.append((str(i), "s", text, "", 5 if positive else 1))
-    df = spark.createDataFrame(rows, "review_id string, product_sku string, review_title string, "
-                                     "review_comment string, review_rating int")
-    train = df.filter(F.col("review_id").cast("int") % 4 != 0)
-    held_out = df.filter(F.col("review_id").cast("int") % 4 == 0)
+    # Invented review texts whose words carry the sentiment; held-out sentences are new.
+    good = ["great", "excellent", "love", "perfect", "amazing", "happy"]
+    bad = ["awful", "terrible", "broke", "returned", "poor", "useless"]
+    things = ["battery", "sound", "screen", "cable"]
+
+    def rows(first, second):
+        return [(f"{w} {t} {words[(i + step) % 6]}", "", stars)
+                for words, stars in ((good, 5), (bad, 1)) for i, w in enumerate(words)
+                for t in things for step in range(first, second)]
+
+    schema = "review_title string, review_comment string, review_rating int"
+    train = spark.createDataFrame(rows(1, 4), schema)
+    held_out = spark.createDataFrame(rows(4, 6), schema)
     model = enrichment.fit_sentiment(train, num_features=1 << 10)
     scored = enrichment.apply_sentiment(held_out, model)
     right = scored.filter(((F.col("review_rating") >= 4) & (F.col("sentiment") == "positive"))
@@ -70,13 +69,17 @@ def test_sentiment_generalizes_to_held_out_reviews(spark):
 def test_topics_cover_every_document(spark):
     docs = spark.createDataFrame(
         [("review", str(i), t) for i, t in enumerate(
-            ["battery charger power cable"] * 20 + ["screen display pixel bright"] * 20)],
+            ["battery charger power cable"] * 20 + ["tv screen display bright"] * 20 + ["", "?!", None])],
         "source string, doc_id string, text string")
-    assigned, terms = enrichment.assign_topics(docs, k=2, vocab_size=64, max_iter=20)
+    assigned, terms = enrichment.assign_topics(docs, k=2, num_features=1 << 10)
     rows = assigned.collect()
+    assert all(r.topic is None for r in rows if int(r.doc_id) >= 40)
+    rows = [r for r in rows if int(r.doc_id) < 40]
     assert len(rows) == 40 and all(r.topic in (0, 1) for r in rows)
     by_text = {}
     for r in rows:
         by_text.setdefault(int(r.doc_id) < 20, set()).add(r.topic)
     assert by_text[True].isdisjoint(by_text[False])
-    assert terms.count() == 2
+    assert {frozenset(r.terms) for r in terms.collect()} == {
+        frozenset(["battery", "charger", "power", "cable"]),
+        frozenset(["tv", "screen", "display", "bright"])}

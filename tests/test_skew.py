@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedbackflow.operators import catalog as cat
+from feedbackflow.operators import ranking
 from feedbackflow.operators.paging import valid_page_prefix
 
 
@@ -18,7 +18,7 @@ def _hot_groups(spark):
 
 def test_rank_within_groups_is_a_dense_sequence(spark):
     df = _hot_groups(spark)
-    ranked = cat.rank_within_groups(df, "grp", [F.desc("score"), F.asc("id")], num_partitions=8)
+    ranked = ranking.rank_within_groups(df, "grp", [F.desc("score"), F.asc("id")], num_partitions=8)
     plain = df.withColumn("rank", F.row_number().over(
         Window.partitionBy("grp").orderBy(F.desc("score"), F.asc("id"))))
     assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, plain.collect()))
@@ -27,8 +27,8 @@ def test_rank_within_groups_is_a_dense_sequence(spark):
 def test_salted_top_n_matches_plain_top_n(spark):
     df = _hot_groups(spark)
     order = [F.desc("score"), F.asc("id")]
-    salted = cat.first_per_group(df, ["grp"], order, n=50, salt_buckets=16)
-    plain = cat.first_per_group(df, ["grp"], order, n=50)
+    salted = ranking.first_per_group(df, ["grp"], order, n=50, salt_buckets=16)
+    plain = ranking.first_per_group(df, ["grp"], order, n=50)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     assert salted.filter(F.col("grp") == "hot").count() == 50
 
@@ -53,6 +53,6 @@ def test_stop_rule_on_a_request_with_many_pages(spark):
 
 def test_salt_is_deterministic(spark):
     df = spark.createDataFrame([("a", 1, "x")] * 3, "grp string, score int, id string")
-    first = cat.first_per_group(df, ["grp"], ["score"], n=2, salt_buckets=4).collect()
-    again = cat.first_per_group(df, ["grp"], ["score"], n=2, salt_buckets=4).collect()
+    first = ranking.first_per_group(df, ["grp"], ["score"], n=2, salt_buckets=4).collect()
+    again = ranking.first_per_group(df, ["grp"], ["score"], n=2, salt_buckets=4).collect()
     assert first == again and len(first) == 2
