@@ -5,7 +5,8 @@ tree matching aligns the trees of a host, two at a time, into one template that
 element's text is always the same (part of the template) or varies (a slot for content). The slots
 that aren't menus, adverts and the like lead to the part of the template that holds the main text.
 Pages are then aligned with their host's template, and the text in that part is kept, without
-elements whose text never changes.
+elements whose text never changes. Pages of a host with the same main text are copies of one article
+and teach its template once, so that copies don't make content look like template.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
@@ -41,7 +44,7 @@ SIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumb
                        "toolbar widget".split())
 MAIN_TAGS = frozenset(["article", "main"])
 
-TEMPLATE_PAGES = 10  # pages with the same text in an element before it counts as template
+TEMPLATE_PAGES = 10  # articles with the same text in an element before it counts as template
 VARIES = -1
 
 
@@ -87,32 +90,73 @@ def parse(page: str) -> Element:
     return root
 
 
+@lru_cache(1 << 16)
 def is_side(label: str) -> bool:
     """Whether an element is a menu, header, footer, advert, form or the like by its name."""
     tag, *names = re.split(r"[\s_-]+", label)
     return tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(names)
 
 
-# A template node is [label, pages, text checksum or VARIES, characters, children].
-def summary(element: Element) -> list:
-    """Template node of one page's element; inline elements belong to the text around them."""
-    texts, children = [], []
+def _in_text(item: Element) -> bool:
+    """Whether an element belongs to the text around it: an inline one without blocks."""
+    return item.tag in INLINE and not any(isinstance(x, Element) and x.tag not in INLINE
+                                          for x in item.items)
+
+
+def own_parts(element: Element) -> tuple[str, list[Element]]:
+    """An element's own text, with that of inline elements, and the other elements in it."""
+    texts, others = [], []
 
     def visit(inner: Element) -> None:
         for item in inner.items:
             if isinstance(item, str):
                 texts.append(item)
-            elif item.tag in INLINE and not any(isinstance(x, Element) and x.tag not in INLINE
-                                                for x in item.items):
+            elif _in_text(item):
                 visit(item)
-            elif children and children[-1][0] == item.label:
-                children[-1] = joined(children[-1], summary(item), pages=1, repeated=True)
             else:
-                children.append(summary(item))
+                others.append(item)
 
     visit(element)
-    text = _SPACE.sub(" ", "".join(texts)).strip()
-    return [element.label, 1, crc32(text.encode("utf-8", "replace")), len(text), children]
+    return _SPACE.sub(" ", "".join(texts)).strip(), others
+
+
+def checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace"))
+
+
+# A template node is [label, pages, text checksum or VARIES, characters, children].
+def summary(element: Element) -> list:
+    """Node of one page's element. What is in a menu, advert and the like is left out."""
+    text, others = own_parts(element)
+    return [element.label, 1, checksum(text), len(text),
+            [[x.label, 1, VARIES, 0, []] if x.tag not in INLINE and is_side(x.label) else summary(x)
+             for x in others]]
+
+
+def folded(node: list) -> list:
+    """The node with neighbouring children of one kind merged."""
+    children: list[list] = []
+    for child in map(folded, node[4]):
+        if children and children[-1][0] == child[0]:
+            children[-1] = joined(children[-1], child, pages=1, repeated=True)
+        else:
+            children.append(child)
+    return [*node[:4], children]
+
+
+def article_key(page: list) -> int:
+    """The same number for all pages with the same main text, whatever stands around it."""
+    found = []
+
+    def visit(node: list) -> None:
+        if not is_side(node[0]):
+            if node[3]:
+                found.append(node[2])
+            for child in node[4]:
+                visit(child)
+
+    visit(main_part(page))
+    return int.from_bytes(blake2b(repr(found).encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def aligned(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
@@ -181,7 +225,7 @@ def extract(page: str | None, template: list) -> str:
     if not page:
         return ""
     root = parse(page)
-    return _text_in_part(root, template) or _text_in_part(root, summary(root))
+    return _text_in_part(root, template) or _text_in_part(root, folded(summary(root)))
 
 
 def _text_in_part(root: Element, template: list) -> str:
@@ -211,20 +255,22 @@ def _text_in_part(root: Element, template: list) -> str:
     return "\n".join(t for t in texts if t)
 
 
-def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's own template of each host."""
-    found: dict[str, list] = {}
+def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's tree and the key of its article."""
     for batch in batches:
+        rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
             if text := page.as_py():
                 node = summary(parse(text))
-                found[host] = joined(found[host], node) if host in found else node
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(found), pa.string()), pa.array(map(json.dumps, found.values()), pa.string())],
-        ["host", "template"])
+                rows.append((host, article_key(node), json.dumps(folded(node), separators=(",", ":"))))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[k] for r in rows], kind)
+             for k, kind in enumerate((pa.string(), pa.int64(), pa.string()))],
+            ["host", "article", "template"])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's own template of each host."""
     found: dict[str, list] = {}
     for batch in batches:
         for host, template in zip(*(batch.column(c).to_pylist() for c in ("host", "template")),
@@ -260,7 +306,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
                       F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     schema = "host string, template string"
-    templates = (rows.select("host", "html").mapInArrow(_templates, schema)
+    articles = (rows.select("host", "html")
+                .mapInArrow(_articles, "host string, article long, template string")
+                .groupBy("host", "article").agg(F.min("template").alias("template")))
+    templates = (articles.select("host", "template").mapInArrow(_merged, schema)
                  .repartition("host").mapInArrow(_merged, schema))
     return (rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
             .mapInArrow(_extracted, "page_id long, url string, text string")

@@ -48,3 +48,18 @@ def test_main_text_without_what_all_pages_of_a_host_share(spark):
     assert all(found[k] == f"Title {k}\nOne & two {k} three\nLast {k}" for k in range(30))
     assert [found[k] for k in range(30, 35)] == ["Alone", "", "", "just text", "Another layout"]
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_copies_of_an_article_keep_what_only_they_have(spark):
+    # Made-up pages: twelve copies of one article, alone on a host and among others.
+    copied = ("<article><h1>Floods</h1><div class='tip'>Read our guide</div><p>It rained.<p>Then more."
+              "<blockquote>Never seen</blockquote></article>")
+    rows = [(k, f"http://{('alone', 'mixed')[k % 2]}.example/{k}", _page(k, copied)) for k in range(24)]
+    rows += [(k, f"http://mixed.example/{k}", _page(
+        k, f"<article><h1>Title {k}</h1><div class='tip'>Read our guide</div><p>One {k}<p>Two</article>"))
+        for k in range(24, 44)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_pages(pages).collect()}
+    text = "Floods\n{}It rained.\nThen more.\nNever seen"
+    assert all(found[k] == text.format("" if k % 2 else "Read our guide\n") for k in range(24))
+    assert all(found[k] == f"Title {k}\nOne {k}\nTwo" for k in range(24, 44))
