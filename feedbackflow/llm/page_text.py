@@ -7,6 +7,9 @@ that aren't menus, adverts and the like lead to the part of the template that ho
 Pages are then aligned with their host's template, and the text in that part is kept, without
 elements whose text never changes. Pages of a host with the same main text are copies of one article
 and teach its template once, so that copies don't make content look like template.
+
+Elements are told apart by their tag and their classes, ids and roles. Names that few articles of a
+host have, such as post-123, are left out, so a template doesn't grow with the number of pages.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
@@ -43,8 +46,11 @@ SIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumb
                        "pagination popup promo related share sidebar social sponsor sponsored subscribe "
                        "toolbar widget".split())
 MAIN_TAGS = frozenset(["article", "main"])
+BOXES = frozenset(["div", "section", "table", "tbody"])
+SIDE = "aside"  # label of every menu, advert and the like in a template
 
 TEMPLATE_PAGES = 10  # articles with the same text in an element before it counts as template
+COMMON_LABELS = 256  # of a host's labels and names, the most frequent ones that its template tells apart
 VARIES = -1
 
 
@@ -129,19 +135,54 @@ def summary(element: Element) -> list:
     """Node of one page's element. What is in a menu, advert and the like is left out."""
     text, others = own_parts(element)
     return [element.label, 1, checksum(text), len(text),
-            [[x.label, 1, VARIES, 0, []] if x.tag not in INLINE and is_side(x.label) else summary(x)
+            [[SIDE, 1, VARIES, 0, []] if x.tag not in INLINE and is_side(x.label) else summary(x)
              for x in others]]
 
 
-def folded(node: list) -> list:
-    """The node with neighbouring children of one kind merged."""
+def names_in(page: list) -> set[str]:
+    """Labels in a page's tree, and their tags and names by themselves."""
+    found = set()
+
+    def visit(node: list) -> None:
+        if node[0] not in found:
+            tag, *names = node[0].split()
+            found.update([node[0], tag, *("." + n for n in names)])
+        for child in node[4]:
+            visit(child)
+
+    visit(page)
+    return found
+
+
+class Labels(dict):
+    """From an element's label to the one in its host's template.
+
+    A label that isn't common keeps the most frequent of its names, and a question mark stands for
+    the others.
+    """
+
+    def __init__(self, common: list[str]):
+        super().__init__((x, x) for x in [SIDE, *common] if x[0] != ".")
+        self.ranks = {x: k for k, x in enumerate(common)}
+
+    def __missing__(self, label: str) -> str:
+        tag, *names = label.split()
+        if tag not in self.ranks and tag not in MAIN_TAGS | BOXES:
+            tag = "?"
+        known = [n for n in names if "." + n in self.ranks]
+        name = "ad" if is_side(label) else min(known, key=lambda n: self.ranks["." + n], default="")
+        return f"{tag} {name} ?"
+
+
+def folded(node: list, labels: Labels) -> list:
+    """The node with its host's labels, and neighbouring children of one kind merged."""
     children: list[list] = []
-    for child in map(folded, node[4]):
+    for child in (folded(x, labels) for x in node[4]):
         if children and children[-1][0] == child[0]:
             children[-1] = joined(children[-1], child, pages=1, repeated=True)
         else:
             children.append(child)
-    return [*node[:4], children]
+    return [labels[node[0]], *node[1:4], children]
 
 
 def article_key(page: list) -> int:
@@ -211,13 +252,13 @@ def main_part(template: list) -> list:
         largest, size = max(children, key=lambda c: c[1])
         if size and largest[0].split()[0] in MAIN_TAGS and 2 * size >= total:
             node = fallback = largest
-        elif size and size == total and largest[0].split()[0] in ("div", "section", "table", "tbody"):
+        elif size and size == total and largest[0].split()[0] in BOXES:
             node = largest
         else:
             return fallback or node
 
 
-def extract(page: str | None, template: list) -> str:
+def extract(page: str | None, template: list, labels: Labels) -> str:
     """Main text of a page, a line for each block.
 
     A page that lacks its host's main part, since it is built in another way, is judged by itself.
@@ -225,17 +266,20 @@ def extract(page: str | None, template: list) -> str:
     if not page:
         return ""
     root = parse(page)
-    return _text_in_part(root, template) or _text_in_part(root, folded(summary(root)))
+    return (_text_in_part(root, template, labels)
+            or _text_in_part(root, folded(summary(root), labels), labels))
 
 
-def _text_in_part(root: Element, template: list) -> str:
+def _text_in_part(root: Element, template: list, labels: Labels) -> str:
     part = main_part(template)
     varied = _content(part) > 0
     blocks: list[list[str]] = [[]]
 
-    def visit(element: Element, node: list | None, inside: bool) -> None:
+    def visit(element: Element, node: list | None, inside: bool, fixed: bool | None = None) -> None:
         inside = inside or node is part
-        fixed = (node is not None and varied and node[2] != VARIES and node[1] >= TEMPLATE_PAGES)
+        if fixed is None:  # several elements can have one label, so the text itself must be the template's
+            fixed = (node is not None and varied and node[3] > 0 and node[2] != VARIES
+                     and node[1] >= TEMPLATE_PAGES and node[2] == checksum(own_parts(element)[0]))
         children = {c[0]: c for c in reversed(node[4])} if node else {}
         for item in element.items:
             if isinstance(item, str):
@@ -243,11 +287,13 @@ def _text_in_part(root: Element, template: list) -> str:
                     blocks[-1].append(item)
             elif item.tag == "br":
                 blocks[-1].append(" ")
+            elif _in_text(item):
+                visit(item, node, inside, fixed)
             elif item.tag in INLINE:
-                visit(item, node if item.label not in children else children[item.label], inside)
+                visit(item, children.get(labels[item.label], node), inside)
             elif not is_side(item.label):
                 blocks.append([])
-                visit(item, children.get(item.label), inside)
+                visit(item, children.get(labels[item.label]), inside)
                 blocks.append([])
 
     visit(root, template, False)
@@ -256,46 +302,89 @@ def _text_in_part(root: Element, template: list) -> str:
 
 
 def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's tree and the key of its article."""
+    """Each page's tree, the names in it and the key of its article."""
     for batch in batches:
         rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
             if text := page.as_py():
                 node = summary(parse(text))
-                rows.append((host, article_key(node), json.dumps(folded(node), separators=(",", ":"))))
+                rows.append((host, article_key(node), json.dumps(node, separators=(",", ":")),
+                             sorted(names_in(node))))
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], kind)
-             for k, kind in enumerate((pa.string(), pa.int64(), pa.string()))],
-            ["host", "article", "template"])
+             for k, kind in enumerate((pa.string(), pa.int64(), pa.string(), pa.list_(pa.string())))],
+            ["host", "article", "tree", "names"])
+
+
+def _template_batch(found: dict[str, tuple[str, list]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(found), pa.string()), pa.array([x[0] for x in found.values()], pa.string()),
+         pa.array([json.dumps(x[1]) for x in found.values()], pa.string())],
+        ["host", "common", "template"])
+
+
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's own template of each host, from trees of pages."""
+    found: dict[str, tuple[str, list]] = {}
+    labels: dict[str, Labels] = {}
+    for batch in batches:
+        for host, common, tree in zip(*(batch.column(c).to_pylist() for c in ("host", "common", "tree")),
+                                      strict=True):
+            if host not in labels:
+                labels[host] = Labels(json.loads(common or "[]"))
+            node = folded(json.loads(tree), labels[host])
+            found[host] = common, joined(found[host][1], node) if host in found else node
+    yield _template_batch(found)
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's own template of each host."""
-    found: dict[str, list] = {}
+    """One template of each host, from those of all tasks."""
+    found: dict[str, tuple[str, list]] = {}
     for batch in batches:
-        for host, template in zip(*(batch.column(c).to_pylist() for c in ("host", "template")),
-                                  strict=True):
+        for host, common, template in zip(
+                *(batch.column(c).to_pylist() for c in ("host", "common", "template")), strict=True):
             node = json.loads(template)
-            found[host] = joined(found[host], node) if host in found else node
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(found), pa.string()), pa.array(map(json.dumps, found.values()), pa.string())],
-        ["host", "template"])
+            found[host] = common, joined(found[host][1], node) if host in found else node
+    yield _template_batch(found)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str | None, list] = {}
+    known: dict[tuple, tuple[list, Labels]] = {}
     for batch in batches:
         texts = []
-        for template, page in zip(batch.column("template").to_pylist(), batch.column("html"),
-                                  strict=True):
-            if template not in known:
-                known = {template: json.loads(template) if template else ["body", 0, VARIES, 0, []]}
-            texts.append(extract(page.as_py(), known[template]))
+        for common, template, page in zip(batch.column("common").to_pylist(),
+                                          batch.column("template").to_pylist(), batch.column("html"),
+                                          strict=True):
+            key = common, template
+            if key not in known:
+                known = {key: (json.loads(template) if template else ["body", 0, VARIES, 0, []],
+                               Labels(json.loads(common or "[]")))}
+            texts.append(extract(page.as_py(), *known[key]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
             ["page_id", "url", "text"])
 
 
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host``, its ``common`` labels and its ``template`` as JSON, from pages (``host``, ``html``)."""
+    # Spark parses the pages once if both uses of the articles have the same plan. So they read the same
+    # columns, and the join's key is no plain column, for which one side would get a null filter.
+    articles = (pages.select("host", "html")
+                .mapInArrow(_articles, "host string, article long, tree string, names array<string>")
+                .groupBy("host", "article").agg(F.min(F.struct("tree", "names")).alias("page")))
+    most = Window.partitionBy("host").orderBy(F.desc("articles"), "name")
+    common = (articles.select("host", F.explode("page.names").alias("name"))
+              .groupBy("host", "name").agg(F.count("*").alias("articles"))
+              .filter(F.col("articles") >= TEMPLATE_PAGES)
+              .withColumn("rank", F.row_number().over(most)).filter(F.col("rank") <= COMMON_LABELS)
+              .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "name"))).alias("names"))
+              .select("host", F.to_json("names.name").alias("common"))
+              .select(F.coalesce("host", F.lit("")).alias("named_host"), "common"))
+    schema = "host string, common string, template string"
+    return (articles.join(common, F.col("host") == F.col("named_host"), "left").select("host", "common", "page.tree")
+            .mapInArrow(_templates, schema).repartition("host").mapInArrow(_merged, schema))
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page (``page_id``, ``url``, ``html``).
 
@@ -305,13 +394,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#:\s]+)", 1)),
                       F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    schema = "host string, template string"
-    articles = (rows.select("host", "html")
-                .mapInArrow(_articles, "host string, article long, template string")
-                .groupBy("host", "article").agg(F.min("template").alias("template")))
-    templates = (articles.select("host", "template").mapInArrow(_merged, schema)
-                 .repartition("host").mapInArrow(_merged, schema))
-    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    return (rows.join(host_templates(rows), "host", "left")
+            .select("page_id", "url", "html", "common", "template")
             .mapInArrow(_extracted, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
 

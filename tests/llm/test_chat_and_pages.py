@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from feedbackflow.llm.chat import format_conversations, read_back
-from feedbackflow.llm.page_text import extract_pages
+from feedbackflow.llm.page_text import extract_pages, host_templates
 
 
 def test_conversations_survive_a_round_trip(spark):
@@ -63,3 +65,16 @@ def test_copies_of_an_article_keep_what_only_they_have(spark):
     text = "Floods\n{}It rained.\nThen more.\nNever seen"
     assert all(found[k] == text.format("" if k % 2 else "Read our guide\n") for k in range(24))
     assert all(found[k] == f"Title {k}\nOne {k}\nTwo" for k in range(24, 44))
+
+
+def test_templates_do_not_grow_with_ids_of_single_pages(spark):
+    rows = [(k, f"http://ids.example/{k}", _page(
+        k, f"<article id='post-{k}' class='post tag-{k}'><h1>Title {k}</h1>"
+           f"<div class='tip' id='tip-{k}'>Read our guide</div><div id='text-{k}'><p>One {k}<p>Two</div>"
+           f"<x-{k}>Three</x-{k}></article>")) for k in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_pages(pages).collect()}
+    assert all(found[k] == f"Title {k}\nOne {k}\nTwo" for k in range(200))
+    sizes = [len(host_templates(pages.limit(n).withColumn("host", F.lit("ids"))).first()["template"])
+             for n in (20, 200)]
+    assert sizes[1] < 1.2 * sizes[0]
