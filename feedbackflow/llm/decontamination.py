@@ -3,7 +3,9 @@
 Words are compared without case and punctuation. Spaced seeds are fixed masks over a few words in a
 row that ignore some of them, so a replaced word spoils only the seeds that look at it. Hashes under
 each mask are joined between benchmark items and documents. A hit lines up an item with a document;
-the item's words are then compared one by one along that line.
+the item's words are then compared one by one along that line. Inserted or missing words shift the rest
+of an item to a line nearby, so neighbouring lines are joined into one path. A document holds an item
+if most of the item's words agree, or most words of a long stretch of it.
 
 The items are the query set. They are taken in blocks of a fixed number of words, and each block's
 hashes go to every task, so documents are neither shuffled nor multiplied.
@@ -12,6 +14,7 @@ hashes go to every task, so documents are neither shuffled nor multiplied.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 from feedbackflow.llm.words import mix, odd_constants, texts_of, word_hashes
 
 MASKS = ("1111", "1101011", "11001011")  # 1: the word counts, 0: any word
-LEAST_PERCENT = 75  # of an item's words that must agree
+LEAST_PERCENT = 75  # of the words of an item, or of a long stretch, that must agree
+STRETCH_WORDS = 13  # least length of a stretch that counts without the rest of its item
 LEAST_WORDS = 5  # items with fewer words are found only as a whole
 BLOCK_WORDS = 1_000_000
 
@@ -45,6 +49,39 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+def _stretch(same: np.ndarray) -> tuple[int, int]:
+    """First word and agreeing words of the long stretch of an item in which most words agree."""
+    gain = np.concatenate([[0], np.cumsum(100 * same.astype(np.int64) - LEAST_PERCENT)])
+    count = np.concatenate([[0], np.cumsum(same)])
+    # For each end the earliest start from which enough words agree; the lowest sums so far suffice.
+    ends = np.arange(STRETCH_WORDS, len(gain))
+    starts = np.searchsorted(-np.minimum.accumulate(gain), -gain[ends])
+    found = np.where(ends - starts >= STRETCH_WORDS, count[ends] - count[starts], 0)
+    if not found.any():
+        return 0, 0
+    best = int(found.argmax())
+    return int(starts[best]), int(found[best])
+
+
+def _path(same: np.ndarray) -> np.ndarray:
+    """The line to follow at each word of an item so that most words agree; a change costs one word.
+
+    ``same`` has a row for each line and a column for each word.
+    """
+    total, came = np.zeros(len(same), np.int64), np.empty(same.shape[::-1], np.int64)
+    own = np.arange(len(same))
+    for k, column in enumerate(same.T):
+        top = int(total.argmax())
+        came[k] = np.where(total >= total[top] - 1, own, top)
+        total = np.maximum(total, total[top] - 1) + column
+    path = np.empty(same.shape[1], np.int64)
+    at = int(total.argmax())
+    for k in range(len(path) - 1, -1, -1):
+        path[k] = at
+        at = came[k, at]
+    return path
+
+
 class Items:
     """Benchmark items with an index from seeds to places."""
 
@@ -75,13 +112,43 @@ class Items:
                     lines.add((item, at - place))
                     first += 1
         best: dict[int, tuple[int, int]] = {}
-        for item, start in sorted(lines):
-            own = self.words[item]
+        for item, starts in groupby(sorted(lines), key=lambda line: line[0]):
+            if found := self._compared(words, self.words[item], [start for _, start in starts]):
+                best[item] = found
+        return best
+
+    @staticmethod
+    def _compared(words: np.ndarray, own: np.ndarray, starts: list[int]) -> tuple[int, int] | None:
+        """The place and the agreeing words of an item on the lines that begin at ``starts``."""
+        least = LEAST_PERCENT if len(own) >= LEAST_WORDS else 100
+        rows, counts = [], []
+        for start in starts:
             begin, end = max(0, start), min(len(words), start + len(own))
-            same = int((words[begin:end] == own[begin - start : end - start]).sum())
-            least = LEAST_PERCENT if len(own) >= LEAST_WORDS else 100
-            if 100 * same >= least * len(own) and same > best.get(item, (0, 0))[1]:
-                best[item] = start, same
+            rows.append((begin - start, words[begin:end] == own[begin - start : end - start]))
+            counts.append(int(rows[-1][1].sum()))
+        top = int(np.argmax(counts))
+        if 100 * counts[top] >= least * len(own):
+            return starts[top], counts[top]
+        if least == 100:
+            return None
+        # No line has enough of the item by itself.
+        enough = LEAST_PERCENT * min(len(own), STRETCH_WORDS)
+        best, first = None, 0
+        for k in range(1, len(starts) + 1):
+            if k < len(starts) and starts[k] - starts[k - 1] <= max(1, len(own) // 4):
+                continue
+            if 100 * sum(counts[first:k]) >= enough:
+                same = np.zeros((k - first, len(own)), bool)
+                for row, (skipped, agree) in zip(same, rows[first:k], strict=True):
+                    row[skipped : skipped + len(agree)] = agree
+                path = _path(same)
+                same = same[path, np.arange(len(own))]
+                at, count = int(same.argmax()), int(same.sum())
+                if 100 * count < least * len(own):
+                    at, count = _stretch(same)
+                if count and (best is None or count > best[1]):
+                    best = starts[first + path[at]], count
+            first = k
         return best
 
 
@@ -104,7 +171,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     """A row for each document and benchmark item that it holds; clean documents have none.
 
     ``start_word`` is where the item begins among the document's words (negative if its beginning is
-    cut off), ``same_words`` of its ``item_words`` agree. ``benchmark`` has item_id and text; null
+    cut off), ``same_words`` of its ``item_words`` agree, if only a stretch is held then those in it.
+    ``benchmark`` has item_id and text; null
     and empty texts on either side match nothing. Rows without a document id are left out, other
     columns are ignored. Empty tables give an empty result.
     """

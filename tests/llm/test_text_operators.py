@@ -114,6 +114,18 @@ def test_contamination_survives_replaced_words(spark, nothing):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_contamination_by_parts_and_with_inserted_words(spark):
+    words = [f"w{k}" for k in range(59)]
+    short = [f"s{k}" for k in range(16)]
+    texts = {1: words[:40], 2: ["x", *words[30:44], "y"], 3: [*short[:8], "new", *short[8:]],
+             4: [*short[:7], *short[9:]], 5: words[:9], 6: [*short[:5], *"abcdefgh", *short[5:9]]}
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(short))],
+                                      "item_id long, text string")
+    found = {tuple(r)[:4] for r in contaminated(docs, benchmark).collect()}
+    assert {(d, i, same) for d, i, _, same in found} == {(1, 1, 40), (2, 1, 14), (3, 2, 16), (4, 2, 14)}
+
+
 def test_packing_keeps_every_token(documents, texts, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
