@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from feedbackflow.llm.words import mix, odd_constants, texts_of, word_hashes
 
 MASKS = ("1111", "1101011", "11001011")  # 1: the word counts, 0: any word
+# If three quarters of at least five words agree, two of them are neighbours. So this mask misses no short
+# item; longer ones do without it, since pairs of words are frequent.
+SHORT_MASK, SHORT_WORDS = "11", 15
 LEAST_PERCENT = 75  # of the words of an item, or of a long stretch, that must agree
 STRETCH_WORDS = 13  # least length of a stretch that counts without the rest of its item
 LEAST_WORDS = 5  # items with fewer words are found only as a whole
@@ -90,9 +93,10 @@ class Items:
         self.words = [plain_words(t) for t in texts]
         self.seeds = {}
         # Items too short for any mask are looked up by their first word.
-        short = [k for k, w in enumerate(self.words) if 0 < len(w) < len(MASKS[0])]
-        for mask in (*MASKS, "1"):
-            found = [(s, k, at) for k, w in enumerate(self.words) if mask != "1" or k in short
+        short = {k for k, w in enumerate(self.words) if 0 < len(w) < len(MASKS[0])}
+        for mask in (*MASKS, SHORT_MASK, "1"):
+            found = [(s, k, at) for k, w in enumerate(self.words)
+                     if (k in short if mask == "1" else mask != SHORT_MASK or len(w) < SHORT_WORDS)
                      for at, s in enumerate(_seeds(w, mask)[: 1 if mask == "1" else None])]
             if found:
                 keys = np.array([f[0] for f in found], np.uint64)

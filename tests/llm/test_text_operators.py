@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedbackflow.llm import fingerprints
-from feedbackflow.llm.decontamination import contaminated
+from feedbackflow.llm.decontamination import Items, contaminated
 from feedbackflow.llm.near_duplicates import near_duplicate_groups
 from feedbackflow.llm.packing import pack_documents
 from feedbackflow.llm.repeats import remove_repeats
@@ -126,6 +126,15 @@ def test_contamination_by_parts_and_with_inserted_words(spark):
     assert {(d, i, same) for d, i, _, same in found} == {(1, 1, 40), (2, 1, 14), (3, 2, 16), (4, 2, 14)}
 
 
+def test_no_short_item_is_missed_for_replaced_words():
+    for n in range(5, 15):
+        words = [f"w{k}" for k in range(n)]
+        items = Items([1], [" ".join(words).encode()])
+        for replaced in combinations(range(n), n // 4):
+            text = " ".join("x" if k in replaced else w for k, w in enumerate(words))
+            assert items.overlaps(f"a b {text} c".encode()) == {0: (2, n - n // 4)}
+
+
 def test_packing_keeps_every_token(documents, texts, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
