@@ -11,12 +11,14 @@ windows are all clean, and of a toxic one the worst window counts, as the model
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedbackflow.llm.words import texts_of
@@ -29,9 +31,9 @@ LEARNING_RATE, DECAY = 0.05, 0.003
 LEAST_SHARE, LEAST_DOCUMENTS = 0.004, 3  # of the sample that an n-gram occurs in
 THRESHOLD = 0.3
 
-# The model is fitted on at most so many labelled documents of each class, none longer than so many
-# bytes. They are drawn by a hash of their id. All documents are scored, whatever their length.
-TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_BYTES = 1500, 3000, 4000
+# The model is fitted on at most so many labelled documents of each class, drawn by a hash of their
+# id, and on no further ones once the class has so many bytes. Texts of any length are drawn.
+TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_BYTES = 1500, 3000, 4_000_000
 
 # Lower-case letters, digits and all bytes of non-ASCII characters; everything else is an edge.
 _LETTERS = np.zeros(256, np.uint64)
@@ -135,60 +137,72 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Model:
     return Model((vectors @ softmax).astype(np.float32), constant)
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Train on rows of ``id``, ``text`` and ``toxic`` (0 or 1), in one task on a bounded sample."""
-    usable = labelled.filter(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= SAMPLE_BYTES))
-    order = F.xxhash64(F.lit(5), "id")
-    sample = (usable.filter("toxic = 1").orderBy(order).limit(TOXIC_SAMPLE)
-              .unionByName(usable.filter("toxic = 0").orderBy(order).limit(CLEAN_SAMPLE)))
+def fit(documents: DataFrame, labels: DataFrame) -> Model:
+    """Train on rows of ``id`` and ``text``, labelled by rows of ``id`` and ``toxic`` (0 or 1).
+
+    Learning takes one task and a bounded sample: ids are drawn first, then only their texts are
+    read. Repeated rows count as often as they stand there; null ids and other labels not at all.
+    Without a toxic example every text gets the lowest score, as it does without any labels.
+    """
+    known = documents.select("id").join(labels.filter(F.col("toxic").isin(0, 1)), "id")
+    drawn = F.xxhash64(F.lit(5), "id")
+    sizes = {int(r["toxic"]): r["count"] for r in known.groupBy("toxic").count().collect()}
+    sample = reduce(DataFrame.unionByName, [
+        known.filter(F.col("toxic") == toxic).orderBy(drawn, "id").limit(size)
+        for toxic, size in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]).distinct()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, toxic = [], []
+        texts, toxic, taken = [], [], [0, 0]
         for batch in batches:
-            texts += texts_of(batch)
-            toxic += batch.column("toxic").to_pylist()
+            for text, label in zip(texts_of(batch), batch.column("toxic").to_pylist(), strict=True):
+                if taken[label] < SAMPLE_BYTES:
+                    texts.append(text or b"")
+                    toxic.append(label)
+                    taken[label] += len(texts[-1])
         model = train(texts, np.array(toxic, dtype=int))
         yield pa.RecordBatch.from_arrays(
             [pa.array([model.parts.tobytes()], pa.binary()), pa.array([model.constant])],
             ["parts", "constant"])
 
-    row = (sample.select("id", "text", F.col("toxic").cast("int").alias("toxic"))
-           .repartition(1).sortWithinPartitions("id")
+    # At most TOXIC_SAMPLE + CLEAN_SAMPLE ids are broadcast.
+    row = (documents.join(F.broadcast(sample), "id")
+           .select("id", "text", F.col("toxic").cast("int").alias("toxic"))
+           .repartition(1).sortWithinPartitions(drawn, "id", "toxic")
            .mapInArrow(learn, "parts binary, constant double").first())
-    return Model(np.frombuffer(row["parts"], np.float32), row["constant"])
+    if row is None or not sizes.get(1) or not sizes.get(0):
+        return Model(np.zeros(1 << BUCKET_BITS, np.float32), 4.0 if sizes.get(1) else -4.0)
+    # Training weighs both classes alike; the constant brings in their real shares.
+    return Model(np.frombuffer(row["parts"], np.float32),
+                 row["constant"] + math.log(sizes[1] / sizes[0]))
 
 
-def score_documents(documents: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
-    """``documents`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.3 on).
-
-    Null texts and texts without words score 0. Columns named score or predicted are replaced. An
-    empty table gives an empty result.
-    """
+def toxicity(model: Model, text_column: str = "text") -> Column:
+    """Scores from 0 to 1; null texts and texts without words score 0."""
     parts, constant = model.parts, model.constant
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         own = Model(parts, constant)
-        return texts.map(lambda t: own.score(t.encode() if t else None))
+        return texts.map(lambda t: own.score(t.encode() if t else None)).astype(float)
 
-    scored = documents.withColumn("score", score(F.col(text_column)))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    return score(F.col(text_column))
 
 
-def held_out(id_column: str = "doc_id"):
+def held_out(id_column: str = "doc_id") -> Column:
     """Rows that no model learns from: a quarter, by the checksum of their id."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 4 == 2
 
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame) -> Model:
-    """Train on the labelled documents that aren't held out."""
-    known = labels.filter(~held_out()).select(F.col("doc_id").alias("id"), "toxic")
-    return fit(documents.select(F.col("doc_id").alias("id"), "text").join(known, "id"))
+    """Train on the labelled documents that aren't held out, found by their doc_id."""
+    return fit(documents.select(F.col("doc_id").alias("id"), "text"),
+               labels.filter(~held_out()).select(F.col("doc_id").alias("id"), "toxic"))
 
 
 def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Toxicity of every document."""
+    """Toxicity of every document; ``predicted`` is 1 from a score of 0.3 on."""
     documents = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     model = fit_on_labels(documents, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return score_documents(documents, model).select(
-        "doc_id", held_out().alias("held_out"), "score", "predicted")
+    return documents.select("doc_id", held_out().alias("held_out"),
+                            toxicity(model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -20,7 +20,7 @@ from feedbackflow.llm.repeats import remove_repeats
 from feedbackflow.llm.sharding import interleave
 from feedbackflow.llm.token_counts import PieceCounter, count_pieces
 from feedbackflow.llm.tokens import token_ids
-from feedbackflow.llm.toxicity import fit, score_documents
+from feedbackflow.llm.toxicity import fit, toxicity
 from feedbackflow.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, id string, component string, packed int"
@@ -235,7 +235,28 @@ def test_toxicity_on_held_out_misspellings(spark):
                                   + [(900, None, 0), (901, "x", None)], schema)
     test = spark.createDataFrame([row(k, k % 2 == 0, ["s", "ity", "um"]) for k in range(200)]
                                  + [(900, None, 0), (901, "", 0)], schema)
-    scored = score_documents(test, fit(train))
+    model = fit(train.select("id", "text"), train.select("id", "toxic"))
+    scored = test.withColumn("score", toxicity(model)).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
     wrong = scored.filter(F.col("predicted") != F.col("toxic")).count()
     assert wrong <= 10
     assert scored.filter("id >= 900 AND score = 0").count() == 2
+
+
+def test_toxicity_learns_from_long_texts_and_from_nothing(spark):
+    # Invented insults in texts of 8,000 bytes and more.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeioulmnrst", k=rng.randrange(2, 8))) for _ in range(300)]
+    rows = []
+    for k in range(300):
+        own = rng.choices(words, k=2000)
+        own[7] = "grobzik" if k % 5 == 0 else own[7]
+        rows.append((k, " ".join(own), int(k % 5 == 0)))
+    table = spark.createDataFrame(rows, "id long, text string, toxic int")
+    documents, labels = table.select("id", "text"), table.select("id", "toxic")
+    scores = documents.withColumn("score", toxicity(fit(documents, labels.filter("id < 200"))))
+    found = {r["id"]: r["score"] >= 0.3 for r in scores.filter("id >= 200").collect()}
+    assert sum(found[k] == (k % 5 == 0) for k in found) >= 95
+    for model in (fit(documents, labels.limit(0)), fit(documents.limit(0), labels)):
+        assert scores.select(toxicity(model).alias("none")).filter("none >= 0.3").count() == 0
+    assert documents.limit(0).select(toxicity(model)).count() == 0
