@@ -1,14 +1,13 @@
 """Forum collection re-expressed over landed posts and comment trees.
 
 Listings become ranked windows (top by score, newest, landed order), comment trees become an
-adjacency table walked breadth first with depth-bounded self-joins, and the post and comment
-records are plain projections.
+adjacency table whose paths double in length with each self-join, and the post and comment records
+are plain projections.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,36 +101,56 @@ def latest_listed(posts: DataFrame) -> DataFrame:
     return best.select("subreddit", "id", "_p.*").select(*posts.columns)
 
 
+def first_paths(comments: DataFrame, max_depth: int) -> DataFrame:
+    """``submission_id``, ``comment_id`` and ``path`` of every comment within ``max_depth`` levels.
+
+    ``path`` holds the sibling positions from the top-level ancestor down. A comment that landed in
+    several places has its first path: the shortest, then the least. Each round joins what is known
+    of every path with what is known of the ancestor it ends at, which doubles its length, so four
+    rounds cover sixteen levels. ``above`` is that ancestor, null once the top level is reached.
+    """
+    def least(paths: DataFrame) -> DataFrame:
+        return paths.groupBy("submission_id", "comment_id", "above").agg(
+            F.min(F.struct(F.size("path").alias("depth"), "path"))["path"].alias("path"))
+
+    known = pin(least(comments.select("submission_id", "comment_id", F.col("parent_id").alias(
+        "above"), F.array("sibling_pos").alias("path"))))
+    reached = 1
+    while reached < max_depth:
+        ancestors = known.select("submission_id", F.col("comment_id").alias("above"),
+                                 F.col("above").alias("_next"), F.col("path").alias("_before"))
+        longer = known.join(ancestors, ["submission_id", "above"]).select(
+            "submission_id", "comment_id", F.col("_next").alias("above"),
+            F.concat("_before", "path").alias("path"))
+        known = pin(least(known.filter("above IS NULL").unionByName(longer)))
+        reached *= 2
+    return known.filter("above IS NULL").drop("above")
+
+
 def comment_levels(comments: DataFrame, max_depth: int = 10,
                    materialize: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Comments reachable from a top-level comment of the same post, with ``depth`` (top level
     is 1) and ``path``, the sibling positions from the top-level ancestor down.
 
-    Each level is one equi-join of the remaining comments with the previous level on
-    ``(submission_id, parent_id)``; comments deeper than ``max_depth`` or whose parent chain
-    never reaches a top-level comment are left out. The lean adjacency table is checkpointed
-    once to the shared checkpoint folder, so the levels read it instead of re-running its
-    lineage ``max_depth`` times.
+    A reply to a comment that landed in several places follows that comment's first path, so it has
+    one place itself. Comments deeper than ``max_depth`` or whose parent chain never reaches a
+    top-level comment are left out. The lean adjacency table is checkpointed once to the shared
+    checkpoint folder, so later steps read it instead of re-running its lineage.
     """
-    carry = list(carry)
     lean = comments.select(F.col("id").alias("comment_id"), "submission_id", "parent_id",
                            "sibling_pos", *carry)
     if materialize:
         lean = pin(lean)
-    level = lean.filter(F.col("parent_id").isNull()).select(
-        "submission_id", "comment_id", "parent_id", F.lit(1).alias("depth"),
-        F.array("sibling_pos").alias("path"), *carry)
-    replies = lean.filter(F.col("parent_id").isNotNull())
-    levels = [level]
-    for depth in range(2, max_depth + 1):
-        # A parent landed in several versions lends its replies one path, the smallest.
-        parents = level.groupBy("submission_id", F.col("comment_id").alias("parent_id")).agg(
-            F.min("path").alias("_parent_path"))
-        level = replies.join(parents, ["submission_id", "parent_id"], "inner").select(
-            "submission_id", "comment_id", "parent_id", F.lit(depth).alias("depth"),
-            F.concat("_parent_path", F.array("sibling_pos")).alias("path"), *carry)
-        levels.append(level)
-    return reduce(lambda a, b: a.unionByName(b), levels)
+    columns = ["submission_id", "comment_id", "parent_id"]
+    own = F.array("sibling_pos")
+    top = lean.filter("parent_id IS NULL").select(*columns, own.alias("path"), *carry)
+    if max_depth > 1:
+        parents = first_paths(lean, max_depth - 1).select(
+            "submission_id", F.col("comment_id").alias("parent_id"), F.col("path").alias("_above"))
+        replies = lean.join(parents, ["submission_id", "parent_id"]).select(
+            *columns, F.concat("_above", own).alias("path"), *carry)
+        top = top.unionByName(replies.filter(F.size("path") <= max_depth))
+    return top.select(*columns, F.size("path").alias("depth"), "path", *carry)
 
 
 def order_comment_tree(comments: DataFrame, max_depth: int = 10,
@@ -141,7 +160,7 @@ def order_comment_tree(comments: DataFrame, max_depth: int = 10,
     element by element. Adds 1-based ``position``.
 
     With ``limit`` only the first ``limit`` comments per post are kept: the first n comments
-    lie within n levels, so fewer joins run, and the rank filter lets Spark cut each post to
+    lie within n levels, so fewer rounds run, and the rank filter lets Spark cut each post to
     ``limit`` rows per task before the shuffle. Without it every comment is ranked with a
     range-partitioned rank, so a post holding most comments is spread over many tasks.
     """

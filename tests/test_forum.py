@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from feedbackflow import schemas
 from feedbackflow.operators import forum as fo
 
@@ -83,3 +85,44 @@ def test_ingest_forum_newest_without_community(spark):
     assert sorted(r.id for r in post_rows.collect()) == ["p", "q"]
     assert "subreddit" not in post_rows.columns and "subreddit" not in comment_rows.columns
     assert comment_rows.count() == 5
+
+
+def test_each_reply_has_one_place_under_a_comment_that_landed_twice(spark):
+    rng = random.Random(6)
+    for _ in range(3):
+        # Made-up trees in which a comment may have landed under several parents.
+        landed = {(f"c{k}", rng.choice([None, *(f"c{j}" for j in range(40))]), rng.randrange(4))
+                  for k in range(40) for _ in range(rng.choice([1, 1, 2]))}
+        first, level = {}, {c: (p,) for c, above, p in sorted(landed, key=str, reverse=True)
+                            if above is None}
+        for c, above, p in landed:
+            if above is None:
+                level[c] = min(level[c], (p,))
+        while level:  # level by level, so a shorter path always comes first
+            first.update(level)
+            below = {}
+            for c, above, p in landed:
+                if above in level and c not in first:
+                    path = (*level[above], p)
+                    below[c] = min(below.get(c, path), path)
+            level = below
+        want = sorted((c, above or "", (*first[above], p) if above else (p,))
+                      for c, above, p in landed
+                      if above is None or (above in first and len(first[above]) < 10))
+        comments = spark.createDataFrame(
+            [(c, "s", above, p) for c, above, p in landed],
+            "id string, submission_id string, parent_id string, sibling_pos int")
+        got = sorted((r.comment_id, r.parent_id or "", tuple(r.path))
+                     for r in fo.comment_levels(comments).collect())
+        assert got == want
+
+
+def test_chains_end_at_the_depth_limit(spark):
+    chain = [(f"c{k}", "s", f"c{k - 1}" if k else None, 0) for k in range(20)]
+    circle = [("x", "s", "y", 0), ("y", "s", "x", 0)]
+    comments = spark.createDataFrame(
+        chain + circle, "id string, submission_id string, parent_id string, sibling_pos int")
+    for limit in (1, 2, 9, 10, 17):
+        levels = fo.comment_levels(comments, limit).collect()
+        assert sorted((r.depth, r.comment_id) for r in levels) == [
+            (k + 1, f"c{k}") for k in range(limit)]
