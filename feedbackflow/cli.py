@@ -8,8 +8,8 @@
     python -m feedbackflow.cli refresh-reviews --source DIR --out DIR
     python -m feedbackflow.cli build-dashboard --source DIR --out DIR
 
-``--source`` holds the landed tables (``<name>.parquet``); outputs are overwritten, so a rerun
-after a stop rebuilds the same files. Set ``spark.checkpoint.dir`` to shared storage on a
+``--source`` holds the landed tables (``<name>.parquet``); outputs are replaced, so a rerun after
+a stop gives the same tables. Set ``spark.checkpoint.dir`` to shared storage on a
 cluster (``--conf spark.checkpoint.dir=...``).
 """
 
@@ -33,6 +33,7 @@ from feedbackflow.plans import forum as forum_jobs
 from feedbackflow.plans.reviews import refresh_cleaned_reviews
 from feedbackflow.session import build_session
 from feedbackflow.sources import (
+    StoredTable,
     read_cleaned_csv,
     read_table,
     write_cleaned_csv,
@@ -42,27 +43,31 @@ from feedbackflow.sources import (
 )
 
 
+def cleaned_table(spark: SparkSession, out_dir: str) -> StoredTable:
+    """The cleaned reviews under ``out_dir``; readers see the old table until a new one is whole."""
+    return StoredTable(spark, os.path.join(out_dir, "reviews_cleaned"), schemas.REVIEWS_CLEANED)
+
+
 def clean_reviews_job(spark: SparkSession, reviews: DataFrame, products: DataFrame,
                       out_dir: str) -> dict:
-    """Write the cleaned table as Parquet, then a CSV copy exported from that Parquet (not
-    recomputed), and return the deduplication report. The report reads only the join keys:
+    """Store the cleaned table, then a CSV copy exported from what was stored (not recomputed), and
+    return the deduplication report. The report reads only the join keys:
     rows before is a count of the joined key columns, rows after the written row count."""
     cleaned = cleaning.clean_reviews(reviews, products)
-    parquet_path = os.path.join(out_dir, "reviews_cleaned.parquet")
+    stored = cleaned_table(spark, out_dir)
     csv_path = os.path.join(out_dir, "reviews_cleaned_csv")
-    write_parquet(cleaned, parquet_path)
-    written = spark.read.schema(schemas.REVIEWS_CLEANED).parquet(parquet_path)
+    stored.replace(cleaned)
+    written = stored.read()
     write_cleaned_csv(written, csv_path)
     rows_before = cleaning.duplicate_report(reviews, products).first()["rows_before"]
     rows_after = written.count()
     return {"rows_before": rows_before, "rows_after": rows_after,
-            "rows_removed": rows_before - rows_after, "parquet": parquet_path, "csv": csv_path}
+            "rows_removed": rows_before - rows_after, "parquet": stored.snapshot_path(), "csv": csv_path}
 
 
 def verify_cleaned_csv(spark: SparkSession, out_dir: str) -> bool:
     """True when the CSV copy reads back to exactly the Parquet rows."""
-    parquet = spark.read.schema(schemas.REVIEWS_CLEANED).parquet(
-        os.path.join(out_dir, "reviews_cleaned.parquet"))
+    parquet = cleaned_table(spark, out_dir).read()
     csv = read_cleaned_csv(spark, os.path.join(out_dir, "reviews_cleaned_csv"),
                            schemas.REVIEWS_CLEANED)
     return parquet.exceptAll(csv).isEmpty() and csv.exceptAll(parquet).isEmpty()
@@ -110,11 +115,11 @@ def extract_cards_job(spark: SparkSession, source_dir: str, out_dir: str) -> dic
 
 
 def stream_clean_reviews_job(spark: SparkSession, source_dir: str, out_dir: str) -> dict:
-    """Process newly landed review files into the cleaned table's changelog; rerunning with
-    the same ``out_dir`` resumes from the checkpoint."""
+    """Take newly landed review files into the stored tables; rerunning with the same ``out_dir``
+    resumes from the checkpoint."""
     from feedbackflow.plans.streams import stream_clean_reviews
     current = stream_clean_reviews(spark, source_dir, root=os.path.join(out_dir, "stream"))
-    write_parquet(current, os.path.join(out_dir, "reviews_cleaned.parquet"))
+    cleaned_table(spark, out_dir).replace(current)
     return {"out": out_dir}
 
 
@@ -124,8 +129,7 @@ def refresh_reviews_job(spark: SparkSession, source_dir: str, out_dir: str) -> d
     stop gives the same result."""
     write_parquet(cleaning.unusable_changes(read_table(spark, source_dir, "review_changes")),
                   os.path.join(out_dir, "review_changes_quarantine.parquet"))
-    write_parquet(refresh_cleaned_reviews(spark, source_dir),
-                  os.path.join(out_dir, "reviews_cleaned.parquet"))
+    cleaned_table(spark, out_dir).replace(refresh_cleaned_reviews(spark, source_dir))
     return {"out": out_dir}
 
 

@@ -115,6 +115,11 @@ def normalize_reviews(filled: DataFrame) -> DataFrame:
     return arrange_columns(out)
 
 
+def unique_reviews(reviews: DataFrame) -> DataFrame:
+    """One raw review per review id, the one whose joined row the cleaning job keeps."""
+    return dedupe_by_key(reviews, ("review_id",), _ranked(reviews))
+
+
 def clean_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Flagship cleaning job as one plan: deduplicate reviews by review id and products by SKU,
     join, fill, normalize text, derive category, length and UTC date parts.
@@ -122,7 +127,7 @@ def clean_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     The joined columns rank review columns first, so this keeps the same rows as deduplicating the
     joined table, without building a row for each pair of a repeated SKU."""
     return normalize_reviews(fill_missing(enrich_reviews(
-        dedupe_by_key(reviews, ("review_id",), _ranked(reviews)),
+        unique_reviews(reviews),
         dedupe_by_key(products, ("sku",), _ranked(products)))))
 
 
@@ -164,12 +169,12 @@ def merge_review_batch(existing: DataFrame, new_reviews: DataFrame,
 def apply_changes(reviews: DataFrame, changes: DataFrame) -> DataFrame:
     """Raw reviews after landed changes: of each review id's changes only the one with the largest
     ``change_id`` counts. It replaces all rows of that id, or removes them if the review is
-    withdrawn. Changes without a review id are left out (see ``unusable_changes``)."""
+    withdrawn (a null flag says that it isn't). Changes without a review id are left out (see ``unusable_changes``)."""
     columns = [c for c in REVIEW_COLUMNS if c != "review_id"]
     latest = changes.filter(F.col("review_id").isNotNull()).groupBy("review_id").agg(
         F.max_by(F.struct("is_withdrawn", *columns), "change_id").alias("_c"))
     return reviews.select(*REVIEW_COLUMNS).join(latest, "review_id", "left_anti").unionByName(
-        latest.filter(~F.col("_c.is_withdrawn")).select("review_id",
+        latest.filter(~F.coalesce("_c.is_withdrawn", F.lit(False))).select("review_id",
                                                         *[f"_c.{c}" for c in columns]))
 
 

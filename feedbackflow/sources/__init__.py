@@ -10,9 +10,10 @@ from feedbackflow.sources.csv_io import (
 )
 from feedbackflow.sources.pages import parse_pages
 from feedbackflow.sources.parquet_io import write_parquet
+from feedbackflow.sources.stored_table import FoldedTable, StoredTable
 from feedbackflow.sources.tables import read_table, table_path
 
 __all__ = [
-    "parse_pages", "read_cleaned_csv", "read_csv", "read_multiline_csv", "read_table",
-    "table_path", "write_cleaned_csv", "write_csv", "write_parquet", "write_raw_csv",
+    "FoldedTable", "StoredTable", "parse_pages", "read_cleaned_csv", "read_csv", "read_multiline_csv",
+    "read_table", "table_path", "write_cleaned_csv", "write_csv", "write_parquet", "write_raw_csv",
 ]

@@ -10,22 +10,21 @@ neither loses nor doubles anything. Readers fold the changelog with the same mon
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from feedbackflow.sources.stored_table import Folder
 
-def run_to_changelog(updates: DataFrame, table_path: str, checkpoint_path: str,
-                     available_now: bool = True, processing_time: str | None = None):
-    """Start ``updates`` (a streaming aggregation) in update mode into the changelog.
+
+def run_batches(rows: DataFrame, take: Callable[[DataFrame, int], None], checkpoint_path: str,
+                output_mode: str, available_now: bool = True, processing_time: str | None = None):
+    """Hand each micro-batch of a streaming table and its number to ``take``.
 
     With ``available_now`` the query processes everything that has landed and stops; the
     call then waits for it. Otherwise the running query is returned."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
-
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (rows.writeStream.outputMode(output_mode).foreachBatch(take)
               .option("checkpointLocation", checkpoint_path))
     if available_now:
         query = writer.trigger(availableNow=True).start()
@@ -36,9 +35,18 @@ def run_to_changelog(updates: DataFrame, table_path: str, checkpoint_path: str,
     return writer.start()
 
 
+def run_to_changelog(updates: DataFrame, table_path: str, checkpoint_path: str,
+                     available_now: bool = True, processing_time: str | None = None):
+    """Start ``updates`` (a streaming aggregation) in update mode into the changelog."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+
+    return run_batches(updates, write_batch, checkpoint_path, "update", available_now,
+                       processing_time)
+
+
 def read_changelog(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """All changelog rows (without ``batch_id``); an empty stream gives an empty table."""
-    try:
-        return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
-    except AnalysisException:
+    """All changelog rows (without ``batch_id``); a stream that wrote nothing gives an empty table."""
+    if not Folder(spark, table_path).exists():
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())

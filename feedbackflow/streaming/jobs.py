@@ -9,46 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedbackflow.functions import parse_timestamp, utc_date
-from feedbackflow.operators.cleaning import (
-    ENRICHED_COLUMNS,
-    _null_last_key,
-    fill_missing,
-    normalize_reviews,
-)
-from feedbackflow.streaming.changelog import read_changelog, run_to_changelog
+from feedbackflow.operators.cleaning import clean_reviews, unique_reviews
+from feedbackflow.schemas import REVIEWS
+from feedbackflow.sources.stored_table import FoldedTable
+from feedbackflow.streaming.changelog import read_changelog, run_batches
 
-ORDER_COLUMNS = [c for c in ENRICHED_COLUMNS if c != "review_id"]
-
-
-def _best_row(df: DataFrame) -> DataFrame:
-    """Per review id, the (null-last ordered) smallest joined row, as one struct column."""
-    return df.groupBy("review_id").agg(F.min(F.struct(*_null_last_key(ORDER_COLUMNS)))
-                                       .alias("best"))
-
-
-def cleaned_review_updates(review_stream: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming per-review-id winner over all rows seen so far. The static products table is
-    joined to each micro-batch; the state holds one row per review id."""
-    joined = review_stream.join(products, review_stream["product_sku"] == products["sku"], "left")
-    return _best_row(joined.select(*ENRICHED_COLUMNS))
-
-
-def current_cleaned_reviews(spark: SparkSession, table_path: str,
-                            updates_schema: T.StructType) -> DataFrame:
-    """The cleaned table as of the last committed batch: fold the changelog by review id with
-    the same ordering, then fill, normalize and derive exactly as the batch job does."""
-    log = read_changelog(spark, table_path, updates_schema)
-    folded = log.groupBy("review_id").agg(F.min("best").alias("best"))
-    rows = folded.select("review_id", *[F.col(f"best._v_{c}").alias(c) for c in ORDER_COLUMNS])
-    return normalize_reviews(fill_missing(rows.select(*ENRICHED_COLUMNS)))
+def reviews_as_landed(spark: SparkSession, table_path: str) -> FoldedTable:
+    """The stored table of raw reviews, one row per review id, chosen as the batch job does."""
+    return FoldedTable(spark, table_path, REVIEWS, unique_reviews)
 
 
 def clean_review_stream(spark: SparkSession, review_stream: DataFrame, products: DataFrame,
                         table_path: str, checkpoint_path: str) -> DataFrame:
-    """Run the cleaning stream over everything landed so far and return the current table."""
-    updates = cleaned_review_updates(review_stream, products)
-    run_to_changelog(updates, table_path, checkpoint_path)
-    return current_cleaned_reviews(spark, table_path, updates.schema)
+    """Take everything landed so far into the stored table and return the cleaned reviews.
+
+    Reviews are deduplicated before they meet the products, so a repeated SKU never multiplies
+    them. The stream itself keeps no state: a micro-batch is folded with the stored rows, so late
+    and repeated reviews give the same table in any order. Table and checkpoint belong together.
+    """
+    stored = reviews_as_landed(spark, table_path)
+    run_batches(review_stream, stored.add, checkpoint_path, "append")
+    stored.settle()
+    return clean_reviews(stored.read(), products)
 
 
 def daily_review_updates(review_stream: DataFrame) -> DataFrame:
