@@ -8,6 +8,7 @@ price choice, counts per page) is ordinary DataFrame work.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,18 +38,21 @@ def _has_token(class_attr: str | None, mark: str) -> bool:
 
 
 class _Element:
-    __slots__ = ("tag", "texts")
+    """An element and the part of the page's texts that lies in it; no end until it closes."""
 
-    def __init__(self, tag: str):
-        self.tag = tag
-        self.texts: list[str] | None = None
+    __slots__ = ("tag", "start", "end", "card")
+
+    def __init__(self, tag: str, start: int):
+        self.tag, self.start = tag, start
+        self.end: int | None = None
+        self.card: _Card | None = None
 
 
 class _Card:
-    __slots__ = ("pos", "class_attr", "element", "title", "span_price", "div_price")
+    __slots__ = ("pos", "class_attr", "title", "span_price", "div_price")
 
-    def __init__(self, pos: int, class_attr: str, element: _Element):
-        self.pos, self.class_attr, self.element = pos, class_attr, element
+    def __init__(self, pos: int, class_attr: str):
+        self.pos, self.class_attr = pos, class_attr
         self.title = self.span_price = self.div_price = None
 
 
@@ -57,57 +61,68 @@ class CardScanner(HTMLParser):
 
     Unclosed elements end at the document end; an end tag closes the nearest open element of
     that name and is ignored when none is open. Text of an element is its text nodes, each
-    stripped, joined with no separator; entities are decoded.
+    stripped, joined with no separator; entities are decoded. The page's texts are listed once, and
+    nothing is looked for among all open elements, so time grows with the page's size alone.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.pending: list[str] = []
+        self.texts: list[str] = []
         self.stack: list[_Element] = []
+        self.open_tags: Counter[str] = Counter()
         self.cards: list[_Card] = []
-        self.open_cards: list[tuple[_Card, _Element]] = []
+        # Open containers, outermost first, that lack the field so far.
+        self.lacking: dict[str, list[_Card]] = {"title": [], "span_price": [], "div_price": []}
 
     def handle_starttag(self, tag, attrs):
         self._end_text()
         attrs = dict(attrs)
         cls = attrs.get("class")
-        el = _Element(tag)
-        # Containers still open are the ancestors of this element.
-        for card, _ in self.open_cards:
-            if tag == "div" and card.title is None and _has_token(cls, TITLE_MARK):
-                card.title = el
-            if (tag == "span" and card.span_price is None
-                    and attrs.get("data-testid") == PRICE_TESTID):
-                card.span_price = el
-            if tag == "div" and card.div_price is None and _has_token(cls, PRICE_MARK):
-                card.div_price = el
-        if any(x is el for c, _ in self.open_cards for x in (c.title, c.span_price, c.div_price)):
-            el.texts = []
+        el = _Element(tag, len(self.texts))
+        if tag == "div" and _has_token(cls, TITLE_MARK):
+            self._found("title", el)
+        if tag == "span" and attrs.get("data-testid") == PRICE_TESTID:
+            self._found("span_price", el)
+        if tag == "div" and _has_token(cls, PRICE_MARK):
+            self._found("div_price", el)
         if tag in VOID_ELEMENTS:
             return
         if tag == "div" and _has_token(cls, CONTAINER_MARK):
-            card = _Card(len(self.cards) + 1, cls, el)
-            self.cards.append(card)
-            self.open_cards.append((card, el))
+            el.card = _Card(len(self.cards) + 1, cls)
+            self.cards.append(el.card)
+            for cards in self.lacking.values():
+                cards.append(el.card)
         self.stack.append(el)
+        self.open_tags[tag] += 1
+
+    def _found(self, field: str, el: _Element):
+        """Containers still open are the ancestors of this element."""
+        for card in self.lacking[field]:
+            setattr(card, field, el)
+        self.lacking[field].clear()
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS and self.stack and self.stack[-1].tag == tag:
-            self._close(len(self.stack) - 1)
+        if tag not in VOID_ELEMENTS:
+            self._close(tag)
 
     def handle_endtag(self, tag):
         self._end_text()
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
-                self._close(i)
-                return
-
-    def _close(self, i: int):
-        closed = self.stack[i:]
-        del self.stack[i:]
-        ids = {id(e) for e in closed}
-        self.open_cards = [(c, e) for c, e in self.open_cards if id(e) not in ids]
+        if self.open_tags[tag]:
+            self._close(tag)
+
+    def _close(self, tag: str):
+        """Close elements from the innermost out, up to the first of this name."""
+        closed = None
+        while closed != tag:
+            el = self.stack.pop()
+            closed, el.end = el.tag, len(self.texts)
+            self.open_tags[closed] -= 1
+            if el.card:
+                for cards in self.lacking.values():
+                    if cards and cards[-1] is el.card:
+                        cards.pop()
 
     def handle_data(self, data):
         # The parser can deliver one text in pieces, such as around a literal "<".
@@ -124,15 +139,12 @@ class CardScanner(HTMLParser):
     def _end_text(self):
         s = "".join(self.pending).strip()
         self.pending.clear()
-        if not s:
-            return
-        for el in self.stack:
-            if el.texts is not None:
-                el.texts.append(s)
-
+        if s:
+            self.texts.append(s)
 
-def _text(el: _Element | None) -> str | None:
-    return None if el is None else "".join(el.texts or ())
+    def text(self, el: _Element | None) -> str | None:
+        """The text of a title or price element, null without one."""
+        return None if el is None else "".join(self.texts[el.start : el.end])
 
 
 def scan_page(html: str | None) -> list[tuple]:
@@ -144,7 +156,8 @@ def scan_page(html: str | None) -> list[tuple]:
     scanner.feed(html)
     scanner.close()
     scanner._end_text()
-    return [(c.pos, c.class_attr, _text(c.title), _text(c.span_price), _text(c.div_price),
+    text = scanner.text
+    return [(c.pos, c.class_attr, text(c.title), text(c.span_price), text(c.div_price),
              c.title is not None, c.span_price is not None, c.div_price is not None)
             for c in scanner.cards]
 

@@ -13,7 +13,7 @@ from feedbackflow.functions import join_category_path, reviewer_name
 from feedbackflow.operators.joins import join_small
 from feedbackflow.operators.paging import cap_by_page, valid_page_prefix
 from feedbackflow.operators.ranking import first_per_group
-from feedbackflow.session import pin
+from feedbackflow.session import pin, store
 from feedbackflow.schemas import PRODUCT_ITEM, REVIEW_ITEM
 from feedbackflow.sources.pages import parse_pages
 
@@ -127,8 +127,9 @@ def append_batches(*dfs: DataFrame) -> DataFrame:
 
 
 def products_from_pages(product_responses: DataFrame, max_rows: int | None = 1000) -> DataFrame:
-    """The raw products table from landed search pages: stop rule, row cap, flatten."""
-    parsed = parse_product_pages(product_responses)
+    """The raw products table from landed search pages: stop rule, row cap, flatten. The pages are
+    decoded once into stored typed items, which the stop rule and the result read."""
+    parsed = store(parse_product_pages(product_responses), "product_pages")
     pages = kept_pages(parsed, max_rows)
     return flatten_products(items_of(parsed, pages))
 
@@ -142,8 +143,9 @@ def review_pages_for(review_responses: DataFrame, skus: DataFrame,
 
 
 def reviews_from_pages(review_responses: DataFrame) -> DataFrame:
-    """The raw reviews table from landed review pages, honouring each request's stop rule."""
-    parsed = parse_review_pages(review_responses)
+    """The raw reviews table from landed review pages, honouring each request's stop rule.
+    Each page is decoded once."""
+    parsed = store(parse_review_pages(review_responses), "review_pages")
     return flatten_reviews(items_of(parsed, kept_pages(parsed)))
 
 

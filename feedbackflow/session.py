@@ -88,3 +88,12 @@ def pin(df):
     upstream plan, and a lost executor re-reads files rather than recomputing them."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df, name: str):
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Unlike ``pin`` this keeps columns apart, so later steps read only those they need."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

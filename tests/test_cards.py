@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from feedbackflow import schemas
 from feedbackflow.operators import cards
 
@@ -36,3 +38,11 @@ def test_truncated_and_empty_pages(spark):
                           '<span data-testid="ProductPrice">$5', "<html></html>", "")
     got = [(r.page_id, r.title, r.price) for r in cards.extract_cards(pages).collect()]
     assert got == [(0, "A", "$5")]
+
+
+def test_time_grows_with_the_page_alone():
+    # Made-up pages whose elements never close.
+    start = time.perf_counter()
+    for unit in ("<p>a</b>", '<div class="ProductCard">a'):
+        cards.scan_page(unit * 100_000)
+    assert time.perf_counter() - start < 30

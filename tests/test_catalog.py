@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedbackflow import schemas
 from feedbackflow.functions import join_category_path, reviewer_name, reviewer_name_any
+from feedbackflow.sources import read_table
 from feedbackflow.operators import catalog as cat
 
 
@@ -133,3 +134,11 @@ def test_ingest_catalog_takes_each_collected_sku_once(spark):
                               spark.createDataFrame(reviews, schemas.RESPONSES))
     assert p.count() == 4
     assert sorted(x.review_id for x in r.collect()) == ["1", "2"]
+
+
+def test_results_do_not_decode_pages_again(spark, small_dir):
+    products, reviews = cat.ingest_catalog(read_table(spark, small_dir, "product_responses"),
+                                           read_table(spark, small_dir, "review_responses"))
+    for result in (products, reviews):
+        plan = result._jdf.queryExecution().toString()
+        assert "from_json" not in plan and "body" not in plan
