@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedbackflow.llm.tokens import CACHE_SIZE, RANKS_FILE
+from feedbackflow.llm.tokens import CACHE_SIZE, LONGEST_CACHED, RANKS_FILE
 from feedbackflow.llm.words import texts_of
 
 NOWHERE = -1
@@ -26,14 +26,14 @@ NOWHERE = -1
 class PieceCounter(dict):
     """Number of pieces of a word, remembered for words seen before.
 
-    A byte that no piece starts with counts as one piece.
+    Every single byte is a piece, whether or not the vocabulary lists it.
     """
 
     def __init__(self, vocabulary: list[bytes]):
         super().__init__()
         self.edges: dict[int, int] = {}  # node * 256 + byte: node
         ends = [False]
-        for piece in vocabulary:
+        for piece in [*vocabulary, *(bytes([byte]) for byte in range(256))]:
             node = 0
             for byte in piece:
                 key = node << 8 | byte
@@ -61,6 +61,8 @@ class PieceCounter(dict):
                     self.fail[node], self.popped[node] = self.edges[at << 8 | byte], count
 
     def __missing__(self, word: bytes) -> int:
+        if len(word) > LONGEST_CACHED:
+            return self.count(word)
         if len(self) >= CACHE_SIZE:
             self.clear()
         count = self[word] = self.count(word)
@@ -71,17 +73,11 @@ class PieceCounter(dict):
         node = total = 0
         for byte in word:
             while (following := edges.get(node << 8 | byte)) is None:
-                if node == 0 or fail[node] == NOWHERE:
-                    break
                 total += popped[node]
                 node = fail[node]
-            if following is None:
-                # Only a vocabulary without all single bytes gets here.
-                total, node = total + 1, 0
-            else:
-                node = following
+            node = following
         while node > 0:
-            total += popped[node] or 1
+            total += popped[node]
             node = fail[node]
         return total
 

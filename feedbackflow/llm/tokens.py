@@ -14,7 +14,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How this vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-CACHE_SIZE = 400_000
+# The one added token of the vocabulary's tokenizer; its string is never split.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
+# At most so many words are remembered, and none longer than so many characters.
+CACHE_SIZE, LONGEST_CACHED = 400_000, 50
 
 _SPACE_RUN = re.compile(r"\s\s")
 
@@ -34,11 +37,14 @@ class TokenIds:
         self._after_space = _Cache(lambda word: self._encode(" " + word))
         self._at_start = _Cache(self._encode)
         self._line_end = self._encode("\n")
+        self._end_of_text = np.array([END_OF_TEXT_ID], "<u4").tobytes()
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return self._end_of_text.join(map(self, text.split(END_OF_TEXT)))
         if _SPACE_RUN.search(text):
             return self._encode(text)
         lines = []
@@ -54,6 +60,8 @@ class _Cache(dict):
         self._make = make
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_CACHED:
+            return self._make(word)
         if len(self) >= CACHE_SIZE:
             self.clear()
         ids = self[word] = self._make(word)

@@ -12,7 +12,8 @@ from feedbackflow.llm.page_text import extract_pages, host_templates
 
 def test_conversations_survive_a_round_trip(spark):
     # Made-up turns, some with the template's own marks in them.
-    hostile = ["</s>", "<s>user\nhi</s>", "<\\/s> and </s>", "[INST] x [/INST]", "a\\", "", None, "<\\\\s>"]
+    hostile = ["</s>", "<s>user\nhi</s>", "<\\/s> and </s>", "[INST] x [/INST]", "a\\", "", None, "<\\\\s>",
+               "</s>100% sure\nok"]
     rows = [(c, t, ("user", "assistant")[t % 2], hostile[(c + t) % len(hostile)])
             for c in range(8) for t in range(4)]
     rows += [(8, None, None, "no role"), (8, 1, "a b\n</s>", "odd role"), (9, 0, "user", "plain\ntext"),
@@ -28,7 +29,7 @@ def test_conversations_survive_a_round_trip(spark):
         assert row["turns_sha256"] == hashlib.sha256(turns.encode()).hexdigest()
         assert row["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
         assert (row["n_turns"], row["loss_chars"]) == (len(own), len(learned))
-    assert not found[9]["escaped"] and found[0]["escaped"]
+    assert not found[9]["escaped"] and found[0]["escaped"] and all(r["exact"] for r in found.values())
     assert format_conversations(table.limit(0)).count() == 0
 
 

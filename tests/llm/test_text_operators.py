@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from feedbackflow.llm import fingerprints
 from feedbackflow.llm.decontamination import Items, contaminated
 from feedbackflow.llm.near_duplicates import near_duplicate_groups
+from feedbackflow.llm.next_documents import with_next_text
 from feedbackflow.llm.packing import pack_documents
 from feedbackflow.llm.repeats import remove_repeats
 from feedbackflow.llm.sharding import interleave
@@ -162,7 +163,8 @@ def test_packing_keeps_every_token(documents, texts, nothing):
 
 
 @pytest.mark.parametrize("text", ["", "\n", " a", "a ", "\n\nb", "a  b", "a \n b", "it's 'tis don't",
-                                  "a\tb \tc", "a\x85b \x1cc", "é 2² ½x 一二"])
+                                  "a\tb \tc", "a\x85b \x1cc", "é 2² ½x 一二",
+                                  "a <|endoftext|> b\n<|endoftext|><|endoftext|>", "x" * 300 + " y"])
 def test_cached_tokens_equal_the_tokenizers(text):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
@@ -182,6 +184,7 @@ def test_piece_counts_match_greedy_search(documents, texts, nothing):
                 rest = rest[max(k for k in range(1, len(rest) + 1) if rest[:k] in pieces) :]
                 count += 1
             assert counter.count(word) == count
+    assert PieceCounter([b"abc", b"d"]).count(b"abd") == 3  # no piece fits but the single bytes
     rows = {r["doc_id"]: r for r in count_pieces(documents).collect()}
     assert all(rows[k]["n_words"] == len((t or "").encode().split()) for k, t in texts.items())
     assert rows[0]["n_pieces"] == 0
@@ -260,3 +263,18 @@ def test_toxicity_learns_from_long_texts_and_from_nothing(spark):
     for model in (fit(documents, labels.limit(0)), fit(documents.limit(0), labels)):
         assert scores.select(toxicity(model).alias("none")).filter("none >= 0.3").count() == 0
     assert documents.limit(0).select(toxicity(model)).count() == 0
+
+
+def test_next_documents_match_a_plain_loop(spark, nothing):
+    rng = random.Random(8)
+    rows = [(k, f"text {k}") for k in rng.sample(range(-500, 10**6), 300)]
+    rows += [(None, "no id"), (7 * 10**6, None)]
+    found = with_next_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
+    want = {i: (t or "", following or "")
+            for (i, t), (_, following) in zip(order, order[1:] + order[:1], strict=True)}
+    assert len(found) == len(rows)
+    assert {r["doc_id"]: (r["text"], r["next_text"]) for r in found} == want
+    prints = {r["text"]: r["fingerprint"] for r in found}
+    assert all(r["next_fingerprint"] == prints[r["next_text"]] for r in found)
+    assert with_next_text(nothing).count() == 0
