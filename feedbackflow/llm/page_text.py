@@ -52,20 +52,22 @@ SIDE = "aside"  # label of every menu, advert and the like in a template
 TEMPLATE_PAGES = 10  # articles with the same text in an element before it counts as template
 COMMON_LABELS = 256  # of a host's labels and names, the most frequent ones that its template tells apart
 VARIES = -1
+DEEPEST = 200  # elements nested deeper count as neighbours, as in browsers
 
 
 class Element:
-    __slots__ = ("tag", "label", "items", "parent")
+    __slots__ = ("tag", "label", "items", "parent", "depth")
 
     def __init__(self, tag: str, label: str, parent: Element | None):
         self.tag, self.label, self.parent = tag, label, parent
         self.items: list[Element | str] = []
+        self.depth: int = parent.depth + 1 if parent else 0
 
 
 def parse(page: str) -> Element:
     """The element tree of a page; unclosed elements end with the one around them."""
     root = at = Element("body", "body", None)
-    end = 0
+    end, doubtful = 0, False
     for token in _TOKEN.finditer(page):
         if token.start() > end:
             at.items.append(page[end : token.start()])
@@ -89,10 +91,13 @@ def parse(page: str) -> Element:
         names = " ".join(x for m in _CLASS.finditer(attributes) for x in m.groups() if x)
         element = Element(tag, f"{tag} {names.lower()}".strip(), at)
         at.items.append(element)
-        if tag not in VOID and not attributes.endswith("/"):
+        doubtful = doubtful or is_doubtful(element.label)
+        if tag not in VOID and not attributes.endswith("/") and at.depth < DEEPEST:
             at = element
     if end < len(page):
         at.items.append(page[end:])
+    if doubtful:
+        _clear_doubts(root)
     return root
 
 
@@ -103,6 +108,42 @@ def is_side(label: str) -> bool:
     return tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(names)
 
 
+@lru_cache(1 << 16)
+def is_doubtful(label: str) -> bool:
+    """Whether only a part of a name speaks for a menu, advert and the like, as in has-sidebar."""
+    tag, *names = label.split()
+    return tag not in SIDE_TAGS and SIDE_WORDS.isdisjoint(names) and is_side(label)
+
+
+def _clear_doubts(root: Element) -> None:
+    """Take doubtful names from what holds an article or, without one, most of the page's text."""
+    sizes: dict[int, tuple[int, bool]] = {}
+
+    def measure(element: Element) -> tuple[int, bool]:
+        size, article = 0, element.tag in MAIN_TAGS
+        for item in element.items:
+            if isinstance(item, str):
+                size += len(item.strip())
+            elif is_doubtful(item.label) or not is_side(item.label):
+                inner = measure(item)
+                size, article = size + inner[0], article or inner[1]
+        sizes[id(element)] = size, article
+        return size, article
+
+    def clear(element: Element) -> None:
+        for item in element.items:
+            if isinstance(item, str) or (is_side(item.label) and not is_doubtful(item.label)):
+                continue
+            size, article = sizes[id(item)]
+            if is_doubtful(item.label) and (article or (not any_article and 2 * size > total)):
+                tag, *names = item.label.split()
+                item.label = " ".join([tag, *(n for n in names if not is_side(f"{tag} {n}"))])
+            clear(item)
+
+    total, any_article = measure(root)
+    clear(root)
+
+
 def _in_text(item: Element) -> bool:
     """Whether an element belongs to the text around it: an inline one without blocks."""
     return item.tag in INLINE and not any(isinstance(x, Element) and x.tag not in INLINE
@@ -130,13 +171,21 @@ def checksum(text: str) -> int:
     return crc32(text.encode("utf-8", "replace"))
 
 
-# A template node is [label, pages, text checksum or VARIES, characters, children].
+# A template node is [label, pages, text checksum or VARIES, characters, children, checksum of all text
+# in it or VARIES].
 def summary(element: Element) -> list:
     """Node of one page's element. What is in a menu, advert and the like is left out."""
     text, others = own_parts(element)
-    return [element.label, 1, checksum(text), len(text),
-            [[SIDE, 1, VARIES, 0, []] if x.tag not in INLINE and is_side(x.label) else summary(x)
-             for x in others]]
+    children = [[SIDE, 1, VARIES, 0, [], 0] if x.tag not in INLINE and is_side(x.label) else summary(x)
+                for x in others]
+    own = checksum(text)
+    return [element.label, 1, own, len(text), children,
+            checksum(" ".join(map(str, [own, *(c[5] for c in children)])))]
+
+
+def is_constant(node: list) -> bool:
+    """Whether all text in a node is the same on every page, so that it belongs to the template."""
+    return node[5] != VARIES and node[1] >= TEMPLATE_PAGES
 
 
 def names_in(page: list) -> set[str]:
@@ -182,7 +231,7 @@ def folded(node: list, labels: Labels) -> list:
             children[-1] = joined(children[-1], child, pages=1, repeated=True)
         else:
             children.append(child)
-    return [labels[node[0]], *node[1:4], children]
+    return [labels[node[0]], *node[1:4], children, node[5]]
 
 
 def article_key(page: list) -> int:
@@ -232,12 +281,14 @@ def joined(a: list, b: list, pages: int | None = None, repeated: bool = False) -
             children.append(joined(a[4][x], b[4][y], pages, repeated))
         i, j = x + 1, y + 1
     same = a[2] == b[2] and not repeated
-    return [a[0], pages or a[1] + b[1], a[2] if same else VARIES, a[3] + b[3], children]
+    whole = a[5] == b[5] and not repeated
+    return [a[0], pages or a[1] + b[1], a[2] if same else VARIES, a[3] + b[3], children,
+            a[5] if whole else VARIES]
 
 
 def _content(node: list) -> int:
     """Characters in slots that may hold content."""
-    if is_side(node[0]):
+    if is_side(node[0]) or is_constant(node):
         return 0
     return node[3] * (node[2] == VARIES or node[1] < TEMPLATE_PAGES) + sum(map(_content, node[4]))
 
@@ -292,8 +343,11 @@ def _text_in_part(root: Element, template: list, labels: Labels) -> str:
             elif item.tag in INLINE:
                 visit(item, children.get(labels[item.label], node), inside)
             elif not is_side(item.label):
+                below = children.get(labels[item.label])
+                if below and varied and is_constant(below) and summary(item)[5] == below[5]:
+                    continue
                 blocks.append([])
-                visit(item, children.get(labels[item.label]), inside)
+                visit(item, below, inside)
                 blocks.append([])
 
     visit(root, template, False)
@@ -357,7 +411,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           strict=True):
             key = common, template
             if key not in known:
-                known = {key: (json.loads(template) if template else ["body", 0, VARIES, 0, []],
+                known = {key: (json.loads(template) if template else ["body", 0, VARIES, 0, [], VARIES],
                                Labels(json.loads(common or "[]")))}
             texts.append(extract(page.as_py(), *known[key]))
         yield pa.RecordBatch.from_arrays(

@@ -79,3 +79,31 @@ def test_templates_do_not_grow_with_ids_of_single_pages(spark):
     sizes = [len(host_templates(pages.limit(n).withColumn("host", F.lit("ids"))).first()["template"])
              for n in (20, 200)]
     assert sizes[1] < 1.2 * sizes[0]
+
+
+def test_a_part_of_a_name_never_removes_the_article(spark):
+    side = "<div class='sidebar'><p>Latest posts</p></div><div class='cookie-notice'>Accept?</div>"
+    bodies = {
+        1: f"<div class='layout has-sidebar'><article><p>One</p></article>{side}</div><p>Two</p>",
+        2: f"<article class='post category-social'><p>One</p><p>Two</p></article>{side}",
+        3: f"<div class='page with-sidebar'><div><p>{'One ' * 30}</p><p>Two</p></div>{side}</div>",
+        4: "<div>" * 5000 + "<p>One</p><p>Two</p>",
+    }
+    pages = spark.createDataFrame([(k, f"http://{k}.example/", b) for k, b in bodies.items()],
+                                  "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"].split("\n") for r in extract_pages(pages).collect()}
+    assert found[1][0] == "One" and "Latest posts" not in found[1] and "Accept?" not in found[1]
+    assert found[2] == found[4] == ["One", "Two"]
+    assert found[3] == [("One " * 30).strip(), "Two"]
+
+
+def test_templates_find_articles_without_telling_names(spark):
+    # Made-up pages: the same menu and notice on each, the article in a plain box among them.
+    def page(k: int) -> str:
+        return ("<div class='a'><p>Home</p><p>About this site and its many friends</p></div>"
+                f"<div class='b'><p>Story {k} begins</p><p>and ends with {k * 7}</p></div>"
+                "<div class='c'><p>All rights are reserved by the owners of this site</p></div>")
+    pages = spark.createDataFrame([(k, "http://plain.example/", page(k)) for k in range(40)],
+                                  "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_pages(pages).collect()} == {
+        k: f"Story {k} begins\nand ends with {k * 7}" for k in range(40)}
