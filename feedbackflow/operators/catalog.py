@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedbackflow.functions import join_category_path, reviewer_name
-from feedbackflow.operators.joins import join_small
 from feedbackflow.operators.paging import cap_by_page, valid_page_prefix
 from feedbackflow.operators.ranking import first_per_group
 from feedbackflow.session import pin, store
@@ -52,7 +51,7 @@ def items_of(parsed: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """One row per item (``item_pos`` is 0-based) of the valid pages, or of ``pages`` only."""
     source = parsed.filter(F.col("is_valid"))
     if pages is not None:
-        source = join_small(source, pages.select(*PAGE_KEYS), PAGE_KEYS, "left_semi")
+        source = source.join(pages.select(*PAGE_KEYS), PAGE_KEYS, "left_semi")
     return source.select(*PAGE_KEYS, F.posexplode("items").alias("item_pos", "item"))
 
 
@@ -110,7 +109,7 @@ def filter_categories(items: DataFrame, ids: Sequence[str] | DataFrame,
     hits = (items.select(*ITEM_KEYS, F.explode(F.array_distinct(path_ids)).alias("_cid"))
             .join(wanted, "_cid", "left_semi")
             .select(*ITEM_KEYS).distinct())
-    return join_small(items, hits, ITEM_KEYS, "left_semi")
+    return items.join(hits, ITEM_KEYS, "left_semi")
 
 
 def label_categories(items: DataFrame, labels: DataFrame) -> DataFrame:
@@ -118,7 +117,7 @@ def label_categories(items: DataFrame, labels: DataFrame) -> DataFrame:
     still pairs once per label."""
     exploded = items.select("*", F.explode(F.array_distinct(F.col("item.categoryPath.id")))
                             .alias("category_id"))
-    return join_small(exploded, labels.select("label", "category_id"), "category_id", "inner")
+    return exploded.join(labels.select("label", "category_id"), "category_id", "inner")
 
 
 def append_batches(*dfs: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def review_pages_for(review_responses: DataFrame, skus: DataFrame,
     """Landed review pages of the requested SKUs only (each SKU's request once)."""
     keys = pin(skus.select(F.concat(F.lit(REVIEW_REQUEST_PREFIX), F.col(sku_col))
                            .alias("request_key")).distinct())
-    return join_small(review_responses, keys, "request_key", "left_semi")
+    return review_responses.join(keys, "request_key", "left_semi")
 
 
 def reviews_from_pages(review_responses: DataFrame) -> DataFrame:
@@ -190,8 +189,8 @@ def category_sample(product_responses: DataFrame, review_responses: DataFrame,
         F.col("item.title").alias("review_title"), F.col("item.rating").alias("review_rating"),
         F.col("item.comment").alias("review_comment"),
         reviewer_name_any("item.reviewer").alias("reviewer"))
-    joined = join_small(products, first_reviews, products["sku"] == first_reviews["_rsku"],
-                        "left")
+    joined = products.join(first_reviews, products["sku"] == first_reviews["_rsku"],
+                           "left")
     return joined.select(
         "label", "product_rank", "sku", "name", "path_text",
         F.coalesce("review_rank", F.lit(0)).cast("int").alias("review_rank"),

@@ -16,7 +16,6 @@ from feedbackflow.functions import (
     replace_sentinels,
     text_length,
 )
-from feedbackflow.operators.joins import join_small
 from feedbackflow.schemas import CLEANED_COLUMNS, PRODUCTS, REVIEWS
 
 REVIEW_COLUMNS = [f.name for f in REVIEWS.fields]
@@ -46,7 +45,7 @@ def enrich_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     never lands in one shuffle partition; otherwise adaptive skew handling splits it.
     """
     cond = reviews["product_sku"] == products["sku"]
-    joined = join_small(reviews, products, cond, "left")
+    joined = reviews.join(products, cond, "left")
     return drop_columns(joined, ("sku",)).select(*ENRICHED_COLUMNS)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedbackflow.functions import author_name, strip_text
 from feedbackflow.operators.ranking import first_per_group, rank_within_groups
-from feedbackflow.operators.joins import join_small
 from feedbackflow.session import pin
 
 POST_FIELDS = ["id", "title", "url", "score", "num_comments", "created_utc"]
@@ -61,7 +60,7 @@ def flatten_comments(comments: DataFrame, communities: DataFrame | None = None)
         *[c for c in ("subreddit",) if c in comments.columns])
     if communities is None:
         return out
-    return join_small(out, communities, "submission_id", "left").select(*COMMENT_FIELDS)
+    return out.join(communities, "submission_id", "left").select(*COMMENT_FIELDS)
 
 
 def comments_for_posts(comments: DataFrame, posts: DataFrame) -> DataFrame:

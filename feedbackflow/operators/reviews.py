@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedbackflow.functions import date_parts, normalize_text, parse_timestamp, replace_sentinels
-from feedbackflow.operators.joins import join_small
 
 
 def distinct_skus(products: DataFrame, col: str = "sku") -> DataFrame:
@@ -21,7 +20,7 @@ def reviews_for_products(reviews: DataFrame, products: DataFrame,
                          sku_col: str = "sku", key: str = "product_sku") -> DataFrame:
     """Reviews whose product SKU was collected, each review row once (semi join)."""
     skus = distinct_skus(products, sku_col).withColumnRenamed(sku_col, "_sku")
-    return join_small(reviews, skus, reviews[key] == skus["_sku"], "left_semi")
+    return reviews.join(skus, reviews[key] == skus["_sku"], "left_semi")
 
 
 def review_date_parts(reviews: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def normalized_reviewers(reviews: DataFrame) -> DataFrame:
 def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Reviews pointing at no known product, per referenced SKU (null is a group)."""
     skus = products.select(F.col("sku").alias("_sku")).filter(F.col("_sku").isNotNull()).distinct()
-    orphans = join_small(reviews, skus, reviews["product_sku"] == skus["_sku"], "left_anti")
+    orphans = reviews.join(skus, reviews["product_sku"] == skus["_sku"], "left_anti")
     return orphans.groupBy("product_sku").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("review_id").alias("distinct_review_ids"))
@@ -79,6 +78,6 @@ def products_without_reviews(reviews: DataFrame, products: DataFrame) -> DataFra
     product costs one row per task rather than a skewed join partition."""
     referenced = reviews.select(F.col("product_sku").alias("_sku")).distinct()
     known = products.filter(F.col("sku").isNotNull())
-    unreferenced = join_small(known, referenced, known["sku"] == referenced["_sku"], "left_anti")
+    unreferenced = known.join(referenced, known["sku"] == referenced["_sku"], "left_anti")
     return unreferenced.groupBy("sku").agg(
         F.max("customer_review_count").alias("customer_review_count"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedbackflow.functions import utc_date
 from feedbackflow.operators import enrichment as en
 from feedbackflow.operators import forum as fo
 from feedbackflow.operators.cleaning import dedupe_by_key
@@ -44,7 +45,7 @@ def all_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
         return df.select(
             F.lit(source).alias("source"), df[0].alias("id"), sku.cast("string").alias("product_sku"),
             F.col(area).alias("area"), F.col(author).alias("author"),
-            F.to_date(time).alias("day"), rating.cast("int").alias("rating"),
+            utc_date(time).alias("day"), rating.cast("int").alias("rating"),
             title.cast("string").alias("title"), F.col(text).alias("text"))
 
     none = F.lit(None)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedbackflow import schemas
 from feedbackflow.operators import cleaning, insights, profiling
 from feedbackflow.operators import reviews as rv
+from feedbackflow.operators.imputation import impute_medians
 from feedbackflow.session import scratch_path
 from feedbackflow.sources import (
     read_cleaned_csv,
@@ -70,6 +71,15 @@ def main_categories(spark: SparkSession, source_dir: str) -> DataFrame:
                            main_category("category_path").alias("main_category"))
 
 
+def impute_product_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw products with their main category; missing averages, counts and prices get the median of
+    that category, which unlike zeros doesn't bias averages."""
+    from feedbackflow.functions import main_category
+    products = read_table(spark, source_dir, "products")
+    return impute_medians(products.withColumn("main_category", main_category("category_path")),
+                          PRODUCT_NUMERIC, "main_category")
+
+
 def distinct_skus(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct collectable SKUs of the raw products."""
     return rv.distinct_skus(read_table(spark, source_dir, "products"))
@@ -188,6 +198,7 @@ __all__ = [
     "review_date_parts",
     "normalized_reviewers",
     "main_categories",
+    "impute_product_numbers",
     "distinct_skus",
     "reviews_for_products",
     "orphan_reviews",

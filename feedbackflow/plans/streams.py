@@ -17,7 +17,8 @@ from feedbackflow.sources import read_table, table_path
 from feedbackflow.streaming import jobs
 from feedbackflow.streaming.changelog import run_to_changelog
 
-__all__ = ["stream_clean_reviews", "stream_daily_review_counts", "stream_forum_comment_counts"]
+__all__ = ["build_review_history", "stream_clean_reviews", "stream_daily_review_counts",
+           "stream_forum_comment_counts"]
 
 
 def _stream_source(path: str) -> str:
@@ -45,6 +46,15 @@ def stream_clean_reviews(spark: SparkSession, source_dir: str,
                                     table, ckpt)
 
 
+def build_review_history(spark: SparkSession, source_dir: str, root: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Stream the landed changes into the stored history of all reviews and return it."""
+    root = root or scratch_path(spark, "build_review_history")
+    return jobs.review_history_stream(
+        spark, read_stream(spark, source_dir, "review_changes", files_per_batch),
+        read_table(spark, source_dir, "reviews"), root, os.path.join(root, "checkpoint")).read()
+
+
 def stream_daily_review_counts(spark: SparkSession, source_dir: str,
                                root: str | None = None) -> DataFrame:
     """Stream the raw reviews into running counts per UTC day."""

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedbackflow.functions import parse_timestamp, utc_date
-from feedbackflow.operators.cleaning import clean_reviews, unique_reviews
+from feedbackflow.operators.cleaning import clean_reviews, dedupe_by_key, unique_reviews
+from feedbackflow.operators.history import HISTORY, review_states
 from feedbackflow.schemas import REVIEWS
-from feedbackflow.sources.stored_table import FoldedTable
+from feedbackflow.sources.stored_table import FoldedTable, StoredTable
 from feedbackflow.streaming.changelog import read_changelog, run_batches
 
+
 def reviews_as_landed(spark: SparkSession, table_path: str) -> FoldedTable:
     """The stored table of raw reviews, one row per review id, chosen as the batch job does."""
     return FoldedTable(spark, table_path, REVIEWS, unique_reviews)
@@ -33,6 +35,40 @@ def clean_review_stream(spark: SparkSession, review_stream: DataFrame, products:
     return clean_reviews(stored.read(), products)
 
 
+def review_history_stream(spark: SparkSession, change_stream: DataFrame, reviews: DataFrame,
+                          root: str, checkpoint_path: str) -> StoredTable:
+    """Keep the history of all reviews current as changes stream in, and return its table.
+
+    All changes are kept, since a late one can part states that looked like one. After each batch
+    the reviews that it touches get their states anew and the history is replaced; until then the
+    last one stays readable. Changes without a review id go to the table ``quarantine``.
+    """
+    schema = change_stream.schema
+
+    def by_change(rows: DataFrame) -> DataFrame:
+        return dedupe_by_key(rows, ("change_id",))
+
+    changes = FoldedTable(spark, os.path.join(root, "changes"), schema, by_change)
+    quarantine = FoldedTable(spark, os.path.join(root, "quarantine"), schema, by_change)
+    history = StoredTable(spark, os.path.join(root, "history"), T.StructType.fromDDL(HISTORY))
+    if not history.current():
+        history.replace(review_states(reviews, changes.read()), batch=-1)
+
+    def take(batch: DataFrame, number: int) -> None:
+        quarantine.add(batch.filter("review_id IS NULL"), number)
+        changes.add(batch.filter("review_id IS NOT NULL"), number)
+        if number <= history.current()["batch"]:
+            return
+        touched = batch.select("review_id").filter("review_id IS NOT NULL").distinct()
+        renewed = review_states(reviews.join(touched, "review_id", "left_semi"),
+                                changes.read().join(touched, "review_id", "left_semi"))
+        history.replace(history.read().join(touched, "review_id", "left_anti").unionByName(renewed),
+                        batch=number)
+
+    run_batches(change_stream, take, checkpoint_path, "append")
+    return history
+
+
 def daily_review_updates(review_stream: DataFrame) -> DataFrame:
     """Running rows per (UTC day, review id); late rows update their old day, nothing is
     dropped for lateness, so there is no watermark."""
