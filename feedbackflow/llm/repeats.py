@@ -32,7 +32,7 @@ LEAST_BYTES = 100
 GRAM_BYTES = 24
 GRAMS = LEAST_BYTES - GRAM_BYTES + 1
 BLOCK_WINDOWS = 1 << 18
-STRING_BYTES_AT_ONCE = 2 << 20
+STRING_BYTES_AT_ONCE = 1 << 19  # a suffix array takes about 180 times its strings
 
 _BYTE_VALUES = odd_constants(256, 21)
 _STEPS = odd_constants(5, 22)
