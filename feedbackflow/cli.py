@@ -7,6 +7,7 @@
     python -m feedbackflow.cli stream-clean-reviews --source DIR --out DIR
     python -m feedbackflow.cli refresh-reviews --source DIR --out DIR
     python -m feedbackflow.cli build-dashboard --source DIR --out DIR
+    python -m feedbackflow.cli prepare-requests --source DIR --out DIR
 
 ``--source`` holds the landed tables (``<name>.parquet``); outputs are replaced, so a rerun after
 a stop gives the same tables. Set ``spark.checkpoint.dir`` to shared storage on a
@@ -151,12 +152,21 @@ def dashboard_job(spark: SparkSession, source_dir: str, out_dir: str) -> dict:
     return {"out": out_dir}
 
 
+def prepare_requests_job(spark: SparkSession, source_dir: str, out_dir: str) -> dict:
+    """Write the model requests as JSON lines, and the place of each review in them, by which answers
+    find their reviews."""
+    path = os.path.join(out_dir, "insight_requests")
+    write_parquet(enrichment_jobs.prepare_insight_requests(spark, source_dir, path),
+                  os.path.join(out_dir, "insight_places.parquet"))
+    return {"requests": path}
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, build a session and run one job."""
     parser = argparse.ArgumentParser(prog="feedbackflow")
     parser.add_argument("job", choices=["clean-reviews", "ingest-catalog", "ingest-forum",
                                         "extract-cards", "stream-clean-reviews", "refresh-reviews",
-                                        "build-dashboard"])
+                                        "build-dashboard", "prepare-requests"])
     parser.add_argument("--source", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--clean", action="store_true")
@@ -178,6 +188,8 @@ def main(argv: list[str] | None = None) -> None:
         result = refresh_reviews_job(spark, args.source, args.out)
     elif args.job == "build-dashboard":
         result = dashboard_job(spark, args.source, args.out)
+    elif args.job == "prepare-requests":
+        result = prepare_requests_job(spark, args.source, args.out)
     else:
         result = stream_clean_reviews_job(spark, args.source, args.out)
     print(json.dumps(result, default=str))

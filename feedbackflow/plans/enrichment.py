@@ -9,11 +9,15 @@ from feedbackflow.functions import utc_date
 from feedbackflow.operators import enrichment as en
 from feedbackflow.operators import forum as fo
 from feedbackflow.operators.cleaning import dedupe_by_key
+from feedbackflow.operators.insight_requests import insight_requests
+from feedbackflow.operators.rating_checks import contradicting_ratings
 from feedbackflow.plans.forum import flatten_comments, flatten_posts
 from feedbackflow.plans.reviews import cleaned_reviews
+from feedbackflow.session import scratch_path
 from feedbackflow.sources import read_table
 
-__all__ = ["review_sentiment", "review_topics", "build_feedback_dashboard"]
+__all__ = ["review_sentiment", "review_topics", "build_feedback_dashboard",
+           "check_ratings_against_texts", "prepare_insight_requests"]
 
 
 def review_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,6 +25,19 @@ def review_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     return en.review_sentiment(cleaned_reviews(spark, source_dir))
 
 
+def check_ratings_against_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each rated review with the rating its words suggest, and whether the two contradict."""
+    return contradicting_ratings(cleaned_reviews(spark, source_dir))
+
+
+def prepare_insight_requests(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Write the requests that ask a generative model for sentiment and topic as JSON lines to ``path``
+    (a new scratch folder by default), and return each review's place in them."""
+    places, requests = insight_requests(cleaned_reviews(spark, source_dir))
+    requests.select("request").write.mode("overwrite").text(path or scratch_path(spark, "insight_requests"))
+    return places
+
+
 def topic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review comments and forum comment bodies as ``source, doc_id, text``."""
     reviews = cleaned_reviews(spark, source_dir).select(

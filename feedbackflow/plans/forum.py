@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedbackflow.functions import author_name, snippet, strip_text
 from feedbackflow.operators import forum as fo
+from feedbackflow.operators.emerging_words import emerging_words, forum_messages
 from feedbackflow.sources import read_table
 
 TOP_COMMUNITIES = ("DurableKit", "GlowRoutine", "RigBuilders")
@@ -255,7 +256,13 @@ def approx_commenters_per_community(spark: SparkSession, source_dir: str) -> Dat
         F.approx_count_distinct(author_name("author"), 0.01).alias("approx_authors"))
 
 
+def find_emerging_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per community and month, the words used much more than in the year before."""
+    return emerging_words(forum_messages(_posts(spark, source_dir), _comments(spark, source_dir)))
+
+
 __all__ = [
+    "find_emerging_words",
     "flatten_posts",
     "flatten_comments",
     "top_posts_per_community",

@@ -958,7 +958,55 @@ SELECT * EXCLUDE (subreddit) FROM (SELECT {_POST_RECORD} FROM (
   ORDER BY created_utc DESC NULLS LAST, id LIMIT 1000)
 """
 
+FIND_RATING_SLUMPS = _OVER_CLEANED + """,
+h AS (SELECT product_sku, submission_time, review_rating AS r,
+             row_number() OVER w AS place, count(*) OVER (PARTITION BY product_sku) AS reviews,
+             sum(review_rating) OVER w AS so_far,
+             sum(review_rating) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS last_ten
+      FROM c WHERE product_sku IS NOT NULL AND review_rating IS NOT NULL AND submission_time IS NOT NULL
+      WINDOW w AS (PARTITION BY product_sku ORDER BY submission_time, review_id NULLS LAST)),
+l AS (SELECT *, last_ten / 10 AS recent, (so_far - last_ten) / (place - 10) AS earlier,
+             place - row_number() OVER (PARTITION BY product_sku ORDER BY place) AS run
+      FROM h WHERE place >= 20
+        AND round((so_far - last_ten) / (place - 10) - last_ten / 10, 9) >= 1)
+SELECT product_sku,
+       CAST(row_number() OVER (PARTITION BY product_sku ORDER BY min(place)) AS INTEGER) AS slump,
+       min(submission_time) AS first_time, max(submission_time) AS last_time, count(*) AS low_reviews,
+       arg_min(earlier, place) AS earlier_average, min(recent) AS lowest_average,
+       max(place) = max(reviews) AS is_open
+FROM l GROUP BY product_sku, run
+"""
+
+FIND_EMERGING_WORDS = r"""
+WITH p AS (SELECT DISTINCT * FROM forum_posts),
+m AS (SELECT subreddit, created_utc, coalesce(title, '') || chr(10) || coalesce(selftext, '') AS text FROM p
+      UNION ALL
+      SELECT subreddit, created_utc, coalesce(body, '')
+      FROM (SELECT DISTINCT * FROM forum_comments WHERE NOT is_stub) c
+      JOIN (SELECT DISTINCT id AS submission_id, subreddit FROM p) USING (submission_id)),
+d AS (SELECT subreddit, CAST(date_trunc('month', to_timestamp(created_utc)) AS DATE) AS month,
+             list_distinct(regexp_extract_all(""" + lower("text") + r""", '[\pL\pM\pN]+')) AS words
+      FROM m WHERE created_utc IS NOT NULL),
+t AS (SELECT subreddit, month, count(*) AS n FROM d GROUP BY ALL),
+w AS (SELECT subreddit, month, word, count(*) AS n
+      FROM (SELECT subreddit, month, unnest(words) AS word FROM d) GROUP BY ALL),
+te AS (SELECT t.subreddit, t.month, any_value(t.n) AS n, sum(e.n) AS earlier
+       FROM t JOIN t e ON e.subreddit = t.subreddit AND e.month < t.month
+                      AND e.month >= t.month - INTERVAL 12 MONTH GROUP BY ALL),
+we AS (SELECT w.subreddit, w.month, w.word, any_value(w.n) AS n, coalesce(sum(e.n), 0) AS earlier
+       FROM w LEFT JOIN w e ON e.subreddit = w.subreddit AND e.word = w.word AND e.month < w.month
+                           AND e.month >= w.month - INTERVAL 12 MONTH GROUP BY ALL),
+s AS (SELECT subreddit, month, word, we.n AS messages, we.n / te.n AS share,
+             we.earlier / te.earlier AS earlier_share FROM we JOIN te USING (subreddit, month))
+SELECT subreddit, month, CAST(row_number() OVER (PARTITION BY subreddit, month
+         ORDER BY round(share - earlier_share, 9) DESC, word) AS INTEGER) AS rank,
+       word, messages, share, earlier_share
+FROM s WHERE round(share - earlier_share, 9) > 0 QUALIFY rank <= 20
+"""
+
 QUERIES |= {
+    "find_rating_slumps": FIND_RATING_SLUMPS,
+    "find_emerging_words": FIND_EMERGING_WORDS,
     "refresh_cleaned_reviews": REFRESH_CLEANED_REVIEWS,
     "complaint_terms": COMPLAINT_TERMS,
     "pages_to_refetch": PAGES_TO_REFETCH,

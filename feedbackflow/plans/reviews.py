@@ -8,6 +8,7 @@ from feedbackflow import schemas
 from feedbackflow.operators import cleaning, insights, profiling
 from feedbackflow.operators import reviews as rv
 from feedbackflow.operators.imputation import impute_medians
+from feedbackflow.operators.rating_slumps import rating_slumps
 from feedbackflow.session import scratch_path
 from feedbackflow.sources import (
     read_cleaned_csv,
@@ -179,6 +180,7 @@ category_rating_summary = _over_cleaned(insights.category_rating_summary)
 category_price_trend = _over_cleaned(insights.category_price_trend)
 review_language_mix = _over_cleaned(insights.review_language_mix)
 complaint_terms = _over_cleaned(insights.complaint_terms)
+find_rating_slumps = _over_cleaned(rating_slumps)
 monthly_review_trend = _over_cleaned(insights.monthly_review_trend)
 weekday_review_profile = _over_cleaned(insights.weekday_review_profile)
 product_rating_gap = _over_cleaned(insights.product_rating_gap)
@@ -227,5 +229,6 @@ __all__ = [
     "approx_reviewers_per_category",
     "review_length_quantiles",
     "complaint_terms",
+    "find_rating_slumps",
     "refresh_cleaned_reviews",
 ]
