@@ -35,6 +35,9 @@ THRESHOLD = 0.3
 # id, and on no further ones once the class has so many bytes. Texts of any length are drawn.
 TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_BYTES = 1500, 3000, 4_000_000
 
+# Training passes over so many n-grams at once, which bounds what it needs beside the sample.
+BLOCK_NGRAMS = 1 << 20
+
 # Lower-case letters, digits and all bytes of non-ASCII characters; everything else is an edge.
 _LETTERS = np.zeros(256, np.uint64)
 for _byte in [*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]:
@@ -93,14 +96,21 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Model:
     if not len(texts) or toxic.all() or not toxic.any():
         return Model(np.zeros(1 << BUCKET_BITS, np.float32), float(-4 + 8 * (toxic.mean() > 0.5))
                      if len(texts) else -4.0)
-    buckets, windows, documents, count = [], [], [], 0
-    for number, text in enumerate(texts):
-        b, w, n = ngrams(text)
-        buckets.append(b.astype(np.int32)), windows.append((w + count).astype(np.int32))
-        documents.append(np.full(n, number))
-        count += n
-    bucket, window, document = map(np.concatenate, (buckets, windows, documents))
-    sizes = np.maximum(np.bincount(window, minlength=count), 1)
+    blocks, parts, holders, lengths = [], [], np.zeros(1 << BUCKET_BITS, np.int64), []
+    placed = held = 0  # windows and n-grams of the open block
+    for number, text in enumerate(texts, 1):
+        bucket, window, windows = ngrams(text)
+        holders[np.unique(bucket)] += 1
+        parts.append((bucket.astype(np.int32), (window + placed).astype(np.int32)))
+        lengths.append(windows)
+        placed, held = placed + windows, held + len(bucket)
+        if number == len(texts) or held >= BLOCK_NGRAMS:
+            blocks.append((*map(np.concatenate, zip(*parts, strict=True)), placed))
+            parts, placed, held = [], 0, 0
+    document = np.repeat(np.arange(len(texts)), lengths)
+    count = len(document)
+    ends = np.cumsum([windows for _, _, windows in blocks])[:-1]
+    sizes = np.concatenate([np.maximum(np.bincount(w, minlength=n), 1) for _, w, n in blocks])
     label = toxic[document].astype(float)
     first = np.flatnonzero(np.diff(document, prepend=-1))
     in_document = np.diff(first, append=count)
@@ -108,13 +118,12 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Model:
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS))
     softmax, constant = rng.normal(0, 1, DIMENSIONS), 0.0
     # N-grams of few documents say more about those than about toxicity.
-    pairs = np.unique(bucket.astype(np.int64) * len(texts) + document[window])
-    common = np.bincount(pairs // len(texts), minlength=1 << BUCKET_BITS) >= max(
-        LEAST_DOCUMENTS, LEAST_SHARE * len(texts))
+    common = holders >= max(LEAST_DOCUMENTS, LEAST_SHARE * len(texts))
     vectors[~common] = 0
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, softmax, np.zeros(1))]
     for number in range(1, ROUNDS + 1):
-        odds = np.bincount(window, (vectors @ softmax)[bucket], count) / sizes + constant
+        share = vectors @ softmax
+        odds = np.concatenate([np.bincount(w, share[b], n) for b, w, n in blocks]) / sizes + constant
         if number <= EVEN_ROUNDS:
             weight = np.repeat(1 / in_document, in_document)
         else:
@@ -123,7 +132,8 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Model:
         weight = np.where(label == 1, weight / weight[label == 1].sum(),
                           weight / weight[label == 0].sum())
         error = weight * (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - label)
-        pull = common * np.bincount(bucket, (error / sizes)[window], 1 << BUCKET_BITS)
+        pull = common * sum(np.bincount(b, e[w], 1 << BUCKET_BITS) for (b, w, _), e in zip(
+            blocks, np.split(error / sizes, ends), strict=True))
         gradients = np.outer(pull, softmax), vectors.T @ pull, np.array([error.sum()])
         steps = []
         for (mean, square), gradient in zip(moments, gradients, strict=True):
