@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedbackflow.operators.ranking import first_per_group
-from feedbackflow.session import pin
+from feedbackflow.session import pin, store
 
 TOKEN_PATTERN = r"[^\p{L}\p{M}\p{N}']+"
 NOT_BLANK = r"[^\s\x1C-\x1F\x85\p{Z}]"
@@ -87,39 +87,46 @@ def review_sentiment(cleaned: DataFrame, **params) -> DataFrame:
     return apply_sentiment(pinned, fit_sentiment(pinned, **params))
 
 
-def topic_pipeline(k: int = 8, num_features: int = 1 << 15, max_iter: int = 20,
-                   seed: int = 7) -> Pipeline:
-    """Group texts by their words: hashed counts weighted by rarity and scaled to length 1, then
-    bisecting k-means, whose groups stay large. Every iteration reads all texts, and no word is left out for being rare or short."""
-    return Pipeline(stages=[
+def topic_words(num_features: int = 1 << 15) -> PipelineModel:
+    """The words of each text, and their hashed counts. No word is left out for being rare or short."""
+    return PipelineModel([
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN),
         StopWordsRemover(inputCol="_tokens", outputCol="_words"),
-        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=num_features),
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=num_features)])
+
+
+def topic_pipeline(k: int = 8, max_iter: int = 20, seed: int = 7) -> Pipeline:
+    """Group texts by their words: counts weighted by rarity and scaled to length 1, then bisecting
+    k-means, whose groups stay large. Every iteration reads the counts of all texts."""
+    return Pipeline(stages=[
         IDF(inputCol="_counts", outputCol="_weighted"),
         Normalizer(inputCol="_weighted", outputCol="_scaled"),
         BisectingKMeans(featuresCol="_scaled", predictionCol="_topic", k=k,
                         maxIter=max_iter, seed=seed)])
 
 
-def with_topics(docs: DataFrame, text_col: str = "text", **params) -> DataFrame:
-    """``docs`` with the ``topic`` of each text and its ``_words``. Equal texts get equal topics; a
-    text without a letter or number has none."""
-    prepared = pin(docs.withColumn("_text", F.lower(F.coalesce(text_col, F.lit("")))))
+def with_topics(docs: DataFrame, text_col: str = "text", num_features: int = 1 << 15,
+                keep_words: bool = False, **params) -> DataFrame:
+    """``docs`` with the ``topic`` of each text and, if asked for, its ``_words``. Equal texts get equal
+    topics; a text without a letter or number has neither."""
+    lowered = docs.withColumn("_text", F.lower(F.coalesce(text_col, F.lit(""))))
     has_words = F.col("_text").rlike(r"[\p{L}\p{N}]")
-    worded = prepared.filter(has_words).select("_text")
-    if worded.isEmpty():
-        return docs.withColumns({"topic": F.lit(None).cast("int"),
-                                 "_words": F.array().cast("array<string>")})
-    return topic_pipeline(**params).fit(worded).transform(prepared).select(
-        *docs.columns, F.when(has_words, F.col("_topic")).alias("topic"), "_words")
+    words = [F.when(has_words, F.col("_words")).alias("_words")] if keep_words else []
+    counted = store(topic_words(num_features).transform(lowered).select(
+        *docs.columns, *words, has_words.alias("_worded"), "_counts"), "topic_words")
+    returned = [*docs.columns, *(["_words"] if keep_words else [])]
+    training = counted.filter("_worded").select("_counts")
+    if training.isEmpty():
+        return counted.select(*returned, F.lit(None).cast("int").alias("topic"))
+    return topic_pipeline(**params).fit(training).transform(counted).select(
+        *returned, F.when(F.col("_worded"), F.col("_topic")).alias("topic"))
 
 
 def assign_topics(docs: DataFrame, n_terms: int = 8, **params) -> tuple[DataFrame, DataFrame]:
     """Learn topics from all of ``docs`` (``source, doc_id, text``) and return (topic of each
     document, each topic's most frequent words)."""
-    scored = with_topics(docs, **params).drop("text")
-    counts = scored.filter("topic IS NOT NULL").select("topic", F.explode("_words").alias("term")
-                                                       ).groupBy("topic", "term").count()
+    scored = with_topics(docs, keep_words=True, **params).drop("text")
+    counts = scored.select("topic", F.explode("_words").alias("term")).groupBy("topic", "term").count()
     top = first_per_group(counts, ["topic"], [F.desc("count"), F.asc("term")], n_terms)
     terms = top.groupBy("topic").agg(
         F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t")).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 from pyspark.sql import functions as F
@@ -83,3 +85,17 @@ def test_topics_cover_every_document(spark):
     assert {frozenset(r.terms) for r in terms.collect()} == {
         frozenset(["battery", "charger", "power", "cable"]),
         frozenset(["tv", "screen", "display", "bright"])}
+
+
+def test_words_are_split_once_for_training_and_scoring(spark):
+    # Invented rows. The lowered text feeds the splitting, so a plan without it reads stored counts.
+    feedback = spark.createDataFrame(
+        [("review", f"r{i}", i % 5 + 1, "title", f"word{i % 3} cable") for i in range(30)],
+        "source string, id string, rating int, title string, text string")
+    topics, _ = enrichment.assign_topics(feedback.select("source", F.col("id").alias("doc_id"), "text"), k=2)
+    for result in (topics,):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            result.explain()
+        assert "_counts" in out.getvalue() and "_text" not in out.getvalue()
+        assert result.count() == 30
