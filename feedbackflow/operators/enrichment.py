@@ -3,7 +3,8 @@
 Sentiment: a logistic regression over hashed TF-IDF features of title and comment, trained on
 reviews whose star rating states the sentiment (4-5 positive, 1-2 negative) and applied to
 every review. Topics: bisecting k-means over the weighted words of all texts. Both fit with distributed
-aggregations; the driver only holds model coefficients.
+aggregations; the driver only holds model coefficients. Training reads its texts many times, so their
+words are split and counted once and stored.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedbackflow.operators.ranking import first_per_group
-from feedbackflow.session import pin, store
+from feedbackflow.session import store
 
 TOKEN_PATTERN = r"[^\p{L}\p{M}\p{N}']+"
 NOT_BLANK = r"[^\s\x1C-\x1F\x85\p{Z}]"
+TEXT_COLS = ("review_title", "review_comment")
 
 
 def _text(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
@@ -34,25 +36,27 @@ def sentiment_labels(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("label", F.when(r >= 4, 1.0).when(r <= 2, 0.0))
 
 
-def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.01,
-                       max_iter: int = 15) -> Pipeline:
-    """Tokenize, hash term counts, weight by IDF and fit a weighted logistic regression."""
-    return Pipeline(stages=[
+def sentiment_words(num_features: int = 1 << 16) -> PipelineModel:
+    """Tokenize and hash term counts. Nothing is learned here."""
+    return PipelineModel([
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN,
                        minTokenLength=2),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)])
+
+
+def sentiment_pipeline(reg: float = 0.01, max_iter: int = 15) -> Pipeline:
+    """Weight term counts by IDF and fit a weighted logistic regression."""
+    return Pipeline(stages=[
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                            maxIter=max_iter, weightCol="_weight"),
     ])
 
 
-def fit_sentiment(cleaned: DataFrame, text_cols: tuple[str, ...] = ("review_title",
-                                                                   "review_comment"),
-                  **params) -> PipelineModel:
-    """Fit on labeled reviews. Classes are weighted inversely to their frequency, so the
+def _learned(counted: DataFrame, **params) -> PipelineModel:
+    """Fit on the rows with a label. Classes are weighted inversely to their frequency, so the
     abundant positive reviews do not drown the negative ones."""
-    labeled = _text(sentiment_labels(cleaned), text_cols).filter(F.col("label").isNotNull())
+    labeled = sentiment_labels(counted).filter(F.col("label").isNotNull()).select("label", "_tf")
     # One number (the positive share) is read back; MLlib's training closures must not hold
     # query plans, so it enters the weights as a literal.
     share = labeled.agg(F.avg("label")).first()[0] or 0.5
@@ -63,28 +67,35 @@ def fit_sentiment(cleaned: DataFrame, text_cols: tuple[str, ...] = ("review_titl
     return sentiment_pipeline(**params).fit(weighted)
 
 
-def apply_sentiment(cleaned: DataFrame, model: PipelineModel,
-                    text_cols: tuple[str, ...] = ("review_title", "review_comment")) -> DataFrame:
-    """Every review, all its columns kept, with ``sentiment`` ('positive' or 'negative') and
-    the positive probability."""
-    scored = model.transform(_text(cleaned, text_cols))
+def _labeled_texts(scored: DataFrame, cols: list[str]) -> DataFrame:
     p = vector_to_array("probability")[1]
     return scored.select(
-        *cleaned.columns,
-        F.when(F.col("prediction") == 1.0, "positive").otherwise("negative").alias("sentiment"),
+        *cols, F.when(F.col("prediction") == 1.0, "positive").otherwise("negative").alias("sentiment"),
         p.alias("positive_probability"))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Pin a table that training reads several times (fit passes, then scoring), so its
-    upstream plan runs once."""
-    return pin(df)
+def fit_sentiment(cleaned: DataFrame, text_cols: tuple[str, ...] = TEXT_COLS,
+                  num_features: int = 1 << 16, **params) -> PipelineModel:
+    """Fit on labeled reviews, for use on other texts with ``apply_sentiment``."""
+    words = sentiment_words(num_features)
+    counted = store(words.transform(_text(cleaned, text_cols)).select("review_rating", "_tf"),
+                    "sentiment_words")
+    return PipelineModel([words, _learned(counted, **params)])
+
+
+def apply_sentiment(cleaned: DataFrame, model: PipelineModel,
+                    text_cols: tuple[str, ...] = TEXT_COLS) -> DataFrame:
+    """Every review, all its columns kept, with ``sentiment`` ('positive' or 'negative') and
+    the positive probability."""
+    return _labeled_texts(model.transform(_text(cleaned, text_cols)), cleaned.columns)
 
 
-def review_sentiment(cleaned: DataFrame, **params) -> DataFrame:
+def review_sentiment(cleaned: DataFrame, text_cols: tuple[str, ...] = TEXT_COLS,
+                     num_features: int = 1 << 16, **params) -> DataFrame:
     """Fit the sentiment model on the labeled reviews and score every review."""
-    pinned = _materialized(cleaned)
-    return apply_sentiment(pinned, fit_sentiment(pinned, **params))
+    counted = store(sentiment_words(num_features).transform(_text(cleaned, text_cols)).select(
+        *cleaned.columns, "_tf"), "sentiment_words")
+    return _labeled_texts(_learned(counted, **params).transform(counted), cleaned.columns)
 
 
 def topic_words(num_features: int = 1 << 15) -> PipelineModel:
@@ -137,10 +148,9 @@ def assign_topics(docs: DataFrame, n_terms: int = 8, **params) -> tuple[DataFram
 def enrich_feedback(feedback: DataFrame) -> DataFrame:
     """Add ``sentiment``, learned from the rated reviews among the rows, and ``topic``, learned
     from all texts. Rows whose title and text are both blank have no sentiment."""
-    rows = pin(feedback)
     cols = ("title", "text")
-    rated = rows.filter("source = 'review'").withColumn("review_rating", F.col("rating"))
-    scored = apply_sentiment(rows, fit_sentiment(rated, cols), cols)
+    rated = feedback.withColumn("review_rating", F.when(F.col("source") == "review", F.col("rating")))
     shown = F.concat(*[F.coalesce(F.col(c), F.lit("")) for c in cols]).rlike(NOT_BLANK)
-    return with_topics(scored.withColumn("sentiment", F.when(shown, F.col("sentiment")))).select(
+    return with_topics(review_sentiment(rated, cols).select(
+        *feedback.columns, F.when(shown, F.col("sentiment")).alias("sentiment"))).select(
         *feedback.columns, "sentiment", "topic")

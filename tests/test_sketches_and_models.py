@@ -93,7 +93,7 @@ def test_words_are_split_once_for_training_and_scoring(spark):
         [("review", f"r{i}", i % 5 + 1, "title", f"word{i % 3} cable") for i in range(30)],
         "source string, id string, rating int, title string, text string")
     topics, _ = enrichment.assign_topics(feedback.select("source", F.col("id").alias("doc_id"), "text"), k=2)
-    for result in (topics,):
+    for result in (topics, enrichment.enrich_feedback(feedback)):
         out = io.StringIO()
         with contextlib.redirect_stdout(out):
             result.explain()
