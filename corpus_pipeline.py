@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedbackflow.llm.decontamination import contaminated
 from feedbackflow.llm.near_duplicates import near_duplicate_groups
 from feedbackflow.llm.packing import pack_documents
-from feedbackflow.llm.repeats import remove_repeats, whole_characters
+from feedbackflow.llm.repeats import remove_repeats
 from feedbackflow.llm.toxicity import THRESHOLD, fit_on_labels, toxicity
 from feedbackflow.session import pin, scratch_path
 
@@ -48,10 +48,10 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source_dir:
 def cut_repeats(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages that occur earlier; characters cut in two go, as do texts that lose all."""
     documents = once_each(documents)
-    left = remove_repeats(documents).filter("n_removed = 0 OR n_removed < n_bytes")
+    left = remove_repeats(documents, as_text=True).filter("n_removed = 0 OR n_removed < n_bytes")
     others = documents.select("doc_id", *[c for c in documents.columns
                                           if c not in ("doc_id", "text", "n_chars")])
-    return left.select("doc_id", whole_characters("kept").alias("text")).withColumn(
+    return left.select("doc_id", F.col("kept").alias("text")).withColumn(
         "n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).join(
         others, "doc_id").select(documents.columns)
 

@@ -24,6 +24,13 @@ def pack_texts(documents: DataFrame) -> DataFrame:
     return documents.select("id", "text").mapInArrow(_pack, "id long, packed binary")
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that little is unpacked and handed on at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
     """The texts of a batch with a column ``packed``, one at a time."""
     open_up = zstandard.ZstdDecompressor()

@@ -18,13 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from feedbackflow.llm.packed import pack_texts, unpacked
+from feedbackflow.llm.packed import few_rows, pack_texts, unpacked
 from feedbackflow.llm.words import mix, odd_constants, powers, texts_of
 from feedbackflow.session import pin
 
@@ -32,7 +30,7 @@ LEAST_BYTES = 100
 GRAM_BYTES = 24
 GRAMS = LEAST_BYTES - GRAM_BYTES + 1
 BLOCK_WINDOWS = 1 << 18
-STRING_BYTES_AT_ONCE = 1 << 19  # a suffix array takes about 180 times its strings
+STRING_BYTES_AT_ONCE = 1 << 17  # a suffix array takes about 180 times its strings
 
 _BYTE_VALUES = odd_constants(256, 21)
 _STEPS = odd_constants(5, 22)
@@ -98,7 +96,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each document's open runs."""
-    for batch in batches:
+    for batch in few_rows(batches):
         anchors, ids, starts, strings = [], [], [], []
         for id_, runs, text in zip(batch.column("id").to_pylist(), batch.column("runs").to_pylist(),
                                    unpacked(batch), strict=True):
@@ -245,8 +243,8 @@ def repeated_spans(documents: DataFrame, packed: DataFrame) -> DataFrame:
     return whole.unionByName(parts)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _cut(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
+    for batch in few_rows(batches):
         kept, sizes, removed, counts = [], [], [], []
         for spans, text in zip(batch.column("spans").to_pylist(), unpacked(batch), strict=True):
             runs: list[list[int]] = []
@@ -260,20 +258,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(text))
             removed.append(len(text) - len(kept[-1]))
             counts.append(len(runs))
+        left = pa.array([b.decode("utf-8", "ignore") for b in kept] if as_text else kept,
+                        pa.string() if as_text else pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()),
+            [batch.column("id"), left, pa.array(sizes, pa.int64()),
              pa.array(removed, pa.int64()), pa.array(counts, pa.int64())],
             ["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", as_text: bool = False) -> DataFrame:
     """Per document: its id, ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte is removed if a 100-byte string around it also starts earlier, in a document with a
     smaller id or in the same one; strings are judged on the input. Ids are distinct integers; rows
-    without one are left out. A null text counts as empty. Cuts can fall inside a character. Other
-    columns are ignored. An empty table gives an empty result.
+    without one are left out. A null text counts as empty. Cuts can fall inside a character;
+    ``as_text`` makes ``kept`` a string without the characters that a cut went through. Other columns
+    are ignored. An empty table gives an empty result.
     """
     documents = documents.select(F.col(id_column).cast("long").alias("id"),
                                  F.col(text_column).alias("text")).filter("id IS NOT NULL")
@@ -281,16 +282,11 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id",
     spans = repeated_spans(documents, packed).groupBy("id").agg(
         F.collect_list(F.struct("start", "size")).alias("spans"))
     return packed.join(spans, "id", "left").select("id", "spans", "packed").mapInArrow(
-        _cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long"
+        lambda batches: _cut(batches, as_text),
+        f"id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"
     ).withColumnRenamed("id", id_column)
 
 
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Text of the bytes left, without characters that a cut went through."""
-    return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document, as counts and a digest."""
     left = remove_repeats(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import pytest
@@ -89,3 +91,11 @@ def test_empty_tables(spark, corpus, tmp_path):
         spark.read.parquet(f"{corpus[0]}/{name}.parquet").limit(0).write.parquet(
             f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_cutting_repeats_needs_one_python_worker_a_task(spark):
+    documents = spark.createDataFrame([(1, "é" * 200, 200)], "doc_id long, text string, n_chars int")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        corpus_pipeline.cut_repeats(spark, documents, "").explain()
+    assert "MapInArrow" in out.getvalue() and "ArrowEvalPython" not in out.getvalue()

@@ -99,6 +99,8 @@ def test_repeats_match_a_window_by_window_scan(documents, texts, nothing):
         expected[k] = bytes(b for b, g in zip(data, gone, strict=True) if not g)
     assert {r["doc_id"]: bytes(r["kept"]) for r in remove_repeats(documents).collect()} == expected
     assert remove_repeats(nothing).count() == 0
+    whole = {k: b.decode("utf-8", "ignore") for k, b in expected.items()}
+    assert {r["doc_id"]: r["kept"] for r in remove_repeats(documents, as_text=True).collect()} == whole
 
 
 def test_contamination_survives_replaced_words(spark, nothing):
