@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from feedbackflow.llm.components import connected_components
 from feedbackflow.llm.packed import pack_texts, unpacked
 from feedbackflow.llm.words import mix, odd_constants, shingle_hashes, texts_of
-from feedbackflow.session import pin
+from feedbackflow.session import pin, store
 
 COORDINATES = 200
 BANDS, BAND_ROWS = 40, 5
@@ -145,23 +145,27 @@ def _differing_bits(x: str, y: str) -> Column:
 
 def _links(sets: DataFrame, documents: DataFrame) -> DataFrame:
     """Links between distinct sets that connect all sets that any chain of links connects."""
-    bands = sets.select("rep", "bits", F.explode("bands").alias("bucket"))
+    # Most buckets hold a single set, so all that is shuffled for them is two numbers a row.
+    bands = sets.select("rep", F.explode("bands").alias("bucket"))
+    shared = (bands.groupBy("bucket").agg(F.min("rep").alias("least"), F.max("rep").alias("most"))
+              .filter("least < most").select("bucket"))
+    crowded = pin(bands.join(shared, "bucket").join(sets.select("rep", "bits"), "rep"))
     # Two members of each bucket, other ones in each bucket that the same sets share.
     drawn = F.struct(F.xxhash64("rep", "bucket").alias("draw"), "rep", "bits")
-    shared = (bands.groupBy("bucket").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last"))
-              .filter("first.rep <> last.rep"))
-    crowded = pin(bands.join(shared, "bucket"))
-    near = crowded.select("rep", "bits", F.explode(F.array("first", "last")).alias("end")).select(
+    ends = crowded.groupBy("bucket").agg(F.array(F.min(drawn), F.max(drawn)).alias("ends"))
+    near = crowded.join(ends, "bucket").select("rep", "bits", F.explode("ends").alias("end")).select(
         "rep", F.col("end.rep").alias("partner"), _differing_bits("bits", "end.bits").alias("far"))
     # At most 80 partners a set, two for each band.
     first = (near.filter((F.col("rep") != F.col("partner")) & (F.col("far") <= MOST_DIFFERENT_BITS))
              .groupBy("rep").agg(F.array_sort(F.collect_set(F.struct("far", "partner"))).alias("all"))
              .select(F.col("rep").alias("a"),
                      F.explode(F.slice("all", 1, FIRST_PARTNERS)["partner"]).alias("b")))
-    involved = crowded.select(F.col("rep").alias("id")).distinct()
+    # Stored, their size is known: while they are few, Spark picks the texts without a shuffle.
+    involved = store(crowded.select(F.col("rep").alias("id")).distinct(), "crowded_sets")
     texts = pin(pack_texts(documents).join(involved, "id", "left_semi"))
-    links = _confirmed(first, texts)
-    return links.unionByName(_confirmed(_undecided(crowded, links, texts), texts))
+    labels = connected_components(_confirmed(first, texts))
+    return labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+        _confirmed(_undecided(crowded, labels, texts), texts))
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,14 +175,13 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
-def _undecided(crowded: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs that share a bucket's sets and may be alike, though no link connects them yet.
+def _undecided(crowded: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that share a bucket's sets and may be alike, though they have other ``labels`` yet.
 
     If all sets order their shingles in one way, here the rarest first, a pair's first common
     shingle tells how many more it can have at most. Pairs for which that is too few are left out,
     which is exact and leaves little more than the true links.
     """
-    labels = connected_components(links)
     members = pin(crowded.select("bucket", "rep").join(labels, F.col("rep") == F.col("node"), "left")
                   .select("bucket", "rep", F.coalesce("component", "rep").alias("component")))
     largest = (members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
@@ -194,9 +197,10 @@ def _undecided(crowded: DataFrame, links: DataFrame, texts: DataFrame) -> DataFr
     common = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
     shared = shingles.join(common, "shingle")
     # A set's own shingles come first; ``place`` counts from 1.
-    own = shared.groupBy("id").agg((F.first("n") - F.count("*")).alias("own"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("sets", "shingle")) + F.col("own")
-    front = pin(shared.join(own, "id").withColumn("place", place)
+    of_set = Window.partitionBy("id")
+    place = (F.row_number().over(of_set.orderBy("sets", "shingle"))
+             + F.col("n") - F.count("*").over(of_set))
+    front = pin(shared.withColumn("place", place)
                 .filter(f"100 * (n - place + 1) >= {LEAST_PERCENT} * n")
                 .join(sets, "id").select("shingle", "id", "component", "outside", "n", "place"))
     x, y = front.alias("x"), front.filter("outside").alias("y")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedbackflow.llm import fingerprints
+from feedbackflow.llm import components, fingerprints
 from feedbackflow.llm.decontamination import Items, contaminated
 from feedbackflow.llm.near_duplicates import near_duplicate_groups
 from feedbackflow.llm.next_documents import with_next_text
@@ -23,6 +23,7 @@ from feedbackflow.llm.token_counts import PieceCounter, count_pieces
 from feedbackflow.llm.tokens import token_ids
 from feedbackflow.llm.toxicity import fit, toxicity
 from feedbackflow.llm.words import word_hashes
+from feedbackflow.session import pin
 
 SCHEMA = "doc_id long, text string, id string, component string, packed int"
 
@@ -86,6 +87,30 @@ def test_near_duplicates_match_brute_force(documents, texts, nothing):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def _shuffled_bytes(spark):
+    executors = spark.sparkContext._jsc.sc().statusStore().executorList(False)
+    return sum(executors.apply(k).totalShuffleWrite() for k in range(executors.size()))
+
+
+def test_near_duplicates_shuffle_little_for_texts_that_are_alone(spark):
+    rows = 4000
+    documents = spark.range(rows).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 8), "
+                                             "k -> hex(xxhash64(id, k)))) AS text")
+    before = _shuffled_bytes(spark)
+    assert near_duplicate_groups(documents).filter("kept").count() == rows
+    # Of each text 40 buckets are shuffled twice, at most 25 bytes each time, and its signature once.
+    assert _shuffled_bytes(spark) - before < rows * (2 * 40 * 25 + 600)
+
+
+def test_components_of_finished_links_take_one_pass(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "pin", lambda rows: stored.append(pin(rows)) or stored[-1])
+    links = spark.createDataFrame([(5, 1), (1, 7), (9, 1), (4, 3), (3, 3)], "a long, b long")
+    found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
+    assert found == {1: 1, 5: 1, 7: 1, 9: 1, 3: 3, 4: 3}
+    assert len(stored) == 2
+
+
 def test_repeats_match_a_window_by_window_scan(documents, texts, nothing):
     seen, expected = set(), {}
     for k, text in sorted(texts.items()):
